@@ -1,7 +1,7 @@
 """Reference SQL of the queries, as complete DuckDB statements.
 
 Each query with an exactly stated result has a ``<query>.sql`` file beside
-its code. A file may select from the input tables by name and from other
+its code (in ``plans`` or ``streaming``). A file may select from the input tables by name and from other
 queries by name; ``statement`` inlines those as CTEs, dependencies first, so
 the result runs over the six input tables registered as views. The tests run
 the statements in DuckDB and compare them with the Spark plans.
@@ -13,12 +13,12 @@ import re
 from functools import lru_cache
 from pathlib import Path
 
-SQL_DIR = Path(__file__).parent
+SQL_DIRS = (Path(__file__).parent, Path(__file__).parent.parent / "streaming")
 
 
 @lru_cache(maxsize=None)
 def _texts() -> dict[str, str]:
-    return {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql"))}
+    return {p.stem: p.read_text() for d in SQL_DIRS for p in sorted(d.glob("*.sql"))}
 
 
 def names() -> list[str]:
