@@ -60,5 +60,21 @@ def statement(name: str) -> str:
     return f"WITH {ctes}\n{body}"
 
 
+def with_queries(sql: str) -> str:
+    """A statement over the input tables and named queries, made self-contained."""
+    texts = _texts()
+    body = _body(sql)
+    deps: list[str] = []
+    for name in texts:
+        if re.search(rf"\b{re.escape(name)}\b", body) and name not in deps:
+            _order(name, deps)
+            if name not in deps:
+                deps.append(name)
+    if not deps:
+        return body
+    ctes = ",\n".join(f"{d} AS (\n{_body(texts[d])}\n)" for d in deps)
+    return f"WITH {ctes}\n{body}"
+
+
 def all_statements() -> dict[str, str]:
     return {n: statement(n) for n in names()}
