@@ -97,17 +97,19 @@ def build_marts(wh: Warehouse) -> DataFrame:
     for table in staging.CLEANERS:
         view = "stg_" + table[: -len("_clean")]
         wh.publish_view(view, "staging", table)
-        rows.append((view, "view", wh.table("mart", view).count()))
+        # A view shows its table; reuse the count of the table's last reload.
+        known = wh.rows_written.get(("staging", table))
+        rows.append((view, "view", known if known is not None else wh.table("mart", view).count()))
     st = {t: wh.table("staging", t) for t in staging.CLEANERS}
     for name, df in (
         ("dim_customers", dim_customers(st["customers_clean"])),
         ("dim_products", dim_products(st["products_clean"])),
         ("fact_orders", fact_orders(st["orders_clean"], st["payments_clean"], st["shipping_clean"])),
     ):
-        stored = wh.publish_table(df, name)
-        rows.append((name, "table", stored.count()))
-    stored = publish_daily_sales(wh, wh.snapshot("mart", "fact_orders"))
-    rows.append(("fct_daily_sales", "table", stored.count()))
+        wh.publish_table(df, name)
+        rows.append((name, "table", wh.rows_written[("mart", name)]))
+    publish_daily_sales(wh, wh.snapshot("mart", "fact_orders"))
+    rows.append(("fct_daily_sales", "table", wh.rows_written[("mart", "fct_daily_sales")]))
     return wh.spark.createDataFrame(rows, "object_name string, kind string, row_count bigint")
 
 

@@ -91,8 +91,8 @@ def rebuild_staging(wh: Warehouse, inputs: Inputs) -> DataFrame:
     (table_name, row_count) counted on the reloaded tables."""
     counts = []
     for name, df in staged(inputs).items():
-        stored = reload_staging(wh, name, df)
-        counts.append((name, stored.count()))
+        reload_staging(wh, name, df)
+        counts.append((name, wh.rows_written[("staging", name)]))
     return wh.spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 

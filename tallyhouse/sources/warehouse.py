@@ -14,8 +14,11 @@ Layers are catalog databases (``source``, ``raw``, ``staging``, ``meta``,
 
 Because a table only changes by switching its location after the new files
 are complete, readers see either the old or the new content, and a write that
-fails midway leaves the previous version readable. Version folders are never
-deleted by the jobs; the previous one stays for readers still using it.
+fails midway leaves the previous version readable. Earlier versions are not
+deleted by the jobs (readers may still use them); the only folder a job
+removes is the one a replace has just written and not switched to, because
+the extract was empty. Row counts come from the write job itself
+(an ``Observation``), so publishing a table costs one job.
 """
 
 from __future__ import annotations
@@ -23,7 +26,7 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -45,6 +48,8 @@ class Warehouse:
         self.spark = prepare(spark)
         self.root = root.rstrip("/")
         self.prefix = prefix
+        # Rows written by the latest switch of each table, counted during the write.
+        self.rows_written: dict[tuple[str, str], int] = {}
 
     # ---- names -------------------------------------------------------------
     def db(self, layer: str) -> str:
@@ -75,17 +80,34 @@ class Warehouse:
             )
 
     def create_table(self, layer: str, table: str, schema: StructType) -> bool:
-        """Declare an empty Parquet table if absent; True when it was created."""
+        """Declare an empty Parquet table if absent; True when it was created.
+
+        The table starts on an empty version folder, so declaring it runs no job.
+        """
         if self.exists(layer, table):
             return False
         path = self._new_version(layer, table)
-        self.spark.createDataFrame([], schema).write.mode("errorifexists").parquet(path)
+        self._mkdirs(path)
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name(layer, table)} ({_ddl(schema)}) "
             f"USING parquet LOCATION '{path}'"
         )
         return True
 
+    def _fs(self, path: str):
+        jvm = self.spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), p
+
+    def _mkdirs(self, path: str) -> None:
+        fs, p = self._fs(path)
+        fs.mkdirs(p)
+
+    def _remove_own_version(self, path: str) -> None:
+        """Delete a version folder this object has just written and never switched to."""
+        fs, p = self._fs(path)
+        fs.delete(p, True)
+
     def add_missing_columns(self, layer: str, table: str, schema: StructType) -> list[str]:
         """Add the columns of ``schema`` the table lacks, at the end."""
         have = {c.lower() for c in self.spark.table(f"{self.db(layer)}.{table}").columns}
@@ -118,19 +140,36 @@ class Warehouse:
             batch = batch.withColumn("source_file", F.lit(source_file))
         conform(batch, target).write.mode("append").insertInto(self.name(layer, table))
 
-    def _switch(self, df: DataFrame, layer: str, table: str) -> str:
+    def _write_version(self, df: DataFrame, layer: str, table: str) -> tuple[str, int]:
+        """Write a new version folder; returns its path and its row count,
+        counted by the write job itself (no second pass)."""
         target = self.schema(layer, table)
         path = self._new_version(layer, table)
-        conform(df, target).write.mode("errorifexists").parquet(path)
+        counter = Observation(f"rows_{layer}_{table}_{uuid.uuid4().hex[:6]}")
+        conform(df, target).observe(counter, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
+        return path, int(counter.get.get("rows", 0))
+
+    def _point_to(self, layer: str, table: str, path: str, rows: int) -> None:
         self.spark.sql(f"ALTER TABLE {self.name(layer, table)} SET LOCATION '{path}'")
         self.spark.sql(f"REFRESH TABLE {self.name(layer, table)}")
+        self.rows_written[(layer, table)] = rows
+
+    def _switch(self, df: DataFrame, layer: str, table: str) -> str:
+        path, rows = self._write_version(df, layer, table)
+        self._point_to(layer, table, path, rows)
         return path
 
     def replace(self, df: DataFrame, layer: str, table: str) -> bool:
-        """Replace the content in one switch; an empty frame keeps the old rows."""
-        if df.isEmpty():
+        """Replace the content in one switch; an empty frame keeps the old rows.
+
+        The new rows are written first and counted by the same job; with none,
+        the unused version folder is removed and the table is left alone.
+        """
+        path, rows = self._write_version(df, layer, table)
+        if rows == 0:
+            self._remove_own_version(path)
             return False
-        self._switch(df, layer, table)
+        self._point_to(layer, table, path, rows)
         return True
 
     def reload(self, df: DataFrame, layer: str, table: str, schema: StructType | None = None) -> DataFrame:
