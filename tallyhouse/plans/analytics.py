@@ -8,7 +8,7 @@ final grouping move per-key totals rather than every order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.values import gross_revenue, utc_date
@@ -263,3 +263,57 @@ def shipping_lead_times_at(spark: SparkSession, folder: str) -> DataFrame:
     inputs = load_inputs(spark, folder)
     return shipping_lead_times(staging.clean_orders(inputs.source_orders),
                                staging.clean_shipping(inputs.raw_shipping))
+
+
+# ---- customer cohorts and segments -------------------------------------------------
+
+def cohort_retention(fact: DataFrame) -> DataFrame:
+    """Share of each first-order month's customers who order in later months.
+
+    One row per (cohort_month, month_offset) with ordering customers, the
+    cohort's size and their ratio. The fact is first reduced to one row per
+    (customer, month), so the per-customer window covers months, not orders.
+    """
+    active = fact.where(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull()) \
+        .select("customer_id", F.trunc("order_date", "month").alias("month")).distinct()
+    by_customer = Window.partitionBy("customer_id")
+    dated = active.withColumn("cohort_month", F.min("month").over(by_customer)) \
+        .withColumn("month_offset", F.months_between("month", "cohort_month").cast("int"))
+    counts = dated.groupBy("cohort_month", "month_offset").agg(F.count(F.lit(1)).alias("customers"))
+    size = counts.where(F.col("month_offset") == 0).select("cohort_month", F.col("customers").alias("cohort_customers"))
+    return counts.join(size, "cohort_month").withColumn(
+        "retention", (F.col("customers") / F.col("cohort_customers")).cast("double"))
+
+
+def daily_sales_by_segment(fact: DataFrame, customers_dim: DataFrame) -> DataFrame:
+    """Daily orders, revenue and average order value per current customer segment.
+
+    The fact is reduced to one row per (day, customer) before the segment is
+    attached; unknown and NULL customers fall in the NULL segment.
+    """
+    per = fact.groupBy("order_date", "customer_id").agg(
+        F.count("order_id").alias("orders"),
+        F.sum("gross_revenue").alias("revenue"),
+        F.count("gross_revenue").alias("valued"),
+    )
+    segments = customers_dim.where(F.col("customer_id").isNotNull()).select(
+        F.col("customer_id").alias("__cid"), "customer_segment")
+    joined = attach(per, segments, "customer_id", ["customer_segment"], right_key="__cid")
+    daily = joined.groupBy("order_date", "customer_segment").agg(
+        F.sum("orders").cast("bigint").alias("total_orders"),
+        F.sum("revenue").cast("decimal(34,2)").alias("total_revenue"),
+        F.sum("valued").alias("__n"),
+    )
+    avg = F.when(F.col("__n") > 0, (F.col("total_revenue") / F.col("__n")).cast("decimal(28,6)"))
+    return daily.select("order_date", "customer_segment", "total_orders", "total_revenue",
+                        avg.alias("avg_order_value"))
+
+
+def cohort_retention_at(spark: SparkSession, folder: str) -> DataFrame:
+    return cohort_retention(marts.fact_from(spark, folder))
+
+
+def daily_sales_by_segment_at(spark: SparkSession, folder: str) -> DataFrame:
+    inputs = load_inputs(spark, folder)
+    dim = marts.dim_customers(staging.clean_customers(inputs.raw_customers))
+    return daily_sales_by_segment(marts.fact_from(spark, folder), dim)

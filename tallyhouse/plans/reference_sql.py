@@ -56,7 +56,15 @@ def statement(name: str) -> str:
     body = _body(texts[name])
     if not deps:
         return body
+    return _prefixed(deps, body)
+
+
+def _prefixed(deps: list[str], body: str) -> str:
+    """``body`` with the named queries as leading CTEs (merged with its own WITH)."""
+    texts = _texts()
     ctes = ",\n".join(f"{d} AS (\n{_body(texts[d])}\n)" for d in deps)
+    if re.match(r"(?is)^\s*with\s", body):
+        return f"WITH {ctes},\n" + re.sub(r"(?is)^\s*with\s", "", body, count=1)
     return f"WITH {ctes}\n{body}"
 
 
@@ -72,8 +80,7 @@ def with_queries(sql: str) -> str:
                 deps.append(name)
     if not deps:
         return body
-    ctes = ",\n".join(f"{d} AS (\n{_body(texts[d])}\n)" for d in deps)
-    return f"WITH {ctes}\n{body}"
+    return _prefixed(deps, body)
 
 
 def all_statements() -> dict[str, str]:

@@ -18,6 +18,8 @@ RUNNERS = {
     "customer_order_summary": analytics.customer_order_summary_at,
     "payment_reconciliation": analytics.payment_reconciliation_at,
     "shipping_lead_times": analytics.shipping_lead_times_at,
+    "cohort_retention": analytics.cohort_retention_at,
+    "daily_sales_by_segment": analytics.daily_sales_by_segment_at,
 }
 
 
