@@ -56,9 +56,14 @@ def sales_figures(df: DataFrame, *keys: str) -> DataFrame:
     ``total_orders`` counts distinct non-NULL order ids; ``total_revenue``
     sums non-NULL revenue (NULL if none); the average divides that sum by the
     number of non-NULL revenues, rounded half up to six places.
+
+    The order fact holds one row per order id (staged orders are unique, and
+    the payments and shipments they join are unique per key), so a plain count
+    of order ids is their distinct count. It is combined on the map side per
+    group, where a distinct count would shuffle every (group, order) pair.
     """
     return df.groupBy(*keys).agg(
-        F.count_distinct("order_id").alias("total_orders"),
+        F.count("order_id").alias("total_orders"),
         F.sum("gross_revenue").alias("total_revenue"),
         F.avg("gross_revenue").alias("avg_order_value"),
     )

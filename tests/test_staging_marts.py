@@ -54,3 +54,12 @@ def test_published_daily_sales_sorted_null_last(spark, sf001):
 def test_dimensions(spark, sf001):
     assert_same(marts.dim_customers_at(spark, sf001), sf001, "dim_customers")
     assert_same(marts.dim_products_at(spark, sf001), sf001, "dim_products")
+
+
+def test_fact_holds_one_row_per_order(spark, odd):
+    from pyspark.sql import functions as F
+
+    fact = marts.fact_from(spark, odd)
+    dup = fact.where(F.col("order_id").isNotNull()).groupBy("order_id").count().where("count > 1").count()
+    assert dup == 0
+    assert fact.where(F.col("order_id").isNull()).count() <= 1
