@@ -1,6 +1,7 @@
 """Command line for the daily jobs.
 
     python -m tallyhouse refresh --warehouse ROOT --landing DIR [--as-of TS] [--run-key KEY]
+    python -m tallyhouse refresh --warehouse ROOT --generate ORDERS [--as-of TS]
     python -m tallyhouse stage   --warehouse ROOT --tables DIR
     python -m tallyhouse marts   --warehouse ROOT
     python -m tallyhouse check   --warehouse ROOT
@@ -9,7 +10,8 @@
 and ``shipping/`` as CSV, ``web_events/`` as JSON Lines, ``payments.txt``
 listing ``URL<TAB>load time`` lines, ``orders/`` as a Parquet extract of the
 shop's order table), then loads, stages, publishes and tests; it exits with
-status 1 when a constraint test fails. ``stage`` rebuilds staging from a
+status 1 when a constraint test fails. With ``--generate N`` the feeds are
+generated instead (N orders and proportionate customers, products, events). ``stage`` rebuilds staging from a
 folder of stored input tables; ``marts`` publishes views and marts;
 ``check`` runs the constraint tests on what is published. The catalog must
 persist between runs (a Hive metastore), as each command is its own process.
@@ -65,6 +67,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--tables")
     parser.add_argument("--as-of", default=None)
     parser.add_argument("--run-key", default=None)
+    parser.add_argument("--generate", type=int, default=None)
     args = parser.parse_args(argv)
 
     # Tables must outlive the process, so the session uses a persistent
@@ -75,7 +78,11 @@ def main(argv: list[str] | None = None) -> int:
     # The run clock is fixed once per run: the given time, else now (UTC).
     as_of = dt.datetime.fromisoformat(args.as_of) if args.as_of else now
     try:
-        if args.command == "refresh":
+        if args.command == "refresh" and args.generate:
+            n = args.generate
+            jobs.generate_and_refresh(wh, as_of, customers=max(1, n // 5), products=max(1, min(n // 20, 10_000)),
+                                      orders=n, events=2 * n, run_key=args.run_key).show(truncate=False)
+        elif args.command == "refresh":
             if args.landing:
                 _land(wh, args.landing, now)
             jobs.full_refresh(wh, [], as_of, run_key=args.run_key).show(truncate=False)

@@ -300,3 +300,36 @@ def reload_staging_table_at(spark, folder: str) -> DataFrame:
     wh = default_warehouse(spark)
     setup_warehouse(wh)
     return wh.reload(staging.clean_payments(load_inputs(spark, folder).raw_payments), "staging", "payments_clean")
+
+
+# ---- refresh on generated feeds ------------------------------------------------
+
+def generated_batches(spark, customers: int, products: int, orders: int, events: int, seed: int,
+                      as_of: _dt.datetime) -> tuple[DataFrame, list[Batch]]:
+    """Generated source orders and one landed batch per feed, loaded at ``as_of``."""
+    from tallyhouse.plans import generate
+
+    cust = generate.gen_customers(spark, customers, seed, as_of)
+    prod = generate.gen_products(spark, products, seed)
+    ords = generate.gen_orders(cust, prod, orders, seed, as_of)
+    day = as_of.strftime("%Y%m%d")
+    batches = [
+        Batch(schemas.CUSTOMERS, cust, as_of, f"customers_{day}.csv"),
+        Batch(schemas.PRODUCTS, prod, as_of, f"products_{day}.csv"),
+        Batch(schemas.SHIPPING, generate.gen_shipping(ords, seed), as_of, f"shipping_{day}.csv"),
+        Batch(schemas.WEB_EVENTS, generate.gen_web_events(cust, prod, events, seed, as_of), as_of,
+              f"web_events_{day}.jsonl"),
+        Batch(schemas.PAYMENTS, generate.gen_payments(spark, orders, seed, as_of), as_of, "payments_api"),
+    ]
+    return ords, batches
+
+
+def generate_and_refresh(wh: Warehouse, as_of: _dt.datetime, customers: int = 200, products: int = 50,
+                         orders: int = 1000, events: int = 2000, seed: int = 42,
+                         run_key: str | None = None) -> DataFrame:
+    """The daily refresh on generated data: replace the source orders with a
+    generated extract, land generated feeds, then load, stage, publish and test."""
+    setup_warehouse(wh)
+    ords, batches = generated_batches(wh.spark, customers, products, orders, events, seed, as_of)
+    wh.replace(ords, "source", "orders")
+    return full_refresh(wh, batches, as_of, run_key=run_key)
