@@ -21,9 +21,6 @@ from tallyhouse import schemas
 from tallyhouse.plans.common import default_warehouse
 from tallyhouse.sources.tables import Inputs, load_inputs
 
-REJECTED_SCHEMA = "table_name string, reason string, copies bigint, row_json string"
-
-
 def profile(df: DataFrame, table_name: str) -> DataFrame:
     """(table_name, column_name, rows, nulls, distinct_values) per column."""
     cols = df.columns

@@ -110,9 +110,6 @@ class StepLedger:
         self._done.add(step)
 
 
-MART_STEPS = ("build marts",)
-
-
 def full_refresh(wh: Warehouse, batches: list[Batch], as_of: _dt.datetime, run_key: str | None = None,
                  stop_after: int | None = None) -> DataFrame:
     """Load and stage, build the marts, then run the ten constraint tests.

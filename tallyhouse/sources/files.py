@@ -59,10 +59,6 @@ def list_files(spark: SparkSession, path: str, suffix: str = "") -> list[str]:
     return sorted(out)
 
 
-def base_name(path: str) -> str:
-    return path.rstrip("/").rsplit("/", 1)[-1]
-
-
 def first_line(spark: SparkSession, path: str) -> str:
     """The first line of a UTF-8 file (its CSV header)."""
     fs, p = _fs_path(spark, path)
