@@ -154,6 +154,13 @@ class Warehouse:
         self.spark.sql(f"REFRESH TABLE {self.name(layer, table)}")
         self.rows_written[(layer, table)] = rows
 
+    def start_empty_version(self, layer: str, table: str) -> str:
+        """Point the table at a new, empty version folder (no job runs)."""
+        path = self._new_version(layer, table)
+        self._mkdirs(path)
+        self._point_to(layer, table, path, 0)
+        return path
+
     def _switch(self, df: DataFrame, layer: str, table: str) -> str:
         path, rows = self._write_version(df, layer, table)
         self._point_to(layer, table, path, rows)

@@ -1,6 +1,6 @@
 """Figures kept current from streamed staging: daily sales and hourly clicks.
 
-Both are revised after every micro-batch from the stored versions tables
+Both are revised after every micro-batch from the streamed staging state
 (see ``tallyhouse.streaming.upserts``), so a late row of any age changes the
 day or hour it belongs to, and days already reported are revised.
 """
@@ -20,9 +20,8 @@ HOURLY_TABLE = "stream_hourly_event_counts"
 
 
 def _ensure(wh: Warehouse, *feeds: schemas.Feed) -> None:
-    wh.create_layers_if_needed(upserts.LAYER)
     for feed in feeds:
-        wh.create_table(upserts.LAYER, upserts.versions_table(feed), feed.schema)
+        upserts.ensure_tables(wh, feed)
 
 
 def publish_daily_sales(wh: Warehouse) -> DataFrame:

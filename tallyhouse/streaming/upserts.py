@@ -1,26 +1,31 @@
 """Structured Streaming staging: landed rows applied as they arrive.
 
 Each stream reads landed Parquet files of one feed (``readStream``) and
-applies every micro-batch with ``foreachBatch`` to a stored table that holds,
-per key, the version the batch staging would choose: the latest load for the
-landed feeds, the earliest ``updated_at`` for orders. The merge of a batch is
-
-    stored rows of untouched keys  +  keep_version(stored rows of touched keys + batch rows)
-
-so it depends only on the rows, not on their arrival order, and applying the
-same batch twice changes nothing. Together with the query's checkpoint (which
-records the files each batch took), a restart after a stop at any point ends
-with the same table: a batch whose table switch happened but whose commit did
-not is simply applied again.
-
-Validity filters (positive quantity, non-negative amount) are applied when
-the table is read, not when it is stored, so that a payment removed by a
-negative latest version comes back when a still later version is valid.
-Every table switch is atomic (see ``tallyhouse.sources.warehouse``).
+applies every micro-batch with ``foreachBatch``. The stored state of a feed
+has two parts:
+
+- a **log**: each micro-batch writes its own per-key winners
+  (``keep_version`` of the batch) into a new folder of the log, so a batch
+  costs a write the size of the batch, not of the table;
+- a **base**: every ``compact_every`` batches the log is folded into a new
+  base version (``keep_version`` of base and log) and the log moves to a new,
+  empty folder; both moves are catalog location switches.
+
+The staged rows are ``keep_version`` of base plus log, which depends only on
+the rows, not on their arrival order, and is unchanged by rows appearing
+twice. So a batch written again after a restart (the query's checkpoint
+records the files each batch took), a batch written partly before a crash,
+or a compaction interrupted between its two switches all leave the same
+staged result. Nothing is deleted; older folders stay for readers using them.
+
+Validity filters (positive quantity, non-negative amount) apply when the
+rows are read, not when stored, so a payment removed by a negative latest
+version comes back when a still later version is valid.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,46 +38,65 @@ from tallyhouse.plans import staging
 from tallyhouse.sources.warehouse import Warehouse
 
 LAYER = "staging"
+COMPACT_EVERY = 8
 
 
-def versions_table(feed: schemas.Feed) -> str:
-    """Name of the stored per-key versions of a feed."""
-    return f"stream_{feed.raw_table}_versions"
+def base_table(feed: schemas.Feed) -> str:
+    return f"stream_{feed.raw_table}_base"
 
 
-def merge_batch(stored: DataFrame, batch: DataFrame, feed: schemas.Feed) -> DataFrame:
-    """The stored versions after applying ``batch`` (see the module notes).
-
-    Keys are matched null-safe: all NULL keys are one key, and the stored
-    table holds one row per key, so the match is never skewed.
-    """
-    fresh = keep_version(batch.select(*stored.columns), feed.key, feed.order_col, feed.keep)
-    touched = fresh.select(F.col(feed.key).alias("__k")).distinct()
-    same = F.col(feed.key).eqNullSafe(F.col("__k"))
-    kept = stored.join(touched, same, "left_anti")
-    competing = stored.join(touched, same, "left_semi").unionByName(fresh)
-    return kept.unionByName(keep_version(competing, feed.key, feed.order_col, feed.keep))
+def log_table(feed: schemas.Feed) -> str:
+    return f"stream_{feed.raw_table}_log"
 
 
-def apply_batch(wh: Warehouse, feed: schemas.Feed, batch: DataFrame) -> DataFrame:
-    """Merge one micro-batch into the feed's versions table, in one switch."""
-    name = versions_table(feed)
+def ensure_tables(wh: Warehouse, feed: schemas.Feed) -> None:
     wh.create_layers_if_needed(LAYER)
-    wh.create_table(LAYER, name, feed.schema)
-    merged = merge_batch(wh.snapshot(LAYER, name), batch, feed)
-    return wh.reload(merged, LAYER, name)
+    wh.create_table(LAYER, base_table(feed), feed.schema)
+    wh.create_table(LAYER, log_table(feed), feed.schema)
+
+
+def _log_rows(wh: Warehouse, feed: schemas.Feed) -> DataFrame:
+    # Batches sit in sub-folders of the log folder.
+    return (wh.spark.read.schema(feed.schema).option("recursiveFileLookup", "true")
+            .parquet(wh.location(LAYER, log_table(feed))))
+
+
+def versions(wh: Warehouse, feed: schemas.Feed) -> DataFrame:
+    """The chosen version per key over base and log (before validity filters)."""
+    both = wh.snapshot(LAYER, base_table(feed)).unionByName(_log_rows(wh, feed))
+    return keep_version(both, feed.key, feed.order_col, feed.keep)
+
+
+def apply_batch(wh: Warehouse, feed: schemas.Feed, batch: DataFrame, batch_id: int | None = None,
+                compact_every: int = COMPACT_EVERY) -> None:
+    """Record one micro-batch: its per-key winners go to a new log folder."""
+    ensure_tables(wh, feed)
+    winners = keep_version(batch.select(*feed.schema.names), feed.key, feed.order_col, feed.keep)
+    tag = "none" if batch_id is None else str(batch_id)
+    folder = f"{wh.location(LAYER, log_table(feed)).rstrip('/')}/batch={tag}-{uuid.uuid4().hex[:8]}"
+    winners.write.mode("errorifexists").parquet(folder)
+    if batch_id is not None and compact_every and (batch_id + 1) % compact_every == 0:
+        compact(wh, feed)
+
+
+def compact(wh: Warehouse, feed: schemas.Feed) -> None:
+    """Fold the log into a new base version, then start a new, empty log."""
+    ensure_tables(wh, feed)
+    wh.reload(versions(wh, feed), LAYER, base_table(feed))
+    wh.start_empty_version(LAYER, log_table(feed))
 
 
 def staged_view(wh: Warehouse, feed: schemas.Feed) -> DataFrame:
-    """The staged rows the stored versions stand for, as batch staging gives them."""
-    versions = wh.table(LAYER, versions_table(feed))
+    """The staged rows the stored state stands for, as batch staging gives them."""
+    ensure_tables(wh, feed)
+    chosen = versions(wh, feed)
     if feed is schemas.ORDERS:
-        return versions.where(F.col("quantity") > 0).withColumn("order_date", F.to_date("order_timestamp"))
+        return chosen.where(F.col("quantity") > 0).withColumn("order_date", F.to_date("order_timestamp"))
     if feed is schemas.PAYMENTS:
-        return versions.where(F.col("amount_paid") >= 0)
+        return chosen.where(F.col("amount_paid") >= 0)
     if feed is schemas.CUSTOMERS:
-        return staging.clean_customers(versions)
-    return versions
+        return staging.clean_customers(chosen)
+    return chosen
 
 
 def landed_stream(spark: SparkSession, feed: schemas.Feed, path: str, files_per_batch: int = 8) -> DataFrame:
@@ -83,33 +107,34 @@ def landed_stream(spark: SparkSession, feed: schemas.Feed, path: str, files_per_
 
 def start(wh: Warehouse, feed: schemas.Feed, path: str, checkpoint: str, files_per_batch: int = 8,
           after_batch: Callable[[DataFrame, int], None] | None = None,
-          available_now: bool = True, interval: str = "1 minute") -> StreamingQuery:
-    """Start the stream that keeps the feed's versions table current.
-
-    ``after_batch(batch, batch_id)`` runs after each merge (for tables derived
-    from the versions). With ``available_now`` the query takes every file
-    present at start, in batches, and stops; otherwise it runs every
-    ``interval``.
+          available_now: bool = True, interval: str = "1 minute",
+          compact_every: int = COMPACT_EVERY) -> StreamingQuery:
+    """Start the stream that keeps the feed's stored state current.
+
+    ``after_batch(batch, batch_id)`` runs after each batch is recorded (for
+    tables derived from the staged rows). With ``available_now`` the query
+    takes every file present at start, in batches, and stops; otherwise it
+    runs every ``interval``.
     """
     def each(batch: DataFrame, batch_id: int) -> None:
-        apply_batch(wh, feed, batch)
+        apply_batch(wh, feed, batch, batch_id, compact_every)
         if after_batch is not None:
             after_batch(batch, batch_id)
 
+    ensure_tables(wh, feed)
     writer = (landed_stream(wh.spark, feed, path, files_per_batch).writeStream
               .foreachBatch(each).option("checkpointLocation", checkpoint)
-              .queryName(f"stage_{feed.raw_table}_{abs(hash(checkpoint)) % 10_000}"))
+              .queryName(f"stage_{feed.raw_table}_{uuid.uuid4().hex[:6]}"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     return writer.start()
 
 
 def run_until_caught_up(wh: Warehouse, feed: schemas.Feed, path: str, checkpoint: str, files_per_batch: int = 8,
-                        after_batch: Callable[[DataFrame, int], None] | None = None) -> DataFrame:
+                        after_batch: Callable[[DataFrame, int], None] | None = None,
+                        compact_every: int = COMPACT_EVERY) -> DataFrame:
     """Apply every landed file not yet applied (per the checkpoint) and return
-    the staged view."""
-    wh.create_layers_if_needed(LAYER)
-    wh.create_table(LAYER, versions_table(feed), feed.schema)
-    query = start(wh, feed, path, checkpoint, files_per_batch, after_batch)
+    the staged rows."""
+    query = start(wh, feed, path, checkpoint, files_per_batch, after_batch, compact_every=compact_every)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()

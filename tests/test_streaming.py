@@ -38,13 +38,18 @@ def _land(spark, root, loads):
 
 def test_merge_is_order_free_and_idempotent(spark, scratch_dir):
     wh = Warehouse(spark, scratch_dir + "/wh", prefix=f"m{uuid.uuid4().hex[:6]}_")
-    for rows in reversed(LOADS):
-        upserts.apply_batch(wh, schemas.PAYMENTS, _payments(spark, rows))
-    upserts.apply_batch(wh, schemas.PAYMENTS, _payments(spark, LOADS[1]))
-    got = upserts.staged_view(wh, schemas.PAYMENTS)
     want = staging.clean_payments(_payments(spark, [r for load in LOADS for r in load]))
+    # Batches in reverse order, one replayed, with a compaction after the second.
+    for batch_id, rows in enumerate([LOADS[2], LOADS[1], LOADS[0], LOADS[1]]):
+        upserts.apply_batch(wh, schemas.PAYMENTS, _payments(spark, rows), batch_id, compact_every=2)
+        if batch_id == 1:
+            assert wh.table("staging", upserts.log_table(schemas.PAYMENTS)).count() == 0
+    got = upserts.staged_view(wh, schemas.PAYMENTS)
     assert normalize(got.collect()) == normalize(want.collect())
     assert {r.payment_id for r in got.collect()} == {"P1", "P2", None}
+    # A compaction interrupted after the base switch (log not yet moved) changes nothing.
+    wh.reload(upserts.versions(wh, schemas.PAYMENTS), "staging", upserts.base_table(schemas.PAYMENTS))
+    assert normalize(upserts.staged_view(wh, schemas.PAYMENTS).collect()) == normalize(want.collect())
 
 
 def test_restart_from_checkpoint(spark, scratch_dir):
