@@ -67,3 +67,17 @@ def conform(df: DataFrame, schema: StructType) -> DataFrame:
         else:
             cols.append(_cast_value(F.col(f"`{src}`"), field.dataType).alias(field.name))
     return df.select(*cols)
+
+
+def with_source(df: DataFrame, label: str | None = None) -> DataFrame:
+    """``source_file``: the given label (such as ``payments_api``), else the
+    base name of the file each row was read from."""
+    value = F.lit(label) if label is not None else F.col("_metadata.file_name")
+    return df.withColumn("source_file", value)
+
+
+def with_load_time(df: DataFrame, as_of=None) -> DataFrame:
+    """``ingestion_ts``: one value for the whole load, the given time or the
+    session's current local time (fixed once per query)."""
+    value = F.lit(as_of).cast("timestamp_ntz") if as_of is not None else F.localtimestamp()
+    return df.withColumn("ingestion_ts", value)

@@ -141,6 +141,21 @@ def _models(models: dict[str, DataFrame]) -> DataFrame:
     return _union([key_tests(models[m], m, c) for m, c in KEY_TESTS])
 
 
+def not_null(df: DataFrame, column: str) -> DataFrame:
+    """One row ``(failures)``: rows whose ``column`` is NULL."""
+    return count_where(df, F.col(column).isNull()).withColumnRenamed("violations", "failures")
+
+
+def unique(df: DataFrame, column: str) -> DataFrame:
+    """One row ``(failures)``: non-NULL values of ``column`` on two or more rows."""
+    return repeated_keys(df, column, include_null=False).withColumnRenamed("violations", "failures")
+
+
+def relationships(child: DataFrame, column: str, parent: DataFrame, field: str) -> DataFrame:
+    """One row ``(failures)``: child rows whose non-NULL ``column`` has no parent ``field``."""
+    return orphan_counts(child, column, parent, field)
+
+
 def not_null_test(models: dict[str, DataFrame]) -> DataFrame:
     """Rows with a NULL key: (model, column_name, failures)."""
     return _models(models).select("model", "column_name", F.col("nulls").alias("failures"))

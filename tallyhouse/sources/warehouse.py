@@ -117,6 +117,16 @@ class Warehouse:
             self.spark.sql(f"ALTER TABLE {self.name(layer, table)} ADD COLUMNS ({cols})")
         return [f.name for f in missing]
 
+    def create_like(self, layer: str, table: str, source_layer: str, source_table: str,
+                    extra: StructType | None = None) -> bool:
+        """Declare a table with the columns of another, plus ``extra`` columns
+        added only where missing (so running it again changes nothing)."""
+        base = self.schema(source_layer, source_table)
+        created = self.create_table(layer, table, base)
+        if extra is not None:
+            self.add_missing_columns(layer, table, extra)
+        return created
+
     def schema(self, layer: str, table: str) -> StructType:
         return self.spark.table(f"{self.db(layer)}.{table}").schema
 

@@ -95,3 +95,42 @@ def test_daily_average_divides_by_known_revenues(spark):
     assert (rows[0].order_date, rows[0].total_orders, rows[0].total_revenue, rows[0].avg_order_value) == (
         day, 3, Decimal("30.00"), Decimal("15.000000"))
     assert rows[-1].order_date is None
+
+
+def test_single_constraint_tests(spark):
+    from tallyhouse.plans import quality
+
+    df = spark.createDataFrame([("A",), ("A",), ("A",), (None,), (None,), ("B",)], "k string")
+    assert quality.not_null(df, "k").first().failures == 2
+    assert quality.unique(df, "k").first().failures == 1
+    parent = spark.createDataFrame([("B",)], "k string")
+    assert quality.relationships(df, "k", parent, "k").first().failures == 3
+
+
+def test_lineage_columns(spark, scratch_dir):
+    import os
+
+    from tallyhouse.functions import with_load_time, with_source
+
+    path = os.path.join(scratch_dir, "lineage")
+    spark.createDataFrame([("x",)], "v string").write.parquet(path)
+    df = with_load_time(with_source(spark.read.parquet(path)), T[0])
+    row = df.first()
+    assert row.source_file.startswith("part-") and row.ingestion_ts == T[0]
+    assert with_source(df, "payments_api").first().source_file == "payments_api"
+
+
+def test_create_like_adds_missing_columns_once(spark, scratch_dir):
+    import uuid
+
+    from pyspark.sql.types import DateType, StructField, StructType
+
+    from tallyhouse.sources.warehouse import Warehouse
+
+    wh = Warehouse(spark, scratch_dir + "/like", prefix=f"l{uuid.uuid4().hex[:6]}_")
+    wh.create_layers()
+    wh.create_table("source", "orders", schemas.SOURCE_ORDERS)
+    extra = StructType([StructField("order_date", DateType(), True)])
+    assert wh.create_like("staging", "orders_clean", "source", "orders", extra)
+    assert not wh.create_like("staging", "orders_clean", "source", "orders", extra)
+    assert wh.table("staging", "orders_clean").columns == schemas.ORDERS_CLEAN.names
