@@ -81,8 +81,7 @@ def staged(inputs: Inputs) -> dict[str, DataFrame]:
 
 def reload_staging(wh: Warehouse, table: str, df: DataFrame) -> DataFrame:
     """Truncate and reload one staging table (declaring it when absent)."""
-    wh.create_layers_if_needed("staging")
-    wh.create_table("staging", table, df.schema)
+    wh.declare("staging", table, df.schema)
     return wh.reload(df, "staging", table)
 
 

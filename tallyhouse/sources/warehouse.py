@@ -94,6 +94,20 @@ class Warehouse:
         )
         return True
 
+    def declare(self, layer: str, table: str, schema: StructType) -> None:
+        """Make the table's declared columns those of ``schema``.
+
+        A table declared earlier with other columns or types gets a new catalog
+        entry (the old entry only is dropped; its files stay where they are).
+        """
+        self.create_layers_if_needed(layer)
+        if self.exists(layer, table):
+            have = [(f.name, f.dataType) for f in self.schema(layer, table).fields]
+            if have == [(f.name, f.dataType) for f in schema.fields]:
+                return
+            self.spark.sql(f"DROP TABLE {self.name(layer, table)}")
+        self.create_table(layer, table, schema)
+
     def _fs(self, path: str):
         jvm = self.spark.sparkContext._jvm
         p = jvm.org.apache.hadoop.fs.Path(path)
@@ -197,9 +211,8 @@ class Warehouse:
         return self.spark.read.schema(self.schema(layer, table)).parquet(path)
 
     def publish_table(self, df: DataFrame, table: str, layer: str = "mart") -> DataFrame:
-        """Create the table if absent, then rebuild it in full."""
-        self.create_layers_if_needed(layer)
-        self.create_table(layer, table, df.schema)
+        """Rebuild a table in full with the columns of ``df``."""
+        self.declare(layer, table, df.schema)
         return self.reload(df, layer, table)
 
     def publish_view(self, view: str, layer: str, table: str, view_layer: str = "mart") -> None:

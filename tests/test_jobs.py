@@ -121,3 +121,11 @@ def test_upsert_equals_rebuild(spark, sf001):
     assert normalize(merged.collect()) == normalize(full.collect())
     twice = jobs.upsert_fact(merged, st["orders_clean"], st["payments_clean"], st["shipping_clean"], *new)
     assert normalize(twice.collect()) == normalize(full.collect())
+
+
+def test_publishing_follows_new_columns(spark, scratch_dir):
+    wh = Warehouse(spark, scratch_dir + "/wh3", prefix=f"d{uuid.uuid4().hex[:6]}_")
+    wh.publish_table(spark.createDataFrame([(1, "a")], "x int, y string"), "t")
+    out = wh.publish_table(spark.createDataFrame([("b", 2.5)], "y string, z double"), "t")
+    assert out.columns == ["y", "z"] and wh.table("mart", "t").columns == ["y", "z"]
+    assert [tuple(r) for r in wh.table("mart", "t").collect()] == [("b", 2.5)]
