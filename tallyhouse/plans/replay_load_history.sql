@@ -11,7 +11,7 @@ first_orders as (
     where rn = 1
 ),
 latest_payments as (
-    select d, payment_id, arg_max(amount_paid, ingestion_ts) as amount_paid
+    select d, payment_id, arg_max_null(amount_paid, ingestion_ts) as amount_paid
     from load_dates join raw_payments on cast(ingestion_ts as date) <= d
     group by d, payment_id
 )
