@@ -216,50 +216,60 @@ def _events(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def event_funnel_daily_at(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily session funnel of ``folder``'s click events."""
     return event_funnel_daily(_events(spark, folder))
 
 
 def product_conversion_at(spark: SparkSession, folder: str) -> DataFrame:
+    """Views, carts and purchases per product of ``folder``'s click events."""
     return product_conversion(_events(spark, folder))
 
 
 def traffic_by_source_device_at(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily traffic by source and device of ``folder``'s click events."""
     return traffic_by_source_device(_events(spark, folder))
 
 
 def web_sessions_at(spark: SparkSession, folder: str) -> DataFrame:
+    """Session summaries of ``folder``'s click events."""
     return web_sessions(_events(spark, folder))
 
 
 def late_event_report_at(spark: SparkSession, folder: str) -> DataFrame:
+    """Late arrivals per event day of ``folder``'s click events."""
     return late_event_report(load_inputs(spark, folder).raw_web_events)
 
 
 def revenue_by_category_at(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue by product category of ``folder``'s orders."""
     inputs = load_inputs(spark, folder)
     dim = marts.dim_products(staging.clean_products(inputs.raw_products))
     return revenue_by_category(marts.fact_from(spark, folder), dim)
 
 
 def revenue_by_country_at(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue by customer country of ``folder``'s orders."""
     inputs = load_inputs(spark, folder)
     dim = marts.dim_customers(staging.clean_customers(inputs.raw_customers))
     return revenue_by_country(marts.fact_from(spark, folder), dim)
 
 
 def customer_order_summary_at(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-customer order history of ``folder``'s orders."""
     inputs = load_inputs(spark, folder)
     dim = marts.dim_customers(staging.clean_customers(inputs.raw_customers))
     return customer_order_summary(marts.fact_from(spark, folder), dim)
 
 
 def payment_reconciliation_at(spark: SparkSession, folder: str) -> DataFrame:
+    """Order revenue against payment amounts of ``folder``'s tables."""
     inputs = load_inputs(spark, folder)
     return payment_reconciliation(staging.clean_orders(inputs.source_orders),
                                   staging.clean_payments(inputs.raw_payments))
 
 
 def shipping_lead_times_at(spark: SparkSession, folder: str) -> DataFrame:
+    """Lead times per carrier and warehouse of ``folder``'s tables."""
     inputs = load_inputs(spark, folder)
     return shipping_lead_times(staging.clean_orders(inputs.source_orders),
                                staging.clean_shipping(inputs.raw_shipping))
@@ -310,10 +320,12 @@ def daily_sales_by_segment(fact: DataFrame, customers_dim: DataFrame) -> DataFra
 
 
 def cohort_retention_at(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly cohort retention of ``folder``'s orders."""
     return cohort_retention(marts.fact_from(spark, folder))
 
 
 def daily_sales_by_segment_at(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily sales per customer segment of ``folder``'s tables."""
     inputs = load_inputs(spark, folder)
     dim = marts.dim_customers(staging.clean_customers(inputs.raw_customers))
     return daily_sales_by_segment(marts.fact_from(spark, folder), dim)

@@ -55,12 +55,15 @@ def approx_top_viewed_products(events_clean: DataFrame, k: int = TOP_PRODUCTS) -
 
 
 def approx_daily_unique_visitors_at(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated daily unique visitors of ``folder``'s raw click events."""
     return approx_daily_unique_visitors(load_inputs(spark, folder).raw_web_events)
 
 
 def approx_order_value_quantiles_at(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate daily order value quantiles of ``folder``'s orders."""
     return approx_order_value_quantiles(marts.fact_from(spark, folder))
 
 
 def approx_top_viewed_products_at(spark: SparkSession, folder: str) -> DataFrame:
+    """The most viewed products of ``folder``'s click events."""
     return approx_top_viewed_products(staging.clean_web_events(load_inputs(spark, folder).raw_web_events))

@@ -103,6 +103,7 @@ def rejected_summary(rejected: DataFrame) -> DataFrame:
 
 
 def raw_profile_at(spark: SparkSession, folder: str) -> DataFrame:
+    """Column profiles of ``folder``'s six input tables."""
     return raw_profile(load_inputs(spark, folder))
 
 

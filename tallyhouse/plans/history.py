@@ -61,4 +61,5 @@ def refresh_customer_history(wh, new_loads: DataFrame) -> DataFrame:
 
 
 def product_price_history_at(spark: SparkSession, folder: str) -> DataFrame:
+    """Price periods of ``folder``'s products."""
     return product_price_history(load_inputs(spark, folder).raw_products)

@@ -240,6 +240,7 @@ def forecast_backtest(daily: DataFrame, as_of: _dt.datetime, horizon: int = FORE
 # ---- runners over a folder of stored input tables ---------------------------
 
 def customer_segment_model_at(spark: SparkSession, folder: str) -> DataFrame:
+    """Train, score and store the segment model on ``folder``'s tables; logs held-out accuracy."""
     inputs = load_inputs(spark, folder)
     predictions = customer_segment_model(staging.clean_customers(inputs.raw_customers),
                                          marts.fact_from(spark, folder), run_clock(spark))
@@ -250,6 +251,7 @@ def customer_segment_model_at(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def payment_failure_model_at(spark: SparkSession, folder: str) -> DataFrame:
+    """Train, score and store the failure model on ``folder``'s tables; logs held-out ROC area."""
     inputs = load_inputs(spark, folder)
     scored = payment_failure_model(staging.clean_payments(inputs.raw_payments),
                                    staging.clean_orders(inputs.source_orders))
@@ -260,6 +262,7 @@ def payment_failure_model_at(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def daily_revenue_forecast_at(spark: SparkSession, folder: str) -> DataFrame:
+    """Forecast and store daily revenue from ``folder``'s orders; logs a back-test error."""
     daily = marts.daily_sales(marts.fact_from(spark, folder))
     as_of = run_clock(spark)
     forecast = daily_revenue_forecast(daily, as_of)

@@ -227,44 +227,53 @@ def orders_source_count_at(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def duplicate_orders_at(spark: SparkSession, folder: str) -> DataFrame:
+    """Repeated order ids of ``folder``'s source table and staged orders."""
     inp = load_inputs(spark, folder)
     return duplicate_orders(inp.source_orders, staging.clean_orders(inp.source_orders))
 
 
 def invalid_ship_dates_at(spark: SparkSession, folder: str) -> DataFrame:
+    """Deliveries before shipment in ``folder``'s raw and staged shipments."""
     inp = load_inputs(spark, folder)
     return invalid_ship_dates(inp.raw_shipping, staging.clean_shipping(inp.raw_shipping))
 
 
 def future_orders_at(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged orders of ``folder`` timed after the run clock."""
     inp = load_inputs(spark, folder)
     return future_orders(staging.clean_orders(inp.source_orders), run_clock(spark))
 
 
 def negative_payments_at(spark: SparkSession, folder: str) -> DataFrame:
+    """Negative amounts in ``folder``'s raw and staged payments."""
     inp = load_inputs(spark, folder)
     return negative_payments(inp.raw_payments, staging.clean_payments(inp.raw_payments))
 
 
 def quality_report_at(spark: SparkSession, folder: str) -> DataFrame:
+    """The four staging checks of ``folder``'s tables."""
     inp = load_inputs(spark, folder)
     return quality_report(staging.clean_orders(inp.source_orders), staging.clean_shipping(inp.raw_shipping),
                           staging.clean_payments(inp.raw_payments), run_clock(spark))
 
 
 def not_null_test_at(spark: SparkSession, folder: str) -> DataFrame:
+    """NULL keys in the tested models of ``folder``'s tables."""
     return not_null_test(models_from(load_inputs(spark, folder)))
 
 
 def unique_test_at(spark: SparkSession, folder: str) -> DataFrame:
+    """Repeated non-NULL keys in the tested models of ``folder``'s tables."""
     return unique_test(models_from(load_inputs(spark, folder)))
 
 
 def relationship_test_at(spark: SparkSession, folder: str) -> DataFrame:
+    """Fact rows of ``folder``'s tables missing their customer or product."""
     return relationship_test(models_from(load_inputs(spark, folder)))
 
 
 def orphan_fact_rows_at(spark: SparkSession, folder: str) -> DataFrame:
+    """The fact rows behind the relationship failures of ``folder``'s tables."""
     return orphan_fact_rows(models_from(load_inputs(spark, folder)))
 
 

@@ -129,3 +129,46 @@ def test_publishing_follows_new_columns(spark, scratch_dir):
     out = wh.publish_table(spark.createDataFrame([("b", 2.5)], "y string, z double"), "t")
     assert out.columns == ["y", "z"] and wh.table("mart", "t").columns == ["y", "z"]
     assert [tuple(r) for r in wh.table("mart", "t").collect()] == [("b", 2.5)]
+
+
+def test_warehouse_setup_lists_every_declared_column(spark, sf0001):
+    got = [(r.layer, r.table_name, r.position, r.column_name, r.data_type)
+           for r in jobs.warehouse_setup_at(spark, sf0001).collect()]
+    inputs = load_inputs(spark, sf0001).by_table()
+    want = []
+    plan = [("source", "orders", "source_orders")] + [("raw", f.raw_table, f.table) for f in schemas.LANDED_FEEDS]
+    for layer, table, src in plan:
+        want += [(layer, table, i, f.name, f.dataType.simpleString())
+                 for i, f in enumerate(inputs[src].schema.fields, start=1)]
+    orders = inputs["source_orders"].schema.fields
+    want += [("staging", "orders_clean", i, f.name, f.dataType.simpleString()) for i, f in enumerate(orders, start=1)]
+    want += [("staging", "orders_clean", len(orders) + 1, "order_date", "date")]
+    for f in schemas.LANDED_FEEDS:
+        want += [("staging", f.staging_table, i, c.name, c.dataType.simpleString())
+                 for i, c in enumerate(inputs[f.table].schema.fields, start=1)]
+    want += [("meta", "pipeline_runs", i, c.name, c.dataType.simpleString())
+             for i, c in enumerate(schemas.PIPELINE_RUNS.fields, start=1)]
+    assert got == want
+
+
+def test_staging_with_a_third_of_rows_on_one_key(spark):
+    # Made-up orders: a third of the rows carry no order id.
+    n = 30_000
+    df = spark.range(n).select(
+        F.when(F.col("id") % 3 == 0, F.lit(None)).otherwise(F.format_string("O%d", F.col("id") % 5000)).alias("order_id"),
+        F.lit("C1").alias("customer_id"), F.lit("P1").alias("product_id"),
+        F.lit(dt.datetime(2026, 6, 1)).cast("timestamp_ntz").alias("order_timestamp"),
+        (F.col("id") % 4).cast("int").alias("quantity"),
+        F.lit(1).cast("decimal(12,2)").alias("unit_price"), F.lit(0).cast("decimal(12,2)").alias("discount_amount"),
+        F.lit("PAY1").alias("payment_id"), F.lit(None).cast("string").alias("shipping_id"),
+        F.lit("email").alias("channel"), F.lit("placed").alias("order_status"),
+        (F.lit(dt.datetime(2026, 6, 1)).cast("timestamp_ntz") + F.make_dt_interval(secs=F.col("id"))).alias("updated_at"),
+    ).repartition(16)
+    got = {r.order_id: r.quantity for r in staging.clean_orders(df).collect()}
+    # The first version of the NULL key is id 0 (quantity 0): it is dropped.
+    assert None not in got
+    # Keys O1..O4999: the first id with that remainder is the id itself.
+    want = {f"O{i}": i % 4 for i in range(1, 5000) if i % 3 != 0 and i % 4 > 0}
+    want.update({f"O{i}": (i + 5000) % 4 for i in range(1, 5000) if i % 3 == 0 and (i + 5000) % 4 > 0})
+    want.update({"O0": 5000 % 4} if 5000 % 4 > 0 else {})
+    assert got == want
