@@ -54,10 +54,12 @@ def test_whole_latest_row_wins_and_null_keys_group(spark):
 
 def test_country_spellings(spark):
     # Made-up country spellings, including tabs, no-break spaces and blanks.
-    values = [" De ", "\tin", "france", "fr", None, "   ", "Deutschland", "GERMANY ", "de ", "India "]
+    values = [" De ", "\tin", "france", "fr", None, "   ", "Deutschland", "GERMANY ", "de ", "India ",
+              "\u00a0fr\u00a0", "\u3000in\n", "Brazil", ""]
     df = spark.createDataFrame([(v,) for v in values], "c string")
     got = [r.n for r in df.select(normalize_country("c").alias("n")).collect()]
-    assert got == ["GERMANY", "INDIA", "FRANCE", "FR", "UNKNOWN", "", "DEUTSCHLAND", "GERMANY", "GERMANY", "INDIA"]
+    assert got == ["GERMANY", "INDIA", "FRANCE", "FR", "UNKNOWN", "", "DEUTSCHLAND", "GERMANY", "GERMANY", "INDIA",
+                   "FR", "INDIA", "BRAZIL", ""]
 
 
 def test_timestamps_with_offsets_become_utc(spark):
