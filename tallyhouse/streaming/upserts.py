@@ -67,6 +67,24 @@ def versions(wh: Warehouse, feed: schemas.Feed) -> DataFrame:
     return keep_version(both, feed.key, feed.order_col, feed.keep)
 
 
+def rows_for_keys(wh: Warehouse, feed: schemas.Feed, keys: DataFrame) -> DataFrame:
+    """Every stored version (base and log) of the keys in ``keys`` (column ``__k``).
+
+    The key set of a batch is broadcast when its size is proven small, so the
+    stored state is scanned but not shuffled; NULL matches NULL.
+    """
+    from tallyhouse.operators.joins import broadcast_if_small
+
+    both = wh.snapshot(LAYER, base_table(feed)).unionByName(_log_rows(wh, feed))
+    return both.join(broadcast_if_small(keys.distinct()), F.col(feed.key).eqNullSafe(F.col("__k")),
+                     "left_semi")
+
+
+def chosen_for_keys(wh: Warehouse, feed: schemas.Feed, keys: DataFrame) -> DataFrame:
+    """The chosen version of each key in ``keys``, deduplicating only those keys."""
+    return keep_version(rows_for_keys(wh, feed, keys), feed.key, feed.order_col, feed.keep)
+
+
 def apply_batch(wh: Warehouse, feed: schemas.Feed, batch: DataFrame, batch_id: int | None = None,
                 compact_every: int = COMPACT_EVERY) -> None:
     """Record one micro-batch: its per-key winners go to a new log folder."""

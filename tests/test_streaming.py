@@ -89,3 +89,42 @@ def test_hourly_counts(spark):
            for r in derived.hourly_event_counts(df).collect()}
     assert got == {(dt.datetime(2026, 6, 1, 10), "page_view"): (2, 1, 1),
                    (dt.datetime(2026, 6, 1, 10), "purchase"): (1, 1, 1)}
+
+
+def test_hourly_revision_moves_a_resent_event(spark, scratch_dir):
+    wh = Warehouse(spark, scratch_dir + "/wh", prefix=f"h{uuid.uuid4().hex[:6]}_")
+    t1, t2 = dt.datetime(2026, 6, 1, 10, 5), dt.datetime(2026, 6, 1, 13, 30)
+    load1, load2 = dt.datetime(2026, 6, 2, 2), dt.datetime(2026, 6, 3, 2)
+
+    def ev(eid, ts, load, etype="page_view"):
+        return (eid, "C1", "S" + eid, etype, "P1", ts, "/p", "mobile", "google", load, "w.jsonl")
+
+    first = spark.createDataFrame([ev("E1", t1, load1), ev("E2", t1, load1)], schemas.RAW_WEB_EVENTS)
+    second = spark.createDataFrame([ev("E1", t2, load2, "purchase")], schemas.RAW_WEB_EVENTS)
+    for batch_id, batch in enumerate([first, second]):
+        upserts.apply_batch(wh, schemas.WEB_EVENTS, batch, batch_id)
+        derived.revise_hourly_counts(wh, batch)
+    got = {(r.window_start, r.event_type): r.events for r in wh.table("mart", derived.HOURLY_TABLE).collect()}
+    assert got == {(dt.datetime(2026, 6, 1, 10), "page_view"): 1, (dt.datetime(2026, 6, 1, 13), "purchase"): 1}
+    # The same batch applied again changes nothing.
+    derived.revise_hourly_counts(wh, second)
+    again = {(r.window_start, r.event_type): r.events for r in wh.table("mart", derived.HOURLY_TABLE).collect()}
+    assert again == got
+
+
+def test_daily_revision_follows_the_first_order_version(spark, scratch_dir):
+    wh = Warehouse(spark, scratch_dir + "/wh", prefix=f"d{uuid.uuid4().hex[:6]}_")
+
+    def order(oid, day, qty, written):
+        t = dt.datetime(2026, 6, day, 9)
+        return (oid, "C1", "P1", t, qty, Decimal("5.00"), Decimal("1.00"), None, None, "email", "placed",
+                dt.datetime(2026, 6, written, 3))
+
+    late_first = [order("O1", 2, 1, 5), order("O2", 2, 2, 5)]
+    earlier = [order("O1", 1, 3, 1)]  # an earlier version of O1 arrives late, on another day
+    for batch_id, rows in enumerate([late_first, earlier]):
+        batch = spark.createDataFrame(rows, schemas.SOURCE_ORDERS)
+        upserts.apply_batch(wh, schemas.ORDERS, batch, batch_id)
+        derived.revise_daily_sales(wh, batch)
+    got = [(r.order_date, r.total_orders, r.total_revenue) for r in wh.table("mart", derived.DAILY_SALES_TABLE).collect()]
+    assert got == [(dt.date(2026, 6, 1), 1, Decimal("14.00")), (dt.date(2026, 6, 2), 1, Decimal("9.00"))]
