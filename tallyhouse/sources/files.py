@@ -233,4 +233,4 @@ def ingest_files(wh, feed, path: str, load_times: dict[str, _dt.datetime] | None
     wh.append(rows, "raw", feed.raw_table)
     if bad:
         raise LoadFailed(bad, "malformed line or value that does not cast")
-    return len(files)
+    return len(files) - len(bad)
