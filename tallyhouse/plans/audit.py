@@ -6,10 +6,11 @@ one distinct count per column, which Spark would plan as one copy of the data
 per column.
 
 ``rejected_rows`` gives every input row that staging does not keep exactly one
-reason, so that input rows = staged rows + rejected rows for each table.
-Identical rows are first merged with their multiplicity (map-side), then each
-distinct row is compared with its key's chosen arrival; NULL keys, which may
-hold a large share of a table, are handled apart with a one-row broadcast.
+reason, so that input rows = staged rows + rejected rows for each table. Each
+row is compared with its key's kept arrival (one shuffle of the input by key);
+only the kept rows, about one per key, are then merged with their copies. NULL
+keys, which may hold a large share of a table, are handled apart with a
+one-row broadcast.
 """
 
 from __future__ import annotations
@@ -55,40 +56,48 @@ _FILTERS = {
 
 
 def _labelled(df: DataFrame, feed: schemas.Feed) -> DataFrame:
-    """Distinct rows with ``copies`` and ``chosen`` (the key's kept arrival)."""
-    cols = df.columns
-    distinct = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
+    """Every input row with ``chosen``: whether it carries its key's kept arrival.
+
+    The kept arrival per key is a grouped min/max (combined on the map side),
+    joined back on the key; the NULL key has at most one such row, which is
+    broadcast (proven size 1) so the NULL-key rows are never gathered.
+    """
     pick = F.max if feed.keep == "last" else F.min
-    best = distinct.groupBy(feed.key).agg(pick(feed.order_col).alias("__best"))
-    keyed = distinct.where(F.col(feed.key).isNotNull()).join(
+    best = df.groupBy(feed.key).agg(pick(feed.order_col).alias("__best"))
+    keyed = df.where(F.col(feed.key).isNotNull()).join(
         best.where(F.col(feed.key).isNotNull()).withColumnRenamed(feed.key, "__k"),
         F.col(feed.key) == F.col("__k"), "inner").drop("__k")
-    # The NULL key has at most one ``best`` row: broadcast it (proven size 1).
     null_best = F.broadcast(best.where(F.col(feed.key).isNull()).withColumnRenamed(feed.key, "__k"))
-    nulls = distinct.where(F.col(feed.key).isNull()).join(
+    nulls = df.where(F.col(feed.key).isNull()).join(
         null_best, F.col(feed.key).eqNullSafe(F.col("__k")), "inner").drop("__k")
     both = keyed.unionByName(nulls)
     return both.withColumn("chosen", F.col(feed.order_col) == F.col("__best")).drop("__best")
 
 
 def rejected_rows(inputs: Inputs) -> DataFrame:
-    """Every dropped input row, merged with its copies:
-    (table_name, reason, copies, row_json)."""
+    """Every dropped input row: (table_name, reason, copies, row_json).
+
+    Rows of older arrivals are listed one by one (``copies`` 1). Rows of the
+    kept arrival are identical copies; they are merged (about one group per
+    key), one copy is staged and the others are superseded, and a kept row
+    that fails its table's filter is listed with that reason.
+    """
     out = None
     for feed in schemas.FEEDS:
         df = inputs.by_table()[feed.table]
         lab = _labelled(df, feed)
         row_json = F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns]))
-        # Copies of the chosen row beyond the one kept are superseded.
-        extra = lab.where(F.col("chosen")).select(
-            F.lit("superseded").alias("reason"), (F.col("copies") - 1).alias("copies"), row_json.alias("row_json"))
         older = lab.where(~F.col("chosen")).select(
-            F.lit("superseded").alias("reason"), "copies", row_json.alias("row_json"))
-        parts = [extra.where(F.col("copies") > 0), older]
+            F.lit("superseded").alias("reason"), F.lit(1).cast("bigint").alias("copies"), row_json.alias("row_json"))
+        kept = lab.where(F.col("chosen")).groupBy(*[F.col(f"`{c}`") for c in df.columns]).agg(
+            F.count(F.lit(1)).alias("copies"))
+        extra = kept.where(F.col("copies") > 1).select(
+            F.lit("superseded").alias("reason"), (F.col("copies") - 1).alias("copies"), row_json.alias("row_json"))
+        parts = [older, extra]
         if feed.table in _FILTERS:
             keeps, reason = _FILTERS[feed.table]
             dropped = ~F.coalesce(keeps(), F.lit(False))
-            parts.append(lab.where(F.col("chosen") & dropped).select(
+            parts.append(kept.where(dropped).select(
                 F.lit(reason).alias("reason"), F.lit(1).cast("bigint").alias("copies"), row_json.alias("row_json")))
         for p in parts:
             p = p.select(F.lit(feed.table).alias("table_name"), "reason", "copies", "row_json")

@@ -49,9 +49,9 @@ def test_rejected_side_table_rows(spark):
         "order_id", "quantity", F.col("t").cast("timestamp_ntz").alias("updated_at"))
     lab = audit._labelled(df, schemas.Feed("source_orders", "orders", "orders_clean", df.schema, df.schema,
                                            "order_id", "updated_at", "first"))
-    got = Counter((r.order_id, r.quantity, r.copies, r.chosen) for r in lab.collect())
-    assert got == Counter([("O1", 2, 2, True), ("O1", 3, 1, False), ("O2", -1, 1, True),
-                           (None, 1, 1, True), (None, 1, 1, False)])
+    got = Counter((r.order_id, r.quantity, r.chosen) for r in lab.collect())
+    assert got == Counter([("O1", 2, True), ("O1", 2, True), ("O1", 3, False), ("O2", -1, True),
+                           (None, 1, True), (None, 1, False)])
 
 
 def test_approx_visitors_within_bounds(spark, sf001):
