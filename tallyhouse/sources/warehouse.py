@@ -35,6 +35,8 @@ from tallyhouse.functions.values import conform
 from tallyhouse.session import prepare
 
 LAYERS = ("source", "raw", "staging", "meta", "mart")
+# Layers declared up front; ``mart`` is declared by the first publication.
+SETUP_LAYERS = ("source", "raw", "staging", "meta")
 
 
 def _ddl(schema: StructType) -> str:
@@ -73,8 +75,8 @@ class Warehouse:
         return f"{self.root}/{layer}/{table}/v{stamp}-{uuid.uuid4().hex[:8]}"
 
     # ---- declaring ---------------------------------------------------------
-    def create_layers(self) -> None:
-        for layer in LAYERS:
+    def create_layers(self, layers: tuple[str, ...] = LAYERS) -> None:
+        for layer in layers:
             self.spark.sql(
                 f"CREATE DATABASE IF NOT EXISTS `{self.db(layer)}` LOCATION '{self.root}/{layer}.db'"
             )
@@ -244,13 +246,13 @@ def declared_tables(inputs_schema: dict[str, StructType] | None = None) -> list[
 
 
 def setup_warehouse(wh: Warehouse, inputs_schema: dict[str, StructType] | None = None) -> DataFrame:
-    """Idempotently declare the layers and their twelve tables.
+    """Idempotently declare the source, raw, staging and meta layers and their twelve tables.
 
     Existing tables keep their rows; ``staging.orders_clean`` gains
     ``order_date`` only when it lacks it. Returns one row per declared column
     (layer, table_name, position, column_name, data_type).
     """
-    wh.create_layers()
+    wh.create_layers(SETUP_LAYERS)
     for layer, table, schema in declared_tables(inputs_schema):
         if not wh.create_table(layer, table, schema):
             if (layer, table) == ("staging", "orders_clean"):
