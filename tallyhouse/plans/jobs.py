@@ -71,13 +71,14 @@ def load_and_stage(wh: Warehouse, batches: list[Batch], as_of: _dt.datetime,
         if ledger:
             ledger.finish(step)
     inputs = warehouse_inputs(wh)
-    for name, df in staging.staged(inputs).items():
-        step = f"reload staging.{name}"
-        if ledger and ledger.done(step):
-            continue
-        staging.reload_staging(wh, name, df)
-        if ledger:
-            ledger.finish(step)
+    todo = {name: df for name, df in staging.staged(inputs).items()
+            if not (ledger and ledger.done(f"reload staging.{name}"))}
+    # The reloads are independent jobs, submitted side by side; their steps are
+    # recorded once all have finished (a reload repeated after a stop is harmless).
+    staging.reload_all(wh, todo)
+    if ledger:
+        for name in todo:
+            ledger.finish(f"reload staging.{name}")
     report = quality.quality_report(
         wh.snapshot("staging", "orders_clean"), wh.snapshot("staging", "shipping_clean"),
         wh.snapshot("staging", "payments_clean"), as_of)

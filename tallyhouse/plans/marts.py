@@ -106,12 +106,19 @@ def build_marts(wh: Warehouse) -> DataFrame:
         known = wh.rows_written.get(("staging", table))
         rows.append((view, "view", known if known is not None else wh.table("mart", view).count()))
     st = {t: wh.table("staging", t) for t in staging.CLEANERS}
-    for name, df in (
-        ("dim_customers", dim_customers(st["customers_clean"])),
-        ("dim_products", dim_products(st["products_clean"])),
-        ("fact_orders", fact_orders(st["orders_clean"], st["payments_clean"], st["shipping_clean"])),
-    ):
-        wh.publish_table(df, name)
+    tables = {
+        "dim_customers": dim_customers(st["customers_clean"]),
+        "dim_products": dim_products(st["products_clean"]),
+        "fact_orders": fact_orders(st["orders_clean"], st["payments_clean"], st["shipping_clean"]),
+    }
+    # Independent rebuilds, submitted side by side.
+    from concurrent.futures import ThreadPoolExecutor
+
+    for name, df in tables.items():
+        wh.declare("mart", name, df.schema)
+    with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+        list(pool.map(lambda item: wh.reload(item[1], "mart", item[0]), tables.items()))
+    for name in tables:
         rows.append((name, "table", wh.rows_written[("mart", name)]))
     publish_daily_sales(wh, wh.snapshot("mart", "fact_orders"))
     rows.append(("fct_daily_sales", "table", wh.rows_written[("mart", "fct_daily_sales")]))

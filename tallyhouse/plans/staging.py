@@ -85,13 +85,23 @@ def reload_staging(wh: Warehouse, table: str, df: DataFrame) -> DataFrame:
     return wh.reload(df, "staging", table)
 
 
+def reload_all(wh: Warehouse, frames: dict[str, DataFrame], parallel: int = 6) -> None:
+    """Reload several staging tables, submitting their independent jobs side by
+    side (Spark schedules jobs from several threads concurrently)."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    for name, df in frames.items():
+        wh.declare("staging", name, df.schema)
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        list(pool.map(lambda item: wh.reload(item[1], "staging", item[0]), frames.items()))
+
+
 def rebuild_staging(wh: Warehouse, inputs: Inputs) -> DataFrame:
     """Reload all six staging tables from full history; one row per table
     (table_name, row_count) counted on the reloaded tables."""
-    counts = []
-    for name, df in staged(inputs).items():
-        reload_staging(wh, name, df)
-        counts.append((name, wh.rows_written[("staging", name)]))
+    frames = staged(inputs)
+    reload_all(wh, frames)
+    counts = [(name, wh.rows_written[("staging", name)]) for name in frames]
     return wh.spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
