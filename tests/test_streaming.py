@@ -128,3 +128,21 @@ def test_daily_revision_follows_the_first_order_version(spark, scratch_dir):
         derived.revise_daily_sales(wh, batch)
     got = [(r.order_date, r.total_orders, r.total_revenue) for r in wh.table("mart", derived.DAILY_SALES_TABLE).collect()]
     assert got == [(dt.date(2026, 6, 1), 1, Decimal("14.00")), (dt.date(2026, 6, 2), 1, Decimal("9.00"))]
+
+
+def test_history_revision_is_order_free(spark, scratch_dir, sf001):
+    from pyspark.sql import functions as F
+
+    from tallyhouse.plans import history as batch_history
+    from tallyhouse.sources.tables import load_inputs
+    from tallyhouse.streaming import history
+
+    raw = load_inputs(spark, sf001).raw_customers
+    wh = Warehouse(spark, scratch_dir + "/wh", prefix=f"c{uuid.uuid4().hex[:6]}_")
+    late = F.col("ingestion_ts") >= F.lit(dt.datetime(2026, 7, 15))
+    for batch_id, batch in enumerate([raw.where(late), raw.where(~late), raw.where(late)]):
+        history.apply_loads(wh, batch, batch_id)
+        history.revise_history(wh, batch)
+    got = wh.table("mart", history.HISTORY_TABLE)
+    want = batch_history.customer_history(raw)
+    assert normalize(got.collect()) == normalize(want.select(*got.columns).collect())
