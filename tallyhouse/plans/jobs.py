@@ -63,13 +63,7 @@ def load_and_stage(wh: Warehouse, batches: list[Batch], as_of: _dt.datetime,
     """
     setup_warehouse(wh)
     source_order_count(wh)
-    for b in batches:
-        step = f"append raw.{b.feed.raw_table} {b.source_file} {b.load_time.isoformat()}"
-        if ledger and ledger.done(step):
-            continue
-        wh.append(b.rows, "raw", b.feed.raw_table, b.load_time, b.source_file)
-        if ledger:
-            ledger.finish(step)
+    append_batches(wh, batches, ledger)
     inputs = warehouse_inputs(wh)
     todo = {name: df for name, df in staging.staged(inputs).items()
             if not (ledger and ledger.done(f"reload staging.{name}"))}
@@ -88,6 +82,37 @@ def load_and_stage(wh: Warehouse, batches: list[Batch], as_of: _dt.datetime,
     return wh.spark.createDataFrame(rows, "check_name string, violations bigint")
 
 
+def _append_step(b: Batch) -> str:
+    return f"append raw.{b.feed.raw_table} {b.source_file} {b.load_time.isoformat()}"
+
+
+def append_batches(wh: Warehouse, batches: list[Batch], ledger: "StepLedger | None" = None) -> None:
+    """Append landed batches to their raw tables.
+
+    Batches of one table are appended in order, one write at a time; the
+    tables are served side by side. With a ledger, each append is recorded as
+    soon as it is done, so a rerun skips it (records are written one at a time).
+    """
+    from concurrent.futures import ThreadPoolExecutor
+    from threading import Lock
+
+    by_table: dict[str, list[Batch]] = {}
+    for b in batches:
+        if not (ledger and ledger.done(_append_step(b))):
+            by_table.setdefault(b.feed.raw_table, []).append(b)
+    record = Lock()
+
+    def run(table_batches: list[Batch]) -> None:
+        for b in table_batches:
+            wh.append(b.rows, "raw", b.feed.raw_table, b.load_time, b.source_file)
+            if ledger:
+                with record:
+                    ledger.finish(_append_step(b))
+
+    with ThreadPoolExecutor(max_workers=max(1, len(by_table))) as pool:
+        list(pool.map(run, by_table.values()))
+
+
 class StepLedger:
     """Finished steps of one refresh run, kept in ``meta.refresh_steps``."""
 
