@@ -102,7 +102,16 @@ class PaymentsHttpSource(DataSource):
 
 
 def read_payments(spark: SparkSession, urls: list[str], timeout: float = 30.0) -> DataFrame:
-    """Fetch every URL once: (__url, __error, seven text fields)."""
+    """Fetch every URL once: (__url, __error, seven text fields).
+
+    The source is shipped to the Python workers by value, so they need not
+    have this package installed.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     spark.dataSource.register(PaymentsHttpSource)
     return (spark.read.format(SOURCE_NAME).option("urls", json.dumps(urls))
             .option("timeout", str(timeout)).load())
