@@ -329,3 +329,43 @@ def daily_sales_by_segment_at(spark: SparkSession, folder: str) -> DataFrame:
     inputs = load_inputs(spark, folder)
     dim = marts.dim_customers(staging.clean_customers(inputs.raw_customers))
     return daily_sales_by_segment(marts.fact_from(spark, folder), dim)
+
+
+# ---- payments and open shipments ---------------------------------------------------
+
+def refund_rate_by_method(payments_clean: DataFrame) -> DataFrame:
+    """Per payment method and ISO week of the payment: payments, refunded and
+    failed ones, and their shares (NULL method or time form their own groups)."""
+    week = F.to_date(F.date_trunc("week", F.col("payment_timestamp")))
+    per = payments_clean.groupBy("payment_method", week.alias("week_start")).agg(
+        F.count(F.lit(1)).alias("payments"),
+        F.count_if(_is("payment_status", "refunded")).alias("refunded"),
+        F.count_if(_is("payment_status", "failed")).alias("failed"),
+    )
+    return per.withColumn("refund_rate", _ratio("refunded", "payments")) \
+        .withColumn("failure_rate", _ratio("failed", "payments"))
+
+
+def open_shipment_ages(shipping_clean: DataFrame, as_of) -> DataFrame:
+    """Shipments whose latest status is still shipped or in_transit, with the
+    days since shipping at the run clock, per carrier and warehouse."""
+    open_rows = shipping_clean.where(F.col("shipping_status").isin("shipped", "in_transit")
+                                     & F.col("shipped_date").isNotNull())
+    days = F.date_diff(F.to_date(F.lit(as_of).cast("timestamp_ntz")), F.col("shipped_date"))
+    return open_rows.groupBy("carrier", "warehouse_location").agg(
+        F.count(F.lit(1)).alias("open_shipments"),
+        F.avg(days).alias("avg_days_open"),
+        F.max(days).alias("max_days_open"),
+    )
+
+
+def refund_rate_by_method_at(spark: SparkSession, folder: str) -> DataFrame:
+    """Refund and failure shares per payment method and week of ``folder``'s payments."""
+    return refund_rate_by_method(staging.clean_payments(load_inputs(spark, folder).raw_payments))
+
+
+def open_shipment_ages_at(spark: SparkSession, folder: str) -> DataFrame:
+    """Open shipments and their ages at the run clock for ``folder``'s shipments."""
+    from tallyhouse.plans.common import run_clock
+
+    return open_shipment_ages(staging.clean_shipping(load_inputs(spark, folder).raw_shipping), run_clock(spark))

@@ -20,6 +20,8 @@ RUNNERS = {
     "shipping_lead_times": analytics.shipping_lead_times_at,
     "cohort_retention": analytics.cohort_retention_at,
     "daily_sales_by_segment": analytics.daily_sales_by_segment_at,
+    "refund_rate_by_method": analytics.refund_rate_by_method_at,
+    "open_shipment_ages": analytics.open_shipment_ages_at,
 }
 
 
