@@ -75,3 +75,31 @@ def test_dense_index_is_rank(spark):
     df = spark.range(0, 1000, numPartitions=7).select(F.format_string("K%05d", (F.col("id") * 7919) % 1000).alias("k"))
     got = {r.k: r["__idx"] for r in g.dense_index(df, "k").collect()}
     assert got == {k: i for i, k in enumerate(sorted(got))}
+
+
+def test_event_and_payment_domains(spark):
+    customers = g.gen_customers(spark, 30, seed=2, as_of=AS_OF)
+    products = g.gen_products(spark, 9, seed=2)
+    events = g.gen_web_events(customers, products, 3000, seed=2, as_of=AS_OF).collect()
+    cust = {r.customer_id for r in customers.collect()}
+    for e in events:
+        assert e.customer_id in cust and e.event_type in g.EVENT_TYPES
+        assert e.device_type in g.DEVICES and e.traffic_source in g.TRAFFIC_SOURCES
+        assert AS_OF - dt.timedelta(days=60) <= e.event_timestamp <= AS_OF
+        assert len(e.session_id) == 36 and e.session_id.count("-") == 4
+    assert events[0].event_id.startswith("E") and len(events[0].event_id) >= 7
+    pays = g.gen_payments(spark, 3000, seed=2, as_of=AS_OF).collect()
+    for p in pays:
+        assert p.payment_method in g.PAYMENT_METHODS and p.payment_status in g.PAYMENT_STATUSES
+        assert p.currency == "EUR" and p.order_id == "O" + p.payment_id[3:]
+        assert AS_OF - dt.timedelta(days=90) <= p.payment_timestamp <= AS_OF
+    statuses = {p.payment_status for p in pays}
+    assert statuses == set(g.PAYMENT_STATUSES)
+
+
+def test_generated_orders_draw_uniformly(spark):
+    customers = g.gen_customers(spark, 10, seed=4, as_of=AS_OF)
+    products = g.gen_products(spark, 5, seed=4)
+    rows = g.gen_orders(customers, products, 20_000, seed=4, as_of=AS_OF).groupBy("product_id").count().collect()
+    shares = [r["count"] / 20_000 for r in rows]
+    assert len(rows) == 5 and all(0.17 < s < 0.23 for s in shares)
