@@ -52,3 +52,17 @@ def test_country_matches_python_strip(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "c string")
     got = [r.n for r in df.select(normalize_country("c").alias("n")).collect()]
     assert got == [brute_country(v) for v in values]
+
+
+@SETTINGS
+@given(amounts=st.lists(st.decimals(min_value=-99999, max_value=99999, places=3, allow_nan=False,
+                                    allow_infinity=False), min_size=1, max_size=15))
+def test_conform_rounds_money_half_away_from_zero(spark, amounts):
+    from decimal import ROUND_HALF_UP, Decimal
+
+    from tallyhouse import schemas
+    from tallyhouse.functions.values import conform
+
+    df = spark.createDataFrame([(str(a),) for a in amounts], "cost_price string")
+    got = [r.cost_price for r in conform(df, schemas.RAW_PRODUCTS).collect()]
+    assert got == [Decimal(a).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP) for a in amounts]
