@@ -68,12 +68,14 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--as-of", default=None)
     parser.add_argument("--run-key", default=None)
     parser.add_argument("--generate", type=int, default=None)
+    parser.add_argument("--catalog-prefix", default="",
+                        help="prefix of the layer databases, to keep several warehouses in one catalog")
     args = parser.parse_args(argv)
 
     # Tables must outlive the process, so the session uses a persistent
     # catalog: the cluster's metastore, or a local one in the working folder.
     spark = prepare(SparkSession.builder.appName("tallyhouse").enableHiveSupport().getOrCreate())
-    wh = Warehouse(spark, args.warehouse)
+    wh = Warehouse(spark, args.warehouse, prefix=args.catalog_prefix)
     now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     # The run clock is fixed once per run: the given time, else now (UTC).
     as_of = dt.datetime.fromisoformat(args.as_of) if args.as_of else now

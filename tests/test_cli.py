@@ -8,13 +8,51 @@ from tallyhouse.__main__ import main
 
 
 def test_stage_marts_check(spark, sf0001, scratch_dir):
-    wh = os.path.join(scratch_dir, "cli-wh")
-    assert main(["stage", "--warehouse", wh, "--tables", sf0001]) == 0
-    assert main(["marts", "--warehouse", wh]) == 0
+    wh = ["--warehouse", os.path.join(scratch_dir, "cli-wh"), "--catalog-prefix", "cli1_"]
+    assert main(["stage", *wh, "--tables", sf0001]) == 0
+    assert main(["marts", *wh]) == 0
     # The stored tables hold NULL keys, so the not-null tests fail.
-    assert main(["check", "--warehouse", wh]) == 1
+    assert main(["check", *wh]) == 1
 
 
 def test_generated_refresh_passes(spark, scratch_dir):
-    wh = os.path.join(scratch_dir, "cli-gen")
-    assert main(["refresh", "--warehouse", wh, "--generate", "500", "--as-of", "2026-09-01T00:00:00"]) == 0
+    wh = ["--warehouse", os.path.join(scratch_dir, "cli-gen"), "--catalog-prefix", "cli2_"]
+    assert main(["refresh", *wh, "--generate", "500", "--as-of", "2026-09-01T00:00:00"]) == 0
+
+
+def test_refresh_from_a_landing_folder(spark, scratch_dir):
+    import datetime as dt
+    import json
+    from decimal import Decimal
+
+    from tallyhouse import schemas
+
+    # Made-up landed files for the test: two customers, one product, two orders.
+    land = os.path.join(scratch_dir, "landing")
+    for sub in ("customers", "products", "shipping", "web_events"):
+        os.makedirs(os.path.join(land, sub))
+    with open(os.path.join(land, "customers", "customers_20260901.csv"), "w", encoding="utf-8") as fh:
+        fh.write("customer_id,first_name,last_name,email,country,signup_date,customer_segment\n"
+                 "C1,Ann,Lee,a@x.org, de ,2026-01-02,gold\nC2,Bo,Ng,b@x.org,IN,2026-02-03,bronze\n")
+    with open(os.path.join(land, "products", "products_20260901.csv"), "w", encoding="utf-8") as fh:
+        fh.write("product_id,product_name,category,brand,cost_price,sale_price,is_active\n"
+                 "P1,Lamp,Home,Zen,10.00,20.00,True\n")
+    with open(os.path.join(land, "shipping", "shipping_20260901.csv"), "w", encoding="utf-8") as fh:
+        fh.write("shipping_id,order_id,shipped_date,delivered_date,carrier,shipping_status,warehouse_location\n"
+                 "SHIP1,O1,2026-08-02,2026-08-04,DHL,delivered,Berlin\n")
+    with open(os.path.join(land, "web_events", "web_events_20260901.jsonl"), "w", encoding="utf-8") as fh:
+        fh.write(json.dumps({"event_id": "E1", "customer_id": "C1", "session_id": "S1", "event_type": "page_view",
+                             "product_id": "P1", "event_timestamp": "2026-08-01T10:00:00.000000"}) + "\n")
+    api = os.path.join(scratch_dir, "api.json")
+    with open(api, "w", encoding="utf-8") as fh:
+        fh.write('[{"payment_id": "PAY1", "order_id": "O1", "payment_timestamp": "2026-08-01T11:00:00", '
+                 '"payment_method": "card", "payment_status": "paid", "amount_paid": 40.00, "currency": "EUR"}]')
+    with open(os.path.join(land, "payments.txt"), "w", encoding="utf-8") as fh:
+        fh.write(f"file://{api}\t2026-09-01T02:00:00\n")
+    t = dt.datetime(2026, 8, 1, 9)
+    orders = [("O1", "C1", "P1", t, 2, Decimal("20.00"), Decimal("0.00"), "PAY1", "SHIP1", "email", "completed", t),
+              ("O2", "C2", "P1", t, 1, Decimal("20.00"), Decimal("5.00"), None, None, "social", "placed", t)]
+    spark.createDataFrame(orders, schemas.SOURCE_ORDERS).write.parquet(os.path.join(land, "orders"))
+    wh = ["--warehouse", os.path.join(scratch_dir, "cli-landing"), "--catalog-prefix", "cli3_"]
+    assert main(["refresh", *wh, "--landing", land, "--as-of", "2026-09-01T03:00:00"]) == 0
+    assert main(["check", *wh]) == 0
