@@ -42,3 +42,15 @@ def test_no_python_udf_or_cartesian_product(spark, sf0001):
         text = plan_text(df)
         for banned in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
             assert banned not in text
+
+
+def test_load_time_filters_reach_the_scan(spark, sf0001):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    raw = load_inputs(spark, sf0001).raw_payments
+    df = raw.where(F.col("ingestion_ts") >= F.lit(dt.datetime(2026, 8, 1))).select("payment_id", "amount_paid")
+    scan = [ln for ln in plan_text(df).splitlines() if "raw_payments" in ln]
+    assert scan and "PushedFilters: [IsNotNull(ingestion_ts), GreaterThanOrEqual(ingestion_ts" in scan[0]
+    assert "ReadSchema: struct<payment_id:string,amount_paid:decimal(12,2),ingestion_ts:timestamp_ntz>" in scan[0]
