@@ -161,3 +161,16 @@ def test_jdbc_reads_every_row_once(spark, scratch_dir, monkeypatch):
     got = jdbc.read_source_orders(spark, "SELECT * FROM orders", "quantity", num_partitions=3)
     assert got.count() == 60
     assert got.where(F.col("order_id").isNull()).count() == 12
+
+
+def test_csv_quoted_line_breaks_with_multi_line(spark, scratch_dir):
+    land = os.path.join(scratch_dir, "multiline")
+    os.makedirs(land)
+    # Made-up product whose name spans two lines inside quotes.
+    write(os.path.join(land, "products_20260601.csv"),
+          'product_id,product_name,category,brand,cost_price,sale_price,is_active\n'
+          'P1,"Lamp\nwith shade",Home,Zen,10.00,20.00,True\nP2,Desk,Home,Zen,12.00,20.00,False\n')
+    wh = new_wh(spark, scratch_dir)
+    assert files.ingest_files(wh, schemas.PRODUCTS, land, default_time=T1, multi_line=True) == 1
+    names = {r.product_id: r.product_name for r in wh.table("raw", "products").collect()}
+    assert names == {"P1": "Lamp\nwith shade", "P2": "Desk"}
