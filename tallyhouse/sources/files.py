@@ -120,13 +120,16 @@ _CORRUPT = "__corrupt"
 
 def read_csv_feed(spark: SparkSession, paths: list[str], business: StructType,
                   load_times: dict[str, _dt.datetime] | None = None, default_time=None,
-                  null_values: str | None = None, multi_line: bool = False) -> tuple[DataFrame, list[str]]:
+                  null_values: str | None = None, multi_line: bool = False,
+                  null_markers: tuple[str, ...] = ()) -> tuple[DataFrame, list[str]]:
     """Rows of CSV files as text, bound by header name, with lineage.
 
     Returns (rows of files whose values all cast, names of rejected files).
     ``load_times`` gives a load time per file name (default ``default_time``).
     ``multi_line`` reads quoted fields that span lines; it is off by default
     because it keeps each file in one task instead of splitting it.
+    ``null_markers`` lists further field values that mean NULL (such as
+    ``NA`` or ``N/A``), compared exactly.
     """
     groups: dict[tuple[str, ...], list[str]] = {}
     for path in paths:
@@ -144,7 +147,13 @@ def read_csv_feed(spark: SparkSession, paths: list[str], business: StructType,
             reader = reader.option("multiLine", "true")
         df = reader.csv(files)
         df = _stamped(df, load_times, default_time)
-        keep = [F.col(f"`{f.name}`") if f.name in header else F.lit(None).cast("string").alias(f.name)
+        def field(name: str):
+            c = F.col(f"`{name}`")
+            if null_markers:
+                c = F.when(c.isin(*null_markers), F.lit(None).cast("string")).otherwise(c)
+            return c.alias(name)
+
+        keep = [field(f.name) if f.name in header else F.lit(None).cast("string").alias(f.name)
                 for f in business.fields]
         frames.append(df.select(*keep, "ingestion_ts", "source_file", _CORRUPT))
     out = frames[0]
@@ -216,7 +225,8 @@ def read_jsonl_export(spark: SparkSession, path: str, schema: StructType) -> Dat
 # ---- ingesting into the warehouse -----------------------------------------------
 
 def ingest_files(wh, feed, path: str, load_times: dict[str, _dt.datetime] | None = None,
-                 default_time=None, fmt: str = "csv", multi_line: bool = False) -> int:
+                 default_time=None, fmt: str = "csv", multi_line: bool = False,
+                 null_markers: tuple[str, ...] = ()) -> int:
     """Append every file under ``path`` to the feed's raw table.
 
     Each file is stamped with its load time (from ``load_times`` by file name,
@@ -232,7 +242,7 @@ def ingest_files(wh, feed, path: str, load_times: dict[str, _dt.datetime] | None
         return 0
     if fmt == "csv":
         rows, bad = read_csv_feed(wh.spark, files, feed.business, load_times, default_time,
-                                  multi_line=multi_line)
+                                  multi_line=multi_line, null_markers=null_markers)
     else:
         rows, bad = read_jsonl_feed(wh.spark, files, feed.business, load_times, default_time)
     wh.append(rows, "raw", feed.raw_table)

@@ -174,3 +174,16 @@ def test_csv_quoted_line_breaks_with_multi_line(spark, scratch_dir):
     assert files.ingest_files(wh, schemas.PRODUCTS, land, default_time=T1, multi_line=True) == 1
     names = {r.product_id: r.product_name for r in wh.table("raw", "products").collect()}
     assert names == {"P1": "Lamp\nwith shade", "P2": "Desk"}
+
+
+def test_csv_null_markers(spark, scratch_dir):
+    land = os.path.join(scratch_dir, "markers")
+    os.makedirs(land)
+    write(os.path.join(land, "shipping_20260601.csv"),
+          "shipping_id,order_id,shipped_date,delivered_date,carrier,shipping_status,warehouse_location\n"
+          "SHIP1,O1,2026-06-01,NA,DHL,N/A,Berlin\nSHIP2,O2,2026-06-02,2026-06-03,NAN,shipped,Munich\n")
+    wh = new_wh(spark, scratch_dir)
+    files.ingest_files(wh, schemas.SHIPPING, land, default_time=T1, null_markers=("NA", "N/A"))
+    rows = {r.shipping_id: r for r in wh.table("raw", "shipping").collect()}
+    assert rows["SHIP1"].delivered_date is None and rows["SHIP1"].shipping_status is None
+    assert rows["SHIP2"].carrier == "NAN"
