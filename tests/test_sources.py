@@ -187,3 +187,16 @@ def test_csv_null_markers(spark, scratch_dir):
     rows = {r.shipping_id: r for r in wh.table("raw", "shipping").collect()}
     assert rows["SHIP1"].delivered_date is None and rows["SHIP1"].shipping_status is None
     assert rows["SHIP2"].carrier == "NAN"
+
+
+def test_jdbc_write_then_read(spark, monkeypatch):
+    url = f"jdbc:derby:memory:w{uuid.uuid4().hex[:8]};create=true"
+    monkeypatch.setenv("TALLYHOUSE_JDBC_URL", url)
+    monkeypatch.setenv("TALLYHOUSE_JDBC_DRIVER", "org.apache.derby.iapi.jdbc.AutoloadedDriver")
+    rows = [(f"O{i}", "C1", "P1", dt.datetime(2026, 6, 1, i), 1, Decimal("2.50"), Decimal("0.00"), None, None,
+             "email", "placed", dt.datetime(2026, 6, 2, i)) for i in range(10)]
+    df = spark.createDataFrame(rows, schemas.SOURCE_ORDERS)
+    jdbc.write_jdbc(df, "orders")
+    jdbc.write_jdbc(df.limit(3), "orders")
+    got = jdbc.read_source_orders(spark, "orders", "updated_at", num_partitions=4)
+    assert got.count() == 13 and got.schema == schemas.SOURCE_ORDERS
