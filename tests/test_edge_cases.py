@@ -136,3 +136,15 @@ def test_create_like_adds_missing_columns_once(spark, scratch_dir):
     assert wh.create_like("staging", "orders_clean", "source", "orders", extra)
     assert not wh.create_like("staging", "orders_clean", "source", "orders", extra)
     assert wh.table("staging", "orders_clean").columns == schemas.ORDERS_CLEAN.names
+
+
+def test_null_keys_never_match_even_a_colliding_key(spark):
+    from tallyhouse.operators.joins import attach
+
+    left = spark.createDataFrame([("O1", None), ("O2", "PAY2")], "order_id string, payment_id string")
+    # The stand-in key a NULL left row is spread by, reproduced on the right side.
+    spread = left.where("payment_id is null").select(
+        F.concat(F.lit("\u0000"), F.xxhash64("order_id", "payment_id").cast("string")).alias("k")).first().k
+    right = spark.createDataFrame([(spread, "card"), ("PAY2", "paypal")], "payment_id string, payment_method string")
+    got = {r.order_id: r.payment_method for r in attach(left, right, "payment_id", ["payment_method"]).collect()}
+    assert got == {"O1": None, "O2": "paypal"}
