@@ -160,6 +160,7 @@ def test_jdbc_reads_every_row_once(spark, scratch_dir, monkeypatch):
         assert sorted(got.collect(), key=str) == sorted(df.collect(), key=str)
     got = jdbc.read_source_orders(spark, "SELECT * FROM orders", "quantity", num_partitions=3)
     assert got.count() == 60
+    assert jdbc.read_jdbc(spark, 'SELECT COUNT(*) AS n FROM orders WHERE "quantity" > 0').first()[0] == 45
     assert got.where(F.col("order_id").isNull()).count() == 12
 
 
