@@ -36,7 +36,8 @@ from tallyhouse.sources.warehouse import Warehouse, setup_warehouse
 CSV_FEEDS = {"customers": schemas.CUSTOMERS, "products": schemas.PRODUCTS, "shipping": schemas.SHIPPING}
 
 
-def _land(wh: Warehouse, landing: str, now: dt.datetime) -> None:
+def _land(wh: Warehouse, landing: str, now: dt.datetime, null_markers: tuple[str, ...] = (),
+          multi_line: bool = False) -> None:
     setup_warehouse(wh)
     orders = os.path.join(landing, "orders")
     if os.path.isdir(orders):
@@ -44,7 +45,8 @@ def _land(wh: Warehouse, landing: str, now: dt.datetime) -> None:
     for folder, feed in CSV_FEEDS.items():
         path = os.path.join(landing, folder)
         if os.path.isdir(path):
-            files.ingest_files(wh, feed, path, default_time=now, fmt="csv")
+            files.ingest_files(wh, feed, path, default_time=now, fmt="csv", multi_line=multi_line,
+                               null_markers=null_markers)
     events = os.path.join(landing, "web_events")
     if os.path.isdir(events):
         files.ingest_files(wh, schemas.WEB_EVENTS, events, default_time=now, fmt="jsonl")
@@ -68,6 +70,9 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--as-of", default=None)
     parser.add_argument("--run-key", default=None)
     parser.add_argument("--generate", type=int, default=None)
+    parser.add_argument("--null-markers", default="",
+                        help="comma-separated CSV field values that mean NULL, such as NA,N/A")
+    parser.add_argument("--multi-line", action="store_true", help="CSV fields may span lines inside quotes")
     parser.add_argument("--catalog-prefix", default="",
                         help="prefix of the layer databases, to keep several warehouses in one catalog")
     args = parser.parse_args(argv)
@@ -86,7 +91,8 @@ def main(argv: list[str] | None = None) -> int:
                                       orders=n, events=2 * n, run_key=args.run_key).show(truncate=False)
         elif args.command == "refresh":
             if args.landing:
-                _land(wh, args.landing, now)
+                markers = tuple(m for m in args.null_markers.split(",") if m)
+                _land(wh, args.landing, now, markers, args.multi_line)
             jobs.full_refresh(wh, [], as_of, run_key=args.run_key).show(truncate=False)
         elif args.command == "stage":
             staging.rebuild_staging(wh, load_inputs(spark, args.tables)).show(truncate=False)

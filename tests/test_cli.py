@@ -54,5 +54,5 @@ def test_refresh_from_a_landing_folder(spark, scratch_dir):
               ("O2", "C2", "P1", t, 1, Decimal("20.00"), Decimal("5.00"), None, None, "social", "placed", t)]
     spark.createDataFrame(orders, schemas.SOURCE_ORDERS).write.parquet(os.path.join(land, "orders"))
     wh = ["--warehouse", os.path.join(scratch_dir, "cli-landing"), "--catalog-prefix", "cli3_"]
-    assert main(["refresh", *wh, "--landing", land, "--as-of", "2026-09-01T03:00:00"]) == 0
+    assert main(["refresh", *wh, "--landing", land, "--as-of", "2026-09-01T03:00:00", "--null-markers", "NA,N/A"]) == 0
     assert main(["check", *wh]) == 0
