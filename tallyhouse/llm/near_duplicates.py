@@ -5,8 +5,9 @@ so what two documents share cancels out and the Hamming distance of their
 sketches is never more than the number of n-grams that differ. Documents of
 similar size allow the same number of differences; a sketch cut into more
 blocks than that must agree with a partner's in at least one whole block.
-Equal blocks gather families, and inside a family the distance sorts out most
-pairs before the n-grams themselves are compared.
+Equal blocks gather families. Comparing whole sketches, which are far smaller
+than the texts, splits a family into groups of documents that can be linked,
+and only inside these are the n-grams themselves compared.
 """
 
 from __future__ import annotations
@@ -26,9 +27,10 @@ ship_by_value(__name__)
 
 #: Words in an n-gram, and the least similarity (Jaccard, percent) of a link.
 WIDTH, PERCENT = 5, 80
-#: Orders of n-grams that a document with empty blocks is cut by; n-grams that meet in one task.
+#: Orders of n-grams that a document with empty blocks is cut by.
 SEEDS = 5
-TILE = 300_000
+#: N-grams of the documents that meet in one task, as sketches and as texts.
+SKETCH_TILE, TEXT_TILE = 1_500_000, 300_000
 ODD = [0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5, 0x85EBCA77C2B2AE63]
 
 
@@ -84,18 +86,34 @@ def block_keys(grams: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(keys) if keys else np.zeros(0, np.uint64)
 
 
-def linked(left: list[tuple[int, np.ndarray]], right: list[tuple[int, np.ndarray]] | None, percent: int) -> Iterator[tuple[int, int]]:
+def parity_sketch(grams: np.ndarray) -> np.ndarray:
+    """Bits that an odd number of n-grams falls on; four to eight bits for each n-gram, a power of two in all."""
+    bits = 64 << max((4 * len(grams) - 1).bit_length() - 6, 0)
+    odd = np.bincount((grams >> np.uint64(20) & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(bool), bitorder="little").view("<u8")
+
+
+def folded(sketch: np.ndarray, words: int) -> np.ndarray:
+    """The sketch of the same n-grams on fewer bits: parities add up."""
+    return np.bitwise_xor.reduce(sketch.reshape(-1, words), axis=0)
+
+
+Text = tuple[int, int, np.ndarray, np.ndarray | None]
+
+
+def linked(left: list[Text], right: list[Text] | None, percent: int) -> Iterator[tuple[int, int]]:
     """Links among ``left``, or between ``left`` and ``right``, that join what other links don't yet join.
 
-    Texts are (number, n-grams). Pairs are first compared by bit sketches; the
-    n-grams of a pair are counted exactly before it is linked.
+    A text is its number, its number of n-grams, its sketch and, if known, its
+    n-grams. Pairs whose sketches differ too much are no links. Of the others,
+    those with known n-grams are counted exactly before they are linked.
     """
-    texts = sorted([(len(g), t, 0, g) for t, g in left] + [(len(g), t, 1, g) for t, g in right or ()], key=lambda x: x[:3])
-    sizes = np.array([x[0] for x in texts])
-    side = np.array([x[2] for x in texts])
-    bits = 1 << min(max(int(2 * sizes.max(initial=1)).bit_length(), 8), 14)
-    sketches = np.stack([np.packbits(np.bincount((g >> np.uint64(20) & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1 == 1).view("<u8")
-                         for *_, g in texts]) if texts else np.zeros((0, 1), "<u8")
+    texts = sorted([(n, t, 0, s, g) for t, n, s, g in left] + [(n, t, 1, s, g) for t, n, s, g in right or ()], key=lambda x: x[:3])
+    if not texts:
+        return
+    sizes, side = np.array([x[0] for x in texts]), np.array([x[2] for x in texts])
+    words = min(len(x[3]) for x in texts)
+    sketches = np.stack([folded(x[3], words) for x in texts])
     root = list(range(len(texts)))
 
     def find(i: int) -> int:
@@ -103,19 +121,32 @@ def linked(left: list[tuple[int, np.ndarray]], right: list[tuple[int, np.ndarray
             root[i] = i = root[root[i]]
         return i
 
-    for i, (size, number, own, grams) in enumerate(texts):
-        last = np.searchsorted(sizes, size * 100 // percent, side="right")
-        others = np.arange(i + 1, last)
+    for i, (size, number, own, _, grams) in enumerate(texts):
+        others = np.arange(i + 1, np.searchsorted(sizes, size * 100 // percent, side="right"))
         if right is not None:
             others = others[side[others] != own]
-        distance = np.bitwise_count(sketches[others] ^ sketches[i]).sum(axis=1)
+        distance = np.bitwise_count(sketches[others] ^ sketches[i]).sum(axis=1, dtype=np.int64)
         for j in others[distance * (100 + percent) <= (sizes[others] + size) * (100 - percent)].tolist():
             a, b = find(i), find(j)
             if a != b:
-                shared = len(grams) + sizes[j] - len(np.union1d(grams, texts[j][3]))
-                if 100 * shared >= percent * (size + sizes[j] - shared):
-                    root[b] = a
-                    yield number, texts[j][1]
+                if grams is not None:
+                    union = len(np.union1d(grams, texts[j][4]))
+                    if 100 * (size + int(sizes[j]) - union) < percent * union:
+                        continue
+                root[b] = a
+                yield number, texts[j][1]
+
+
+def met_in_tiles(members: DataFrame, group: list[str], volume: int) -> DataFrame:
+    """Each row once for every tile pair (``i``, ``j``) of its group that it belongs to; ``tile`` is its own tile.
+
+    Groups are cut by a hash into tiles of about ``volume`` n-grams, so a
+    group of any size is compared in tasks of bounded size.
+    """
+    tiles = members.groupBy(*group).agg(F.ceil(F.sum("n") / volume).cast("int").alias("tiles"))
+    placed = members.join(tiles, group).withColumn("tile", F.pmod(F.hash("text_no"), F.col("tiles")))
+    paired = placed.select("*", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("other"))
+    return paired.withColumns({"i": F.least("tile", "other"), "j": F.greatest("tile", "other")}).drop("other", "tiles")
 
 
 def grouped(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT) -> DataFrame:
@@ -132,47 +163,61 @@ def grouped(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT) -> Data
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, seen = WordHashes(), set()
         for batch in batches:
-            numbers, sizes, keys = [], [], []
+            numbers, sizes, sketches, keys = [], [], [], []
             for text, number in zip(batch.column(0).cast(pa.binary()).to_pylist(), batch.column(1).to_pylist()):
                 if number not in seen:  # copies in this task are cut once
                     seen.add(number)
                     grams = shingles(text, hashes, width)
                     numbers.append(number)
                     sizes.append(len(grams))
+                    sketches.append(parity_sketch(grams).tobytes())
                     keys.append(block_keys(grams, percent).view(np.int64))
             if len(seen) > 1_000_000:
                 seen.clear()
             if numbers:
                 ends = pa.array(np.cumsum([0, *map(len, keys)]), pa.int32())
-                yield pa.RecordBatch.from_arrays([pa.array(numbers, pa.int64()), pa.array(sizes, pa.int64()),
-                                                  pa.ListArray.from_arrays(ends, pa.array(np.concatenate(keys)))], ["text_no", "n", "keys"])
+                columns = [pa.array(numbers, pa.int64()), pa.array(sizes, pa.int64()), pa.array(sketches, pa.binary()),
+                           pa.ListArray.from_arrays(ends, pa.array(np.concatenate(keys)))]
+                yield pa.RecordBatch.from_arrays(columns, ["text_no", "n", "sketch", "keys"])
 
-    sketched = stored(rows.select("text", "text_no").mapInArrow(cut, "text_no long, n long, keys array<long>"), "near-sketches")
+    sketched = stored(rows.select("text", "text_no").mapInArrow(cut, "text_no long, n long, sketch binary, keys array<long>"), "near-sketches")
     by_key = Window.partitionBy("key").orderBy("text_no").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     met = sketched.select("text_no", F.explode("keys").alias("key")).select("text_no", F.min("text_no").over(by_key).alias("a"))
     families = components(met.where("a <> text_no").select("a", F.col("text_no").alias("b")), "near-families")
 
-    texts = rows.groupBy("text_no").agg(F.min("doc_id").alias("least_id")).join(sketched.select("text_no", "n").distinct(), "text_no")
-    texts = stored(texts, "near-texts")
-    members = texts.join(families.withColumnRenamed("node", "text_no"), "text_no")
-    tiles = members.groupBy("root").agg(F.ceil(F.sum("n") / TILE).cast("int").alias("tiles"))
-    placed = members.join(tiles, "root").withColumn("tile", F.pmod(F.hash("text_no"), F.col("tiles")))
-    # By id as well, so that only one document of each text comes along.
-    found = rows.withColumn("id", F.coalesce("doc_id", F.lit(-1))).join(
-        placed.select("text_no", F.coalesce("least_id", F.lit(-1)).alias("id"), "root", "tiles", "tile"), ["text_no", "id"])
-    pairs = found.select("text_no", "text", "root", "tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("other")).select(
-        "root", F.least("tile", "other").alias("i"), F.greatest("tile", "other").alias("j"), "tile", "text_no", "text")
+    # Linked texts are at most one of these size classes apart: each class meets the next one.
+    size_class = F.floor(F.log("n") / (math.log(100 / percent) * 1.0001)).cast("int")
+    members = families.withColumnRenamed("node", "text_no").join(sketched.select("text_no", "n", "sketch").dropDuplicates(["text_no"]), "text_no")
+    classed = members.withColumn("size_class", F.explode(F.array(size_class, size_class - 1)))
+
+    def compare_sketches(group: pa.Table) -> pa.Table:
+        sides, i, j = ([], []), group.column("i")[0].as_py(), group.column("j")[0].as_py()
+        for tile, number, n, sketch in zip(*(group.column(c).to_pylist() for c in ("tile", "text_no", "n", "sketch"))):
+            sides[tile != i].append((number, n, np.frombuffer(sketch, "<u8"), None))
+        return _pairs(linked(sides[0], sides[1] if i != j else None, percent))
 
-    def compare(group: pa.Table) -> pa.Table:
+    def compare_texts(group: pa.Table) -> pa.Table:
         hashes, sides = WordHashes(), ({}, {})
         i, j = group.column("i")[0].as_py(), group.column("j")[0].as_py()
         for tile, number, text in zip(*(group.column(c).to_pylist() for c in ("tile", "text_no", "text"))):
-            sides[tile != i][number] = shingles(text.encode(), hashes, width)
-        links = list(linked(list(sides[0].items()), list(sides[1].items()) if i != j else None, percent))
-        a, b = zip(*links) if links else ((), ())
+            grams = shingles(text.encode(), hashes, width)
+            sides[tile != i][number] = number, len(grams), parity_sketch(grams), grams
+        return _pairs(linked(list(sides[0].values()), list(sides[1].values()) if i != j else None, percent))
+
+    def _pairs(links: Iterator[tuple[int, int]]) -> pa.Table:
+        a, b = zip(*found) if (found := list(links)) else ((), ())
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
-    links = pairs.groupBy("root", "i", "j").applyInArrow(compare, "a long, b long")
+    near = met_in_tiles(classed, ["root", "size_class"], SKETCH_TILE).groupBy("root", "size_class", "i", "j")
+    families = components(near.applyInArrow(compare_sketches, "a long, b long"), "near-candidates")
+
+    texts = stored(rows.groupBy("text_no").agg(F.min("doc_id").alias("least_id")).join(
+        sketched.select("text_no", "n").distinct(), "text_no"), "near-texts")
+    members = texts.join(families.withColumnRenamed("node", "text_no"), "text_no").withColumn("id", F.coalesce("least_id", F.lit(-1)))
+    # By id as well, so that only one document of each text comes along.
+    found = rows.withColumn("id", F.coalesce("doc_id", F.lit(-1))).select("text_no", "id", "text").join(
+        met_in_tiles(members, ["root"], TEXT_TILE).select("text_no", "id", "root", "i", "j", "tile"), ["text_no", "id"])
+    links = found.groupBy("root", "i", "j").applyInArrow(compare_texts, "a long, b long")
     groups = components(links, "near-groups").withColumnRenamed("node", "text_no")
     named = texts.join(groups, "text_no", "left").withColumn("root", F.coalesce("root", "text_no"))
     least = named.groupBy("root").agg(F.min("least_id").alias("component_id"))
