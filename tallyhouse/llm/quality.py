@@ -123,7 +123,7 @@ class QualityModel:
 def fitted(docs: DataFrame, labels: DataFrame, usable) -> QualityModel:
     """A model of the labelled documents that ``usable`` admits, ``SAMPLE`` of them at most."""
     known = labels.where(usable & F.col("quality").isin(0, 1)).orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE).select("doc_id", "quality")
-    sample = docs.select("doc_id", "text").join(known, "doc_id").select("text", "quality")
+    sample = docs.select("doc_id", "text").join(F.broadcast(known), "doc_id").select("text", "quality")
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shapes: dict[str, str] = {}

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from tallyhouse.llm.common import ship_by_value, table
+from tallyhouse.llm.common import ship_by_value, stored, table
 
 ship_by_value(__name__)
 
@@ -199,7 +199,8 @@ def scored(docs: DataFrame, terms: list[Term]) -> DataFrame:
 def learned_from(docs: DataFrame, labels: DataFrame, usable: Column) -> list[Term]:
     """Terms from the labelled documents that ``usable`` admits, ``SAMPLE`` of them at most."""
     known = labels.where(usable & F.col("toxic").isin(0, 1)).orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE).select("doc_id", "toxic")
-    return learned_terms(docs.select("doc_id", "text").join(known, "doc_id"))
+    # The sample is small enough for every executor, so no other text moves.
+    return learned_terms(stored(docs.select("doc_id", "text").join(F.broadcast(known), "doc_id").select("text", "toxic"), "toxicity-sample"))
 
 
 def rejected_removed(docs: DataFrame, terms: list[Term], threshold: float = 0.5) -> DataFrame:
