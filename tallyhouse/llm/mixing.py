@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.common import WORD, range_sorted, running_total, shuffle_partitions, table
+from tallyhouse.llm.common import WORD, range_sorted, running_total, shuffle_partitions, stored, table
 
 #: Weights of the sources in code-point order, repeating; the budget as a share of all words; readings of a source.
 WEIGHTS = (5, 2, 1)
@@ -44,20 +44,19 @@ def targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, budget: float
             .select("source_key", "source_size", "weight", "target"))
 
 
-def queued(docs: DataFrame, columns: list[str], **parameters) -> DataFrame:
-    """The documents in their sources' queues.
+def queued(docs: DataFrame, **parameters) -> DataFrame:
+    """The documents' places in their sources' queues.
 
-    Returns ``columns`` of ``docs`` as the struct ``document``, with ``size``
-    (words; 0 for NULL), ``sent`` (words of the source ahead of it) and the
-    columns of ``targets``. The order in a queue is a hash of id and text, so
-    reruns agree; a large source is summed by ranges, not in one task. A NULL
-    source is a source of its own, after all others.
+    Returns ``doc_id``, ``draw`` (a hash of the whole row), ``size`` (words; 0
+    for NULL), ``sent`` (words of the source ahead of it) and the columns of
+    ``targets``. A queue is in the order of ``draw``, so reruns agree; a large
+    source is summed by ranges, not in one task. A NULL source is a source of
+    its own, after all others.
     """
     rows = docs.select(
-        F.struct(*columns).alias("document"),
+        "doc_id", F.xxhash64(*docs.columns).alias("draw"),
         F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
-        F.when(F.col("source").isNull(), "1").otherwise(F.concat(F.lit("0"), "source")).alias("source_key"),
-        F.xxhash64("doc_id", "text").alias("draw"))
+        F.when(F.col("source").isNull(), "1").otherwise(F.concat(F.lit("0"), "source")).alias("source_key"))
     order = ["source_key", "draw"]
     ranged = range_sorted(rows, order, "mixing")
     return running_total(ranged, order, F.col("size"), "sent", by=("source_key",)).join(targets(ranged, **parameters), "source_key")
@@ -76,16 +75,21 @@ def mixed(docs: DataFrame, passes: int = PASSES, **parameters) -> DataFrame:
     has under way when the budget ends is in if at least half of it was read.
     Documents without words are not in the mix.
     """
-    rows = queued(docs, docs.columns, passes=passes, **parameters)
     readings = F.array(*[F.struct(
         ((F.col("source_size") * n + F.col("sent") + F.col("size")) / F.col("weight")).alias("finish"),
         served(n).alias("words")) for n in range(passes)])
-    queue = rows.select("document", "size", "draw", F.explode(readings).alias("reading")).where("size > 0 and reading.words * 2 >= size")
-    order = ["reading.finish", "draw"]
-    return queue.repartitionByRange(shuffle_partitions(docs.sparkSession), *order).sortWithinPartitions(*order).select("document.*")
+    places = stored(queued(docs, passes=passes, **parameters).select("draw", "size", readings.alias("readings")), "mix")
+    queue = places.select("draw", "size", F.explode("readings").alias("reading")).where(
+        "size > 0 and reading.words * 2 >= size").select("draw", "reading.finish")
+    rows = docs.select(F.xxhash64(*docs.columns).alias("draw"), F.struct("*").alias("document"))
+    if not places.groupBy("draw").count().where("count > 1").isEmpty():
+        rows = rows.dropDuplicates(["draw"])  # the queue has a place for each repeated row
+    order = ["finish", "draw"]
+    mix = rows.join(queue, "draw").repartitionByRange(shuffle_partitions(docs.sparkSession), *order)
+    return mix.sortWithinPartitions(*order).select("document.*")
 
 
 def mixed_words(spark: SparkSession, folder: str) -> DataFrame:
     """Words that the mix takes from every document, beside its source's size and target."""
-    rows = queued(table(spark, folder, "documents"), ["doc_id"])
-    return rows.select("document.doc_id", "size", "source_size", "target", (served(0) + served(1)).alias("taken"))
+    rows = queued(table(spark, folder, "documents").select("doc_id", "text", "source"))
+    return rows.select("doc_id", "size", "source_size", "target", (served(0) + served(1)).alias("taken"))
