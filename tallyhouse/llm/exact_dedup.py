@@ -54,7 +54,8 @@ def retained(spark: SparkSession, folder: str) -> DataFrame:
     kept = arrivals.groupBy("digest").agg(
         F.max("id").alias("keep_id"), F.max_by("locator", "id").alias("keep_locator"), F.count("*").alias("copies"))
     names = {"spark__sql__streaming__stateStore__providerClass": ROCKSDB,
-             "spark__sql__streaming__stateStore__rocksdb__boundedMemoryUsage": "true"}
+             "spark__sql__streaming__stateStore__rocksdb__boundedMemoryUsage": "true",
+             "spark__sql__streaming__stateStore__rocksdb__allowFAllocate": "false"}  # else each partition holds 4 MB for its log
     with settings(spark, **names):
         stream = (kept.writeStream.outputMode("update").format("noop").trigger(availableNow=True)
                   .option("checkpointLocation", f"{folder}/state").start())
