@@ -4,7 +4,7 @@ running totals over a globally sorted table, and connected components."""
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark import cloudpickle
@@ -35,9 +35,29 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     """
     path = fresh_folder(df.sparkSession, purpose)
     df.write.parquet(path)
+    if _on_the_way:
+        _on_the_way[-1].append(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+_on_the_way: list[list[str]] = []
+
+
+def settled(spark: SparkSession, make: Callable[[], DataFrame], purpose: str) -> DataFrame:
+    """``make()`` stored, and the tables that it stored on the way deleted again."""
+    _on_the_way.append([])
+    try:
+        result = stored(make(), purpose)
+        final = _on_the_way[-1].pop()
+    finally:
+        for path in _on_the_way.pop():
+            place = spark._jvm.org.apache.hadoop.fs.Path(path)
+            place.getFileSystem(spark._jsc.hadoopConfiguration()).delete(place, True)
+    if _on_the_way:
+        _on_the_way[-1].append(final)
+    return result
+
+
 @contextmanager
 def settings(spark: SparkSession, **values: str) -> Iterator[None]:
     """Session settings (dots written as ``__``) that hold inside the block."""

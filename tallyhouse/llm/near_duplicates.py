@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.common import components, ship_by_value, stored, table
+from tallyhouse.llm.common import components, settled, ship_by_value, stored, table
 from tallyhouse.llm.word_hashes import WordHashes, mixed, sequence_hashes
 
 ship_by_value(__name__)
@@ -233,7 +233,8 @@ def one_of_each(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT) ->
     rows with one id and text, one does.
     """
     last = F.lit(2**63 - 1)
-    groups = stored(grouped(docs, width, percent).select(F.coalesce("doc_id", last).alias("id"), "text_no", "group_no", "n_shingles"), "near-rows")
+    groups = settled(docs.sparkSession, lambda: grouped(docs, width, percent).select(
+        F.coalesce("doc_id", last).alias("id"), "text_no", "group_no", "n_shingles"), "near-rows")
     first = groups.where("n_shingles > 0").groupBy("group_no").agg(F.min(F.struct("id", "text_no")).alias("first")).select("first.*")
     stay = first.union(groups.where("n_shingles = 0").select("id", "text_no"))
     rows = docs.select(F.coalesce(F.col("doc_id").cast("long"), last).alias("id"), F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_no"),
