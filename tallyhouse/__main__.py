@@ -21,7 +21,6 @@ from __future__ import annotations
 
 import argparse
 import datetime as dt
-import os
 import sys
 
 from pyspark.sql import SparkSession
@@ -38,26 +37,28 @@ CSV_FEEDS = {"customers": schemas.CUSTOMERS, "products": schemas.PRODUCTS, "ship
 
 def _land(wh: Warehouse, landing: str, now: dt.datetime, null_markers: tuple[str, ...] = (),
           multi_line: bool = False) -> None:
+    """Load what lies in the landing folder, on any file system that Spark reads.
+
+    Feeds without a folder are left as they are; a missing landing folder is an error.
+    """
+    spark, landing = wh.spark, landing.rstrip("/")
+    if not files.exists(spark, landing):
+        raise FileNotFoundError(f"no landing folder {landing}")
     setup_warehouse(wh)
-    orders = os.path.join(landing, "orders")
-    if os.path.isdir(orders):
-        wh.replace(wh.spark.read.schema(schemas.SOURCE_ORDERS).parquet(orders), "source", "orders")
+    if files.exists(spark, orders := f"{landing}/orders"):
+        wh.replace(spark.read.schema(schemas.SOURCE_ORDERS).parquet(orders), "source", "orders")
     for folder, feed in CSV_FEEDS.items():
-        path = os.path.join(landing, folder)
-        if os.path.isdir(path):
+        if files.exists(spark, path := f"{landing}/{folder}"):
             files.ingest_files(wh, feed, path, default_time=now, fmt="csv", multi_line=multi_line,
                                null_markers=null_markers)
-    events = os.path.join(landing, "web_events")
-    if os.path.isdir(events):
+    if files.exists(spark, events := f"{landing}/web_events"):
         files.ingest_files(wh, schemas.WEB_EVENTS, events, default_time=now, fmt="jsonl")
-    listing = os.path.join(landing, "payments.txt")
-    if os.path.isfile(listing):
+    if files.exists(spark, listing := f"{landing}/payments.txt"):
         sources = []
-        with open(listing, encoding="utf-8") as fh:
-            for line in fh:
-                if line.strip():
-                    url, _, when = line.rstrip("\n").partition("\t")
-                    sources.append((url, dt.datetime.fromisoformat(when) if when else now))
+        for line in (row.value for row in spark.read.text(listing).collect()):
+            if line.strip():
+                url, _, when = line.partition("\t")
+                sources.append((url, dt.datetime.fromisoformat(when) if when else now))
         http.ingest_payments(wh, sources)
 
 
@@ -87,7 +88,7 @@ def main(argv: list[str] | None = None) -> int:
     try:
         if args.command == "refresh" and args.generate:
             n = args.generate
-            jobs.generate_and_refresh(wh, as_of, customers=max(1, n // 5), products=max(1, min(n // 20, 10_000)),
+            jobs.generate_and_refresh(wh, as_of, customers=max(1, n // 5), products=max(1, n // 20),
                                       orders=n, events=2 * n, run_key=args.run_key).show(truncate=False)
         elif args.command == "refresh":
             if args.landing:

@@ -7,7 +7,6 @@ with ANSI casts. Shuffle sizing is left to adaptive execution.
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -64,6 +63,9 @@ def shared_dir(spark: SparkSession) -> str:
         return current.rstrip("/")
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        master = spark.sparkContext.master
+        if master != "local" and not master.startswith("local["):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         import tempfile
 
         configured = tempfile.mkdtemp(prefix="tallyhouse-ckpt-")
@@ -75,21 +77,3 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unused path under the shared folder for one run's output."""
     base = shared_dir(spark)
     return f"{base}/{purpose}-{uuid.uuid4().hex[:12]}"
-
-
-def strip_scheme(path: str) -> str:
-    """Local filesystem path of a ``file:`` URI (other paths unchanged)."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path
-
-
-def is_local_path(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
-def ensure_local_dir(path: str) -> None:
-    if is_local_path(path):
-        os.makedirs(strip_scheme(path), exist_ok=True)

@@ -45,17 +45,21 @@ def _fs_path(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def list_files(spark: SparkSession, path: str, suffix: str = "") -> list[str]:
-    """Files under a folder (or the file itself), sorted by name; hidden files skipped."""
+def exists(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs_path(spark, path)
+    return fs.exists(p)
+
+
+def list_files(spark: SparkSession, path: str) -> list[str]:
+    """Files under a folder and its sub-folders (or the file itself), sorted; hidden entries skipped."""
     fs, p = _fs_path(spark, path)
     status = fs.getFileStatus(p)
     if status.isFile():
         return [status.getPath().toString()]
     out = []
     for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if st.isFile() and not name.startswith(("_", ".")) and name.endswith(suffix):
-            out.append(st.getPath().toString())
+        if not st.getPath().getName().startswith(("_", ".")):
+            out += list_files(spark, st.getPath().toString())
     return sorted(out)
 
 
@@ -64,6 +68,9 @@ def first_line(spark: SparkSession, path: str) -> str:
     fs, p = _fs_path(spark, path)
     jvm = spark.sparkContext._jvm
     stream = fs.open(p)
+    codec = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(spark.sparkContext._jsc.hadoopConfiguration()).getCodec(p)
+    if codec is not None:
+        stream = codec.createInputStream(stream)
     try:
         reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
         line = reader.readLine()
@@ -227,7 +234,7 @@ def read_jsonl_export(spark: SparkSession, path: str, schema: StructType) -> Dat
 def ingest_files(wh, feed, path: str, load_times: dict[str, _dt.datetime] | None = None,
                  default_time=None, fmt: str = "csv", multi_line: bool = False,
                  null_markers: tuple[str, ...] = ()) -> int:
-    """Append every file under ``path`` to the feed's raw table.
+    """Append every file under ``path`` to the feed's raw table, compressed ones too.
 
     Each file is stamped with its load time (from ``load_times`` by file name,
     else ``default_time``, else now) and its base name. Good files are
@@ -236,8 +243,7 @@ def ingest_files(wh, feed, path: str, load_times: dict[str, _dt.datetime] | None
     """
     if default_time is None:
         default_time = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-    suffix = ".csv" if fmt == "csv" else ""
-    files = list_files(wh.spark, path, suffix)
+    files = list_files(wh.spark, path)
     if not files:
         return 0
     if fmt == "csv":

@@ -135,9 +135,12 @@ def start(wh: Warehouse, feed: schemas.Feed, path: str, checkpoint: str, files_p
     runs every ``interval``.
     """
     def each(batch: DataFrame, batch_id: int) -> None:
-        apply_batch(wh, feed, batch, batch_id, compact_every)
+        apply_batch(wh, feed, batch, batch_id, compact_every=0)
         if after_batch is not None:
             after_batch(batch, batch_id)
+        # Only now: figures are revised from all versions, and compaction drops the older ones.
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            compact(wh, feed)
 
     ensure_tables(wh, feed)
     writer = (landed_stream(wh.spark, feed, path, files_per_batch).writeStream

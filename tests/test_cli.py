@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+import pytest
+
 from tallyhouse.__main__ import main
 
 
@@ -54,5 +56,27 @@ def test_refresh_from_a_landing_folder(spark, scratch_dir):
               ("O2", "C2", "P1", t, 1, Decimal("20.00"), Decimal("5.00"), None, None, "social", "placed", t)]
     spark.createDataFrame(orders, schemas.SOURCE_ORDERS).write.parquet(os.path.join(land, "orders"))
     wh = ["--warehouse", os.path.join(scratch_dir, "cli-landing"), "--catalog-prefix", "cli3_"]
-    assert main(["refresh", *wh, "--landing", land, "--as-of", "2026-09-01T03:00:00", "--null-markers", "NA,N/A"]) == 0
+    assert main(["refresh", *wh, "--landing", f"file://{land}", "--as-of", "2026-09-01T03:00:00", "--null-markers", "NA,N/A"]) == 0
     assert main(["check", *wh]) == 0
+
+
+def test_every_landed_file_is_read_and_a_missing_folder_is_an_error(spark, scratch_dir):
+    import gzip
+
+    from tallyhouse import schemas
+    from tallyhouse.sources import files
+    from tallyhouse.sources.warehouse import Warehouse, setup_warehouse
+
+    wh = Warehouse(spark, os.path.join(scratch_dir, "cli-all"), prefix="cli4_")
+    setup_warehouse(wh)
+    land = os.path.join(scratch_dir, "all", "products")
+    os.makedirs(os.path.join(land, "late"))
+    head = "product_id,product_name,category,brand,cost_price,sale_price,is_active\n"
+    with gzip.open(os.path.join(land, "products_20260901.csv.gz"), "wt", encoding="utf-8") as fh:
+        fh.write(head + "P1,Lamp,Home,Zen,10.00,20.00,True\n")
+    with open(os.path.join(land, "late", "PRODUCTS_20260902.CSV"), "w", encoding="utf-8") as fh:
+        fh.write(head + "P2,Rug,Home,Zen,10.00,20.00,True\n")
+    assert files.ingest_files(wh, schemas.PRODUCTS, f"file://{land}") == 2
+    assert wh.snapshot("raw", schemas.PRODUCTS.raw_table).count() == 2
+    with pytest.raises(FileNotFoundError):
+        main(["refresh", "--warehouse", scratch_dir, "--catalog-prefix", "cli5_", "--landing", f"{scratch_dir}/none"])

@@ -146,3 +146,20 @@ def test_history_revision_is_order_free(spark, scratch_dir, sf001):
     got = wh.table("mart", history.HISTORY_TABLE)
     want = batch_history.customer_history(raw)
     assert normalize(got.collect()) == normalize(want.select(*got.columns).collect())
+
+
+def test_a_batch_that_compacts_moves_an_event_once(spark, scratch_dir):
+    # Made-up click events: the second load moves E1 to another hour.
+    def event(hour: int, load: int) -> tuple:
+        row = dict.fromkeys(schemas.WEB_EVENTS.schema.names)
+        row.update(event_id="E1", event_type="page_view", event_timestamp=dt.datetime(2026, 8, 1, hour),
+                   ingestion_ts=dt.datetime(2026, 8, 2, load), source_file="web_events_20260802.jsonl")
+        return tuple(row.values())
+
+    wh = Warehouse(spark, f"{scratch_dir}/compacts", prefix="cmp_")
+    landed = f"{scratch_dir}/compacts-landed"
+    for load, hour in enumerate((4, 9)):
+        spark.createDataFrame([event(hour, load)], schemas.WEB_EVENTS.schema).coalesce(1).write.mode("append").parquet(landed)
+        upserts.run_until_caught_up(wh, schemas.WEB_EVENTS, landed, f"{scratch_dir}/compacts-checkpoint", compact_every=1,
+                                    after_batch=lambda batch, _: derived.revise_hourly_counts(wh, batch))
+    assert [(r.window_start.hour, r.events) for r in wh.snapshot("mart", derived.HOURLY_TABLE).collect()] == [(9, 1)]
