@@ -244,21 +244,21 @@ def revenue_by_category_at(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue by product category of ``folder``'s orders."""
     inputs = load_inputs(spark, folder)
     dim = marts.dim_products(staging.clean_products(inputs.raw_products))
-    return revenue_by_category(marts.fact_from(spark, folder), dim)
+    return revenue_by_category(marts.valued_orders_from(spark, folder), dim)
 
 
 def revenue_by_country_at(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue by customer country of ``folder``'s orders."""
     inputs = load_inputs(spark, folder)
     dim = marts.dim_customers(staging.clean_customers(inputs.raw_customers))
-    return revenue_by_country(marts.fact_from(spark, folder), dim)
+    return revenue_by_country(marts.valued_orders_from(spark, folder), dim)
 
 
 def customer_order_summary_at(spark: SparkSession, folder: str) -> DataFrame:
     """Per-customer order history of ``folder``'s orders."""
     inputs = load_inputs(spark, folder)
     dim = marts.dim_customers(staging.clean_customers(inputs.raw_customers))
-    return customer_order_summary(marts.fact_from(spark, folder), dim)
+    return customer_order_summary(marts.valued_orders_from(spark, folder), dim)
 
 
 def payment_reconciliation_at(spark: SparkSession, folder: str) -> DataFrame:
@@ -321,14 +321,14 @@ def daily_sales_by_segment(fact: DataFrame, customers_dim: DataFrame) -> DataFra
 
 def cohort_retention_at(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly cohort retention of ``folder``'s orders."""
-    return cohort_retention(marts.fact_from(spark, folder))
+    return cohort_retention(marts.valued_orders_from(spark, folder))
 
 
 def daily_sales_by_segment_at(spark: SparkSession, folder: str) -> DataFrame:
     """Daily sales per customer segment of ``folder``'s tables."""
     inputs = load_inputs(spark, folder)
     dim = marts.dim_customers(staging.clean_customers(inputs.raw_customers))
-    return daily_sales_by_segment(marts.fact_from(spark, folder), dim)
+    return daily_sales_by_segment(marts.valued_orders_from(spark, folder), dim)
 
 
 # ---- payments and open shipments ---------------------------------------------------

@@ -61,7 +61,7 @@ def approx_daily_unique_visitors_at(spark: SparkSession, folder: str) -> DataFra
 
 def approx_order_value_quantiles_at(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate daily order value quantiles of ``folder``'s orders."""
-    return approx_order_value_quantiles(marts.fact_from(spark, folder))
+    return approx_order_value_quantiles(marts.valued_orders_from(spark, folder))
 
 
 def approx_top_viewed_products_at(spark: SparkSession, folder: str) -> DataFrame:

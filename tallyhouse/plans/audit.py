@@ -23,14 +23,15 @@ from tallyhouse.plans.common import default_warehouse
 from tallyhouse.sources.tables import Inputs, load_inputs
 
 def profile(df: DataFrame, table_name: str) -> DataFrame:
-    """(table_name, column_name, rows, nulls, distinct_values) per column."""
+    """(table_name, column_name, rows, nulls, distinct_values) per column; zeros for an empty table."""
     cols = df.columns
     pairs = df.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`").cast("string").alias("value"))
         for c in cols
     ])).alias("p")).select("p.column_name", "p.value")
     per_value = pairs.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
-    per_column = per_value.groupBy("column_name").agg(
+    columns = df.sparkSession.createDataFrame([(c, None, 0) for c in cols], "column_name string, value string, n long")
+    per_column = per_value.unionByName(columns).groupBy("column_name").agg(
         F.sum("n").cast("bigint").alias("rows"),
         F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).cast("bigint").alias("nulls"),
         F.count("value").alias("distinct_values"),

@@ -168,6 +168,11 @@ def gen_orders(customers: DataFrame, products: DataFrame, n: int = 1000, seed: i
     )
 
 
+def as_written(orders: DataFrame) -> DataFrame:
+    """Generated orders as the shop's table holds them: each row written when the order was placed."""
+    return orders.withColumn("updated_at", F.col("order_timestamp"))
+
+
 def gen_shipping(orders: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     """One shipment per order: shipped 0-3 days after it, delivered 1-7 days later."""
     with_id = orders.withColumn("id", F.xxhash64(F.col("order_id")))
@@ -274,7 +279,7 @@ def gen_orders_at(spark: SparkSession, folder: str) -> DataFrame:
 
     setup_warehouse(wh)
     orders = _generated_orders(spark, folder)
-    wh.replace(orders, "source", "orders")
+    wh.replace(as_written(orders), "source", "orders")
     return wh.snapshot("source", "orders").select(*orders.columns)
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse import schemas
-from tallyhouse.functions.values import utc_date
+from tallyhouse.functions.values import to_utc, utc_date
 from tallyhouse.operators.dedupe import keep_version
 from tallyhouse.plans import marts, quality, staging
 from tallyhouse.sources.tables import Inputs
@@ -158,9 +158,24 @@ def full_refresh(wh: Warehouse, batches: list[Batch], as_of: _dt.datetime, run_k
     rows = report.collect()
     report = wh.spark.createDataFrame(rows, "model string, column_name string, test string, failures bigint, "
                                             "passed boolean")
+    # Kept before a failed test ends the run, so that the figures outlive it.
+    wh.create_layers_if_needed("meta")
+    wh.create_table("meta", "constraint_results", report.schema)
+    wh.replace(report, "meta", "constraint_results")
     return quality.enforce(report)
 
 
+def stage_orders_extract(wh: Warehouse, extract: DataFrame) -> DataFrame:
+    """Replace the order table with a text extract and stage it.
+
+    Order times are read leniently: an offset is converted to UTC, and an
+    unreadable time is NULL, which loses no order. Any other value that doesn't
+    fit its column fails the load before a table changes.
+    """
+    wh.replace(extract.withColumn("order_timestamp", to_utc("order_timestamp")), "source", "orders")
+    return wh.reload(staging.clean_orders(wh.snapshot("source", "orders")), "staging", "orders_clean")
+
+
 class RefreshStopped(RuntimeError):
     """The refresh ended early on request (``stop_after``)."""
 
@@ -354,5 +369,5 @@ def generate_and_refresh(wh: Warehouse, as_of: _dt.datetime, customers: int = 20
     generated extract, land generated feeds, then load, stage, publish and test."""
     setup_warehouse(wh)
     ords, batches = generated_batches(wh.spark, customers, products, orders, events, seed, as_of)
-    wh.replace(ords, "source", "orders")
+    wh.replace(generate.as_written(ords), "source", "orders")
     return full_refresh(wh, batches, as_of, run_key=run_key)

@@ -50,6 +50,16 @@ def fact_orders(orders_clean: DataFrame, payments_clean: DataFrame, shipping_cle
     return with_shipment.withColumn("gross_revenue", gross_revenue()).select(*FACT_COLUMNS)
 
 
+def valued_orders(orders_clean: DataFrame) -> DataFrame:
+    """Staged orders with net revenue: the fact's order columns, without its joins.
+
+    Payments and shipments never add or remove an order, so reports that need
+    neither read this instead of the fact.
+    """
+    return orders_clean.withColumn("gross_revenue", gross_revenue()).select(
+        *[c for c in FACT_COLUMNS if c in orders_clean.columns or c == "gross_revenue"])
+
+
 def sales_figures(df: DataFrame, *keys: str) -> DataFrame:
     """Orders, revenue and average order value per group of ``keys``.
 
@@ -137,6 +147,11 @@ def fact_from(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def valued_orders_from(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged orders with net revenue of the tables in ``folder``; reads the order table alone."""
+    return valued_orders(staging.clean_orders(load_inputs(spark, folder).source_orders))
+
+
 def dim_customers_at(spark: SparkSession, folder: str) -> DataFrame:
     """Publish ``mart.dim_customers`` from the tables of ``folder``."""
     inputs = load_inputs(spark, folder)
@@ -165,7 +180,7 @@ def daily_sales_at(spark: SparkSession, folder: str) -> DataFrame:
 
 def daily_sales_by_channel_at(spark: SparkSession, folder: str) -> DataFrame:
     """Daily sales per marketing channel from the tables of ``folder``."""
-    return daily_sales_by_channel(fact_from(spark, folder))
+    return daily_sales_by_channel(valued_orders_from(spark, folder))
 
 
 def build_marts_at(spark: SparkSession, folder: str) -> DataFrame:

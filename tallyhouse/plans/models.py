@@ -243,7 +243,7 @@ def customer_segment_model_at(spark: SparkSession, folder: str) -> DataFrame:
     """Train, score and store the segment model on ``folder``'s tables; logs held-out accuracy."""
     inputs = load_inputs(spark, folder)
     predictions = customer_segment_model(staging.clean_customers(inputs.raw_customers),
-                                         marts.fact_from(spark, folder), run_clock(spark))
+                                         marts.valued_orders_from(spark, folder), run_clock(spark))
     stored = default_warehouse(spark).publish_table(predictions, "customer_segment_predictions")
     accuracy, rows = segment_accuracy(stored)
     record_metric(spark, "customer_segment", "accuracy", accuracy, rows)
@@ -263,7 +263,7 @@ def payment_failure_model_at(spark: SparkSession, folder: str) -> DataFrame:
 
 def daily_revenue_forecast_at(spark: SparkSession, folder: str) -> DataFrame:
     """Forecast and store daily revenue from ``folder``'s orders; logs a back-test error."""
-    daily = marts.daily_sales(marts.fact_from(spark, folder))
+    daily = marts.daily_sales(marts.valued_orders_from(spark, folder))
     as_of = run_clock(spark)
     forecast = daily_revenue_forecast(daily, as_of)
     record_metric(spark, "daily_revenue_forecast", "backtest_mape", forecast_backtest(daily, as_of), FORECAST_DAYS)

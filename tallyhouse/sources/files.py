@@ -187,8 +187,8 @@ def export_csv(df: DataFrame, path: str) -> None:
 
 
 def read_csv_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read back an ``export_csv`` folder under its schema."""
-    return (spark.read.options(**CSV_READ).option("timestampNTZFormat", TS_FORMAT)
+    """Read back an ``export_csv`` folder under its schema; quoted values may hold line breaks."""
+    return (spark.read.options(**CSV_READ).option("multiLine", "true").option("timestampNTZFormat", TS_FORMAT)
             .option("dateFormat", DATE_FORMAT).schema(schema).csv(path))
 
 

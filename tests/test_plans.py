@@ -4,7 +4,7 @@ reach the scan, and no operator runs Python per row or pairs all rows."""
 from __future__ import annotations
 
 from tallyhouse.operators.dedupe import keep_version
-from tallyhouse.plans import analytics, marts, quality
+from tallyhouse.plans import analytics, approx, marts, order_reports, quality
 from tallyhouse.sources.tables import load_inputs
 
 
@@ -30,6 +30,16 @@ def test_fact_scan_reads_only_needed_payment_columns(spark, sf0001):
     assert all("currency" not in ln and "order_id" not in ln for ln in scans)
 
 
+def test_reports_on_orders_read_neither_payments_nor_shipments(spark, sf0001):
+    for report in (
+        marts.daily_sales_by_channel_at, approx.approx_order_value_quantiles_at, analytics.revenue_by_category_at,
+        analytics.revenue_by_country_at, analytics.customer_order_summary_at, analytics.cohort_retention_at,
+        analytics.daily_sales_by_segment_at, order_reports.order_profit_at, order_reports.order_attribution_at,
+    ):
+        text = plan_text(report(spark, sf0001))
+        assert "raw_payments" not in text and "raw_shipping" not in text
+
+
 def test_no_python_udf_or_cartesian_product(spark, sf0001):
     inputs = load_inputs(spark, sf0001)
     frames = [
