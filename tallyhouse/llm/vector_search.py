@@ -24,7 +24,7 @@ from tallyhouse.llm.common import settings, ship_by_value, stored, table
 ship_by_value(__name__)
 
 #: Rows of an index block, queries that meet a block at once, and hits of a query.
-BLOCK, BATCH, TOP = 16_384, 128, 20
+BLOCK, BATCH, TOP = 16_384, 1_024, 20
 SCALE = 64
 #: Quantised components are held within this, so that scores fit 64 bits.
 LIMIT = 2**26
