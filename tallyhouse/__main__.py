@@ -10,7 +10,9 @@
 and ``shipping/`` as CSV, ``web_events/`` as JSON Lines, ``payments.txt``
 listing ``URL<TAB>load time`` lines, ``orders/`` as a Parquet extract of the
 shop's order table), then loads, stages, publishes and tests; it exits with
-status 1 when a constraint test fails. With ``--generate N`` the feeds are
+status 1 when a constraint test fails or a file was rejected. A rejected file
+keeps no other out; mend it and run again with the same ``--run-key``, which
+loads only what isn't in yet. With ``--generate N`` the feeds are
 generated instead (N orders and proportionate customers, products, events). ``stage`` rebuilds staging from a
 folder of stored input tables; ``marts`` publishes views and marts;
 ``check`` runs the constraint tests on what is published. The catalog must
@@ -22,6 +24,7 @@ from __future__ import annotations
 import argparse
 import datetime as dt
 import sys
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
@@ -36,30 +39,51 @@ CSV_FEEDS = {"customers": schemas.CUSTOMERS, "products": schemas.PRODUCTS, "ship
 
 
 def _land(wh: Warehouse, landing: str, now: dt.datetime, null_markers: tuple[str, ...] = (),
-          multi_line: bool = False) -> None:
-    """Load what lies in the landing folder, on any file system that Spark reads.
+          multi_line: bool = False, run_key: str | None = None) -> list[str]:
+    """Load what lies in the landing folder, on any file system that Spark reads; returns the rejected files and URLs.
 
-    Feeds without a folder are left as they are; a missing landing folder is an error.
+    Feeds without a folder are left as they are; a missing landing folder is
+    an error. With a ``run_key``, every file and URL that got in is recorded,
+    and a rerun loads only the others.
     """
     spark, landing = wh.spark, landing.rstrip("/")
     if not files.exists(spark, landing):
         raise FileNotFoundError(f"no landing folder {landing}")
     setup_warehouse(wh)
+    ledger = jobs.StepLedger(wh, run_key) if run_key else None
+    rejected: list[str] = []
+
+    def load(names: dict[str, str], append: Callable[[list[str]], int]) -> None:
+        """Append the inputs that aren't in yet; ``names`` maps each to its name in a ``LoadFailed``."""
+        todo, bad = [n for n in names if not (ledger and ledger.done(f"land {n}"))], []
+        try:
+            append(todo)
+        except files.LoadFailed as failed:
+            print(failed, file=sys.stderr)
+            bad = failed.bad_files
+            rejected.extend(bad)
+        if ledger and (good := [f"land {n}" for n in todo if names[n] not in bad]):
+            ledger.finish(*good)
+
+    def load_files(feed: schemas.Feed, folder: str, **options) -> None:
+        if files.exists(spark, path := f"{landing}/{folder}"):
+            load({p: p.rsplit("/", 1)[-1] for p in files.list_files(spark, path)},
+                 lambda todo: files.ingest_files(wh, feed, todo, default_time=now, **options))
+
     if files.exists(spark, orders := f"{landing}/orders"):
         wh.replace(spark.read.schema(schemas.SOURCE_ORDERS).parquet(orders), "source", "orders")
     for folder, feed in CSV_FEEDS.items():
-        if files.exists(spark, path := f"{landing}/{folder}"):
-            files.ingest_files(wh, feed, path, default_time=now, fmt="csv", multi_line=multi_line,
-                               null_markers=null_markers)
-    if files.exists(spark, events := f"{landing}/web_events"):
-        files.ingest_files(wh, schemas.WEB_EVENTS, events, default_time=now, fmt="jsonl")
+        load_files(feed, folder, fmt="csv", multi_line=multi_line, null_markers=null_markers)
+    load_files(schemas.WEB_EVENTS, "web_events", fmt="jsonl")
     if files.exists(spark, listing := f"{landing}/payments.txt"):
-        sources = []
-        for line in (row.value for row in spark.read.text(listing).collect()):
-            if line.strip():
-                url, _, when = line.partition("\t")
-                sources.append((url, dt.datetime.fromisoformat(when) if when else now))
-        http.ingest_payments(wh, sources)
+        lines = [row.value for row in spark.read.text(listing).collect() if row.value.strip()]
+
+        def source(line: str) -> tuple[str, dt.datetime]:
+            url, _, when = line.partition("\t")
+            return url, dt.datetime.fromisoformat(when) if when else now
+
+        load({line: source(line)[0] for line in lines}, lambda todo: http.ingest_payments(wh, list(map(source, todo))))
+    return rejected
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -85,6 +109,7 @@ def main(argv: list[str] | None = None) -> int:
     now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     # The run clock is fixed once per run: the given time, else now (UTC).
     as_of = dt.datetime.fromisoformat(args.as_of) if args.as_of else now
+    rejected = []
     try:
         if args.command == "refresh" and args.generate:
             n = args.generate
@@ -93,8 +118,9 @@ def main(argv: list[str] | None = None) -> int:
         elif args.command == "refresh":
             if args.landing:
                 markers = tuple(m for m in args.null_markers.split(",") if m)
-                _land(wh, args.landing, now, markers, args.multi_line)
-            jobs.full_refresh(wh, [], as_of, run_key=args.run_key).show(truncate=False)
+                rejected = _land(wh, args.landing, now, markers, args.multi_line, args.run_key)
+            # Steps done without the rejected files aren't recorded: a rerun does them again.
+            jobs.full_refresh(wh, [], as_of, run_key=None if rejected else args.run_key).show(truncate=False)
         elif args.command == "stage":
             staging.rebuild_staging(wh, load_inputs(spark, args.tables)).show(truncate=False)
         elif args.command == "marts":
@@ -105,7 +131,7 @@ def main(argv: list[str] | None = None) -> int:
         failed.report.show(truncate=False)
         print(failed, file=sys.stderr)
         return 1
-    return 0
+    return 1 if rejected else 0
 
 
 if __name__ == "__main__":

@@ -5,19 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest side, in rows, that a join may broadcast after counting it.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``df`` with a broadcast hint when it has at most ``limit`` rows.
-
-    Counts the rows first (one job), so the hint is only given to a side of
-    proven size; a larger side is left to a shuffle join.
-    """
-    n = df.limit(limit + 1).count()
-    return F.broadcast(df) if n <= limit else df
-
 
 def attach(left: DataFrame, right: DataFrame, key: str, columns: list[str],
            right_key: str | None = None) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.values import gross_revenue, utc_date
-from tallyhouse.operators.joins import attach, broadcast_if_small
+from tallyhouse.operators.joins import attach
 from tallyhouse.plans import marts, staging
 from tallyhouse.sources.tables import load_inputs
 
@@ -132,9 +132,7 @@ def revenue_by_category(fact: DataFrame, products_dim: DataFrame) -> DataFrame:
     category, falls in the NULL category.
     """
     per_product = _per_key_totals(fact, "product_id")
-    categories = broadcast_if_small(
-        products_dim.where(F.col("product_id").isNotNull()).select(
-            F.col("product_id").alias("__pid"), "category"))
+    categories = products_dim.where(F.col("product_id").isNotNull()).select(F.col("product_id").alias("__pid"), "category")
     joined = per_product.join(categories, F.col("product_id") == F.col("__pid"), "left")
     return joined.groupBy("category").agg(
         F.count("product_id").alias("products_ordered"),

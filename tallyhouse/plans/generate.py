@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import broadcast_if_small
 from tallyhouse.plans.common import default_warehouse, run_clock
 from tallyhouse.session import fresh_folder, shared_dir
 from tallyhouse.sources import files
@@ -130,14 +129,11 @@ def gen_products(spark: SparkSession, n: int = 50, seed: int = DEFAULT_SEED,
     )
 
 
-def _sampled(base: DataFrame, choices: DataFrame, key: str, field: str, seed: int, cols: list[str],
-             small: bool = False) -> DataFrame:
+def _sampled(base: DataFrame, choices: DataFrame, key: str, field: str, seed: int, cols: list[str]) -> DataFrame:
     """Attach one uniformly drawn row of ``choices`` (by key rank) to every row."""
     indexed = dense_index(choices.select(key, *cols), key)
     size = indexed.count()
     side = indexed.select(F.col("__idx").alias(f"__{field}_idx"), *[F.col(c) for c in [key, *cols]])
-    if small:
-        side = broadcast_if_small(side)
     with_draw = base.withColumn(f"__{field}_idx", F.pmod(
         F.xxhash64(F.lit(seed), F.col("id"), F.lit(field)), F.lit(size)))
     return with_draw.join(side, f"__{field}_idx", "inner").drop(f"__{field}_idx")
@@ -150,7 +146,7 @@ def gen_orders(customers: DataFrame, products: DataFrame, n: int = 1000, seed: i
     as_of = as_of or run_clock(spark)
     base = _ids(spark, n, partitions)
     base = _sampled(base, customers, "customer_id", "customer", seed, [])
-    base = _sampled(base, products, "product_id", "product", seed, ["sale_price"], small=True)
+    base = _sampled(base, products, "product_id", "product", seed, ["sale_price"])
     q = draw(seed, "quantity", 6)
     d = draw(seed, "discount", 4)
     ts = (_as_of(as_of) - F.make_dt_interval(draw(seed, "days", 91), draw(seed, "hours", 24)))
@@ -195,7 +191,7 @@ def gen_web_events(customers: DataFrame, products: DataFrame, n: int = 2000, see
     as_of = as_of or run_clock(spark)
     base = _ids(spark, n, partitions)
     base = _sampled(base, customers, "customer_id", "customer", seed, [])
-    base = _sampled(base, products, "product_id", "product", seed, [], small=True)
+    base = _sampled(base, products, "product_id", "product", seed, [])
     h = F.md5(F.concat_ws(":", F.lit(seed), F.col("id").cast("string"), F.lit("session")))
     session = F.concat_ws("-", F.substring(h, 1, 8), F.substring(h, 9, 4), F.substring(h, 13, 4),
                           F.substring(h, 17, 4), F.substring(h, 21, 12))

@@ -129,11 +129,11 @@ class StepLedger:
     def done(self, step: str) -> bool:
         return step in self._done
 
-    def finish(self, step: str) -> None:
+    def finish(self, *steps: str) -> None:
         now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-        row = self.wh.spark.createDataFrame([(self.run_key, step, now)], STEPS_SCHEMA)
-        self.wh.append(row, "meta", "refresh_steps")
-        self._done.add(step)
+        rows = self.wh.spark.createDataFrame([(self.run_key, step, now) for step in steps], STEPS_SCHEMA)
+        self.wh.append(rows, "meta", "refresh_steps")
+        self._done.update(steps)
 
 
 def full_refresh(wh: Warehouse, batches: list[Batch], as_of: _dt.datetime, run_key: str | None = None,
@@ -218,10 +218,10 @@ def _staged_deltas(df: DataFrame, feed: schemas.Feed, keeps) -> DataFrame:
         first = keep_version(dated, feed.key, feed.order_col, "first")
         ind = F.coalesce(keeps(), F.lit(False)) if keeps else F.lit(True)
         return first.select(F.col("__d").alias("load_date"), ind.cast("int").alias("delta"))
-    per_day = dated.groupBy(feed.key, "__d").agg(
-        F.max_by(F.struct(*[F.col(c) for c in df.columns]), feed.order_col).alias("__row"))
-    ind = F.lit(True) if keeps is None else F.coalesce(keeps(), F.lit(False))
-    state = per_day.select("__d", "__row.*").withColumn("__s", ind.cast("int"))
+    if keeps is None:  # a key that has arrived stays staged
+        return dated.groupBy(feed.key).agg(F.min("__d").alias("load_date")).select("load_date", F.lit(1).alias("delta"))
+    staged = F.coalesce(keeps(), F.lit(False)).cast("int")
+    state = dated.groupBy(feed.key, "__d").agg(F.max_by(staged, feed.order_col).alias("__s"))
     prev = F.lag("__s", 1, 0).over(Window.partitionBy(feed.key).orderBy("__d"))
     return state.select(F.col("__d").alias("load_date"), (F.col("__s") - prev).alias("delta"))
 
@@ -252,12 +252,8 @@ def replay_load_history(inputs: Inputs) -> DataFrame:
         parts.append(per_day.select(F.lit(name).alias("table_name"), "load_date", "delta",
                                     F.lit(False).alias("is_load")))
     # Load dates carry no change of their own; they mark where counts are read.
-    markers = None
-    for name in staging.CLEANERS:
-        m = load_dates.select(F.lit(name).alias("table_name"), "load_date", F.lit(0).cast("bigint").alias("delta"),
-                              F.lit(True).alias("is_load"))
-        markers = m if markers is None else markers.unionByName(m)
-    allrows = markers
+    allrows = load_dates.select(F.explode(F.array(*map(F.lit, staging.CLEANERS))).alias("table_name"), "load_date",
+                                F.lit(0).cast("bigint").alias("delta"), F.lit(True).alias("is_load"))
     for p in parts:
         allrows = allrows.unionByName(p.withColumn("delta", F.col("delta").cast("bigint")))
     # One row per (table, date) at most: small, bounded by tables x days.

@@ -263,7 +263,9 @@ def payment_failure_model_at(spark: SparkSession, folder: str) -> DataFrame:
 
 def daily_revenue_forecast_at(spark: SparkSession, folder: str) -> DataFrame:
     """Forecast and store daily revenue from ``folder``'s orders; logs a back-test error."""
-    daily = marts.daily_sales(marts.valued_orders_from(spark, folder))
+    # One row a day; stored, as fitting and back-testing read it many times.
+    daily = default_warehouse(spark).publish_table(
+        marts.daily_sales(marts.valued_orders_from(spark, folder)), "daily_revenue_history")
     as_of = run_clock(spark)
     forecast = daily_revenue_forecast(daily, as_of)
     record_metric(spark, "daily_revenue_forecast", "backtest_mape", forecast_backtest(daily, as_of), FORECAST_DAYS)

@@ -20,7 +20,7 @@ REQUIRED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Broadcast a join side only when its size is known: never from plan
     # estimates, only from the measured output of a finished stage (adaptive
-    # execution) or after an explicit count (operators.joins.broadcast_if_small).
+    # execution).
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "32MB",
 }

@@ -231,10 +231,10 @@ def read_jsonl_export(spark: SparkSession, path: str, schema: StructType) -> Dat
 
 # ---- ingesting into the warehouse -----------------------------------------------
 
-def ingest_files(wh, feed, path: str, load_times: dict[str, _dt.datetime] | None = None,
+def ingest_files(wh, feed, path: str | list[str], load_times: dict[str, _dt.datetime] | None = None,
                  default_time=None, fmt: str = "csv", multi_line: bool = False,
                  null_markers: tuple[str, ...] = ()) -> int:
-    """Append every file under ``path`` to the feed's raw table, compressed ones too.
+    """Append every file under ``path``, or each of a list of files, to the feed's raw table; compressed ones too.
 
     Each file is stamped with its load time (from ``load_times`` by file name,
     else ``default_time``, else now) and its base name. Good files are
@@ -243,7 +243,7 @@ def ingest_files(wh, feed, path: str, load_times: dict[str, _dt.datetime] | None
     """
     if default_time is None:
         default_time = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-    files = list_files(wh.spark, path)
+    files = path if isinstance(path, list) else list_files(wh.spark, path)
     if not files:
         return 0
     if fmt == "csv":

@@ -26,7 +26,6 @@ from pyspark.sql import functions as F
 
 from tallyhouse import schemas
 from tallyhouse.functions.values import gross_revenue
-from tallyhouse.operators.joins import broadcast_if_small
 from tallyhouse.plans import marts
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming import upserts
@@ -53,7 +52,7 @@ def _replace_groups(wh: Warehouse, table: str, group: str, touched: DataFrame, f
                     ordered: bool = False) -> DataFrame:
     """The figures table with the touched groups' rows replaced by ``fresh``."""
     current = wh.snapshot("mart", table)
-    kept = current.join(broadcast_if_small(touched), F.col(group).eqNullSafe(F.col("__g")), "left_anti")
+    kept = current.join(touched, F.col(group).eqNullSafe(F.col("__g")), "left_anti")
     merged = kept.unionByName(fresh.select(*current.columns))
     if ordered:
         merged = merged.orderBy(F.asc_nulls_last(group)).coalesce(1)
@@ -75,11 +74,10 @@ def revise_daily_sales(wh: Warehouse, batch: DataFrame) -> DataFrame:
     touched = upserts.rows_for_keys(wh, feed, keys).select(_order_day().alias("__g")).distinct()
     state = wh.snapshot(upserts.LAYER, upserts.base_table(feed)).unionByName(upserts._log_rows(wh, feed))
     in_touched = F.col("__d").eqNullSafe(F.col("__g"))
-    small = broadcast_if_small(touched)
-    candidates = state.withColumn("__d", _order_day()).join(small, in_touched, "left_semi") \
+    candidates = state.withColumn("__d", _order_day()).join(touched, in_touched, "left_semi") \
         .select(F.col(feed.key).alias("__k"))
     chosen = upserts.chosen_for_keys(wh, feed, candidates).withColumn("__d", _order_day())
-    orders = chosen.join(small, in_touched, "left_semi").where(F.col("quantity") > 0) \
+    orders = chosen.join(touched, in_touched, "left_semi").where(F.col("quantity") > 0) \
         .select("order_id", F.col("__d").alias("order_date"), gross_revenue().alias("gross_revenue"))
     fresh = marts.sales_figures(orders, "order_date")
     return _replace_groups(wh, DAILY_SALES_TABLE, "order_date", touched, fresh, ordered=True)
@@ -130,13 +128,12 @@ def revise_hourly_counts(wh: Warehouse, batch: DataFrame) -> DataFrame:
     keys = batch.select(F.col(feed.key).alias("__k"))
     touched = upserts.rows_for_keys(wh, feed, keys).where(F.col("event_timestamp").isNotNull()) \
         .select(_hour().alias("__g")).distinct()
-    small = broadcast_if_small(touched)
     in_touched = F.col("__h") == F.col("__g")
     state = wh.snapshot(upserts.LAYER, upserts.base_table(feed)).unionByName(upserts._log_rows(wh, feed))
     candidates = state.where(F.col("event_timestamp").isNotNull()).withColumn("__h", _hour()) \
-        .join(small, in_touched, "left_semi").select(F.col(feed.key).alias("__k"))
+        .join(touched, in_touched, "left_semi").select(F.col(feed.key).alias("__k"))
     chosen = upserts.chosen_for_keys(wh, feed, candidates).where(F.col("event_timestamp").isNotNull()) \
-        .withColumn("__h", _hour()).join(small, in_touched, "left_semi").drop("__h")
+        .withColumn("__h", _hour()).join(touched, in_touched, "left_semi").drop("__h")
     return _replace_groups(wh, HOURLY_TABLE, "window_start", touched, hourly_event_counts(chosen))
 
 

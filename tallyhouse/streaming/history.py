@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse import schemas
-from tallyhouse.operators.joins import broadcast_if_small
 from tallyhouse.plans.history import customer_history
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -55,8 +54,7 @@ def apply_loads(wh: Warehouse, batch: DataFrame, batch_id: int | None = None) ->
 def revise_history(wh: Warehouse, batch: DataFrame) -> DataFrame:
     """Rebuild the versions of the customers in ``batch`` from all their loads."""
     _ensure(wh)
-    keys = broadcast_if_small(batch.where(F.col("customer_id").isNotNull())
-                              .select(F.col("customer_id").alias("__k")).distinct())
+    keys = batch.where(F.col("customer_id").isNotNull()).select(F.col("customer_id").alias("__k")).distinct()
     loads = _stored_loads(wh).join(keys, F.col("customer_id") == F.col("__k"), "left_semi")
     fresh = customer_history(loads)
     current = wh.snapshot("mart", HISTORY_TABLE)

@@ -70,14 +70,11 @@ def versions(wh: Warehouse, feed: schemas.Feed) -> DataFrame:
 def rows_for_keys(wh: Warehouse, feed: schemas.Feed, keys: DataFrame) -> DataFrame:
     """Every stored version (base and log) of the keys in ``keys`` (column ``__k``).
 
-    The key set of a batch is broadcast when its size is proven small, so the
-    stored state is scanned but not shuffled; NULL matches NULL.
+    Adaptive execution broadcasts the key set of a batch if it measures small,
+    so the stored state is scanned but not shuffled; NULL matches NULL.
     """
-    from tallyhouse.operators.joins import broadcast_if_small
-
     both = wh.snapshot(LAYER, base_table(feed)).unionByName(_log_rows(wh, feed))
-    return both.join(broadcast_if_small(keys.distinct()), F.col(feed.key).eqNullSafe(F.col("__k")),
-                     "left_semi")
+    return both.join(keys.distinct(), F.col(feed.key).eqNullSafe(F.col("__k")), "left_semi")
 
 
 def chosen_for_keys(wh: Warehouse, feed: schemas.Feed, keys: DataFrame) -> DataFrame:

@@ -59,6 +59,18 @@ def test_refresh_from_a_landing_folder(spark, scratch_dir):
     assert main(["refresh", *wh, "--landing", f"file://{land}", "--as-of", "2026-09-01T03:00:00", "--null-markers", "NA,N/A"]) == 0
     assert main(["check", *wh]) == 0
 
+    # One file with a made-up bad date: the others get in once, and the mended file gets in with the rerun.
+    late = os.path.join(land, "customers", "customers_20260902.csv")
+    head = "customer_id,first_name,last_name,email,country,signup_date,customer_segment\n"
+    wh = ["--warehouse", os.path.join(scratch_dir, "cli-again"), "--catalog-prefix", "cli6_"]
+    for date, status, customers in (("soon", 1, 2), ("2026-03-04", 0, 3)):
+        with open(late, "w", encoding="utf-8") as fh:
+            fh.write(head + f"C3,Cy,Oh,c@x.org,IN,{date},gold\n")
+        assert main(["refresh", *wh, "--landing", land, "--as-of", "2026-09-01T03:00:00", "--run-key", "night"]) == status
+        assert spark.table("cli6_raw.customers").count() == customers
+        assert spark.table("cli6_raw.payments").count() == 1
+        assert spark.table("cli6_mart.dim_customers").count() == customers
+
 
 def test_every_landed_file_is_read_and_a_missing_folder_is_an_error(spark, scratch_dir):
     import gzip
