@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
@@ -25,8 +26,10 @@ ship_by_value(__name__)
 
 #: Labelled documents that the lexicon is learned from at most, drawn by a hash of their ids.
 SAMPLE = 20_000
-#: Terms must occur in so many toxic texts and in this share of them, and have at least this weight.
-SUPPORT, SHARE, LEAST_WEIGHT = 3, 0.04, 1.5
+#: Terms must occur in so many toxic texts and have at least this weight.
+SUPPORT, LEAST_WEIGHT = 3, 1.5
+#: Least log-likelihood ratio (G) of a term between toxic and clean texts; chance reaches it about once in 100,000 words.
+SIGNIFICANT = 20
 TERMS = 5_000
 #: Clean texts added to those that a term occurs in, so that rare words don't pass for terms.
 DOUBT = 3
@@ -114,36 +117,44 @@ class Lexicon:
 
 
 def learned_terms(labelled: DataFrame) -> list[Term]:
-    """Terms from rows with ``text`` and ``toxic`` (0 or 1); at most ``TERMS`` of them, the most frequent first.
+    """Terms from rows with ``text``, ``lang`` and ``toxic`` (0 or 1); at most ``TERMS`` of them, the most frequent first.
 
     Every start of a word, from four letters on, counts once for each toxic
-    document. A start that occurs in enough of them and hardly elsewhere is a
-    term. Where one word makes up its use, the word is the term, else the
-    longest start that keeps nearly all of it.
+    document. A start that occurs in toxic texts of a language significantly
+    more often than in its clean ones is a term, however few of all toxic texts
+    are in that language. Where one word makes up its use, the word is the
+    term, else the longest start that keeps nearly all of it.
     """
-    texts = labelled.select("toxic", F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+")).alias("words")).withColumn("text_no", F.xxhash64("words"))
-    words = texts.select("toxic", "text_no", F.explode("words").alias("word")).where("length(word) between 4 and 30")
+    texts = labelled.select("toxic", F.coalesce("lang", F.lit("")).alias("lang"), F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+")).alias("words")).withColumn(
+        "text_no", F.xxhash64("words"))
+    words = texts.select("toxic", "lang", "text_no", F.explode("words").alias("word")).where("length(word) between 4 and 30")
     lengths = F.explode(F.sequence(F.lit(4), F.length("word"))).alias("n")
     start = F.expr("left(word, n)").alias("start")
     whole = F.when(F.length("word") == F.col("n"), F.col("text_no"))
-    in_toxic = words.where("toxic = 1").select("*", lengths).groupBy(start).agg(
+    in_toxic = words.where("toxic = 1").select("*", lengths).groupBy("lang", start).agg(
         F.countDistinct("text_no").alias("toxic"), F.countDistinct(whole).alias("whole"))
-    total = {r.toxic: r.n for r in texts.groupBy("toxic").agg(F.countDistinct("text_no").alias("n")).collect()}
-    toxic_texts, clean_texts = total.get(1, 0), total.get(0, 0)
-    least = max(SUPPORT, SHARE * toxic_texts)
-    frequent = in_toxic.where(F.col("toxic") >= least)
-    elsewhere = words.where("toxic = 0").groupBy("word").count().select("*", lengths).groupBy(start).agg(F.sum("count").alias("clean"))
-    weight = F.log((F.col("toxic") + 0.5) / (toxic_texts + 1)) - F.log((F.col("clean") + DOUBT) / (clean_texts + DOUBT))
-    kept = frequent.join(elsewhere, "start", "left").fillna(0, ["clean"]).withColumn("weight", weight).where(F.col("weight") >= LEAST_WEIGHT)
-    found = {r.start: r for r in kept.orderBy(F.desc("toxic"), "start").limit(TERMS * 8).collect()}
+    elsewhere = words.where("toxic = 0").groupBy("lang", "word").count().select("*", lengths).groupBy("lang", start).agg(F.sum("count").alias("clean"))
+    totals = texts.groupBy("lang").agg(*[F.countDistinct(F.when(F.col("toxic") == n, F.col("text_no"))).alias(name) for n, name in enumerate(("clean_texts", "toxic_texts"))])
+    counted = in_toxic.where(F.col("toxic") >= SUPPORT).join(elsewhere, ["lang", "start"], "left").fillna(0, ["clean"]).join(F.broadcast(totals), "lang")
+    weight = F.log((F.col("toxic") + 0.5) / (F.col("toxic_texts") + 1)) - F.log((F.col("clean") + DOUBT) / (F.col("clean_texts") + DOUBT))
+    # Uses in toxic and clean texts against an even spread over the language's texts.
+    spread = (F.col("toxic") + F.col("clean")) / (F.col("toxic_texts") + F.col("clean_texts"))
+    surprise = 2 * (F.col("toxic") * F.log(F.col("toxic") / (spread * F.col("toxic_texts")))
+                    + F.when(F.col("clean") > 0, F.col("clean") * F.log(F.col("clean") / (spread * F.col("clean_texts")))).otherwise(0))
+    kept = counted.withColumn("weight", weight).where((F.col("weight") >= LEAST_WEIGHT) & (surprise >= SIGNIFICANT))
+    found = {(r.lang, r.start): r for r in kept.orderBy(F.desc("toxic"), "start", "lang").limit(TERMS * 8).collect()}
+    longer = defaultdict(list)
+    for (lang, text), row in found.items():
+        longer[lang, text[:-1]].append(row)
     terms = {}
-    for row in found.values():
-        if row.start[:-1] in found:
+    for (lang, text), row in found.items():
+        if (lang, text[:-1]) in found:
             continue  # a longer start of the same term
         best = row
-        while longer := [r for s, r in found.items() if len(s) == len(best.start) + 1 and s.startswith(best.start) and r.toxic >= 0.9 * row.toxic]:
-            best = longer[0]
-        terms[best.start] = Term(best.start, float(best.weight), best.whole < 0.9 * best.toxic)
+        while nearly_all := [r for r in longer[lang, best.start] if r.toxic >= 0.9 * row.toxic]:
+            best = nearly_all[0]
+        term = Term(best.start, float(best.weight), best.whole < 0.9 * best.toxic)
+        terms[term.text] = max(term, terms.get(term.text, term), key=lambda t: t.weight)
     chosen = list(terms.values())[:TERMS]
 
     def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -200,7 +211,8 @@ def learned_from(docs: DataFrame, labels: DataFrame, usable: Column) -> list[Ter
     """Terms from the labelled documents that ``usable`` admits, ``SAMPLE`` of them at most."""
     known = labels.where(usable & F.col("toxic").isin(0, 1)).orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE).select("doc_id", "toxic")
     # The sample is small enough for every executor, so no other text moves.
-    return learned_terms(stored(docs.select("doc_id", "text").join(F.broadcast(known), "doc_id").select("text", "toxic"), "toxicity-sample"))
+    lang = F.col("lang") if "lang" in docs.columns else F.lit("").alias("lang")
+    return learned_terms(stored(docs.select("doc_id", "text", lang).join(F.broadcast(known), "doc_id").select("text", "lang", "toxic"), "toxicity-sample"))
 
 
 def rejected_removed(docs: DataFrame, terms: list[Term], threshold: float = 0.5) -> DataFrame:
@@ -215,7 +227,7 @@ def held_out(folds: int, fold: int) -> Column:
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document, learned from four fifths of the labels."""
-    docs, fold = table(spark, folder, "documents").select("doc_id", "text"), held_out(5, 0)
+    docs, fold = table(spark, folder, "documents").select("doc_id", "text", "lang"), held_out(5, 0)
     terms = learned_from(docs, table(spark, folder, "labels"), ~fold)
     scores = scored(docs.select("text", "doc_id"), terms).select("document.doc_id", F.col("toxicity").alias("score"))
     return scores.select("doc_id", fold.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
