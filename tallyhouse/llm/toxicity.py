@@ -52,13 +52,15 @@ class Term:
 
     ``weight`` is the logarithm of how much more often toxic texts have it. A
     ``crowded`` term has ordinary words one edit away, so only a misspelling
-    with a digit or sign in it counts as the term.
+    with a digit or sign in it counts as the term. ``rate`` is how many of the
+    different words of clean texts match it, in the language with the most.
     """
 
     text: str
     weight: float
     stem: bool = False
     crowded: bool = False
+    rate: float = 0.0
 
 
 class Lexicon:
@@ -109,11 +111,15 @@ class Lexicon:
         edits, _, term = min(ends, default=(0, 0, None), key=lambda end: end[:2])
         return term, edits
 
-    def weight(self, word: str) -> float:
+    def hit(self, word: str) -> tuple[float, Term | None]:
+        """What ``word`` weighs, and the term that it stands for."""
         term, edits = self.find(word)
         if term is None or edits and term.crowded and word.isalpha():
-            return 0.0
-        return term.weight * (MISSPELLED if edits else 1.0)
+            return 0.0, None
+        return term.weight * (MISSPELLED if edits else 1.0), term
+
+    def weight(self, word: str) -> float:
+        return self.hit(word)[0]
 
 
 def learned_terms(labelled: DataFrame) -> list[Term]:
@@ -133,9 +139,14 @@ def learned_terms(labelled: DataFrame) -> list[Term]:
     whole = F.when(F.length("word") == F.col("n"), F.col("text_no"))
     in_toxic = words.where("toxic = 1").select("*", lengths).groupBy("lang", start).agg(
         F.countDistinct("text_no").alias("toxic"), F.countDistinct(whole).alias("whole"))
-    elsewhere = words.where("toxic = 0").groupBy("lang", "word").count().select("*", lengths).groupBy("lang", start).agg(F.sum("count").alias("clean"))
-    totals = texts.groupBy("lang").agg(*[F.countDistinct(F.when(F.col("toxic") == n, F.col("text_no"))).alias(name) for n, name in enumerate(("clean_texts", "toxic_texts"))])
-    counted = in_toxic.where(F.col("toxic") >= SUPPORT).join(elsewhere, ["lang", "start"], "left").fillna(0, ["clean"]).join(F.broadcast(totals), "lang")
+    totals = F.broadcast(texts.groupBy("lang").agg(
+        *[F.countDistinct(F.when(F.col("toxic") == n, F.col("text_no"))).alias(name) for n, name in enumerate(("clean_texts", "toxic_texts"))],
+        F.sum(F.when(F.col("toxic") == 0, F.size("words"))).alias("clean_words")))
+    in_clean = words.where("toxic = 0").groupBy("lang", "word").count().select("*", lengths).groupBy("lang", start).agg(F.sum("count").alias("clean"))
+    elsewhere = in_clean.join(totals, "lang").groupBy("start").agg(
+        F.map_from_entries(F.collect_list(F.struct("lang", "clean"))).alias("uses"), F.max(F.col("clean") / F.col("clean_words")).alias("rate"))
+    counted = (in_toxic.where(F.col("toxic") >= SUPPORT).join(elsewhere, "start", "left").join(totals, "lang")
+               .withColumn("clean", F.coalesce(F.try_element_at("uses", F.col("lang")), F.lit(0))).fillna(0, ["rate"]))
     weight = F.log((F.col("toxic") + 0.5) / (F.col("toxic_texts") + 1)) - F.log((F.col("clean") + DOUBT) / (F.col("clean_texts") + DOUBT))
     # Uses in toxic and clean texts against an even spread over the language's texts.
     spread = (F.col("toxic") + F.col("clean")) / (F.col("toxic_texts") + F.col("clean_texts"))
@@ -153,7 +164,7 @@ def learned_terms(labelled: DataFrame) -> list[Term]:
         best = row
         while nearly_all := [r for r in longer[lang, best.start] if r.toxic >= 0.9 * row.toxic]:
             best = nearly_all[0]
-        term = Term(best.start, float(best.weight), best.whole < 0.9 * best.toxic)
+        term = Term(best.start, float(best.weight), best.whole < 0.9 * best.toxic, rate=float(best.rate))
         terms[term.text] = max(term, terms.get(term.text, term), key=lambda t: t.weight)
     chosen = list(terms.values())[:TERMS]
 
@@ -176,21 +187,35 @@ def context_weight(words: list[str], at: int) -> float:
     return QUOTED if quoted or mentioned else 1.0
 
 
+def surprise(found: int, expected: float) -> float:
+    """Log-likelihood ratio of more hits than ``expected``; 0 where there are no more."""
+    if not expected:
+        return math.inf
+    return found * math.log(found / expected) - (found - expected) if found > expected else 0.0
+
+
 def text_score(text: str, lexicon: Lexicon, clean: set[str]) -> float:
-    """Chance that a text is toxic: the weights of its different terms add up; words found harmless join ``clean``."""
+    """Chance that a text is toxic; words found harmless join ``clean``.
+
+    The weights of its different matching words add up, but those of one term
+    to no more than the surprise of so many in a clean text of this length.
+    """
     words = text.lower().split()
-    hits = {}
-    for word in set(words) - clean:
-        weight = max((lexicon.weight(part) for part in PARTS.findall(word)), default=0.0)
-        if weight:
+    different = set(words)
+    hits, terms = {}, defaultdict(list)
+    for word in different - clean:
+        weight, term = max((lexicon.hit(part) for part in PARTS.findall(word)), default=(0.0, None), key=lambda hit: hit[0])
+        if term:
             hits[word] = weight
+            terms[term].append(word)
         else:
             clean.add(word)
     heaviest = dict.fromkeys(hits, 0.0)
     for at, word in enumerate(words) if hits else ():
         if word in hits:
             heaviest[word] = max(heaviest[word], hits[word] * context_weight(words, at))
-    return 1 / (1 + math.exp(PRIOR - sum(heaviest.values())))
+    evidence = sum(min(sum(heaviest[w] for w in matching), surprise(len(matching), term.rate * len(different))) for term, matching in terms.items())
+    return 1 / (1 + math.exp(PRIOR - evidence))
 
 
 def scored(docs: DataFrame, terms: list[Term]) -> DataFrame:
