@@ -96,25 +96,28 @@ class Lexicon:
 
     def find(self, word: str) -> tuple[Term | None, int]:
         """The heaviest term that ``word`` matches, exactly if possible, and the number of edits between them."""
-        state, stem = self.start, None
+        state, stems = self.start, {}
         for letter in word:
             steps = self.steps.setdefault(state, {})
             if letter not in steps:
                 after = self._step(state, letter)
-                steps[letter] = after, next((self.ends[n] for n, edits in after if not edits and n in self.ends and self.ends[n].stem), None)
-            state, stem = steps[letter][0], steps[letter][1] or stem
+                steps[letter] = after, [(edits, self.ends[n]) for n, edits in after if n in self.ends and self.ends[n].stem]
+            state, begun = steps[letter]
+            for edits, stem in begun:
+                if edits not in stems or stem.weight >= stems[edits].weight:
+                    stems[edits] = stem
             if not state:
                 break
-        ends = [(edits, -self.ends[n].weight, self.ends[n]) for n, edits in state if n in self.ends and not (edits and (self.ends[n].stem or len(word) < 5))]
-        if stem:
-            ends.append((0, -stem.weight, stem))
+        ends = [(edits, self.ends[n]) for n, edits in state if n in self.ends]
+        ends = [(edits, -term.weight, term) for edits, term in [*ends, *stems.items()] if not edits or len(word) >= 5]
         edits, _, term = min(ends, default=(0, 0, None), key=lambda end: end[:2])
         return term, edits
 
     def hit(self, word: str) -> tuple[float, Term | None]:
         """What ``word`` weighs, and the term that it stands for."""
         term, edits = self.find(word)
-        if term is None or edits and term.crowded and word.isalpha():
+        # Of a stem's word, only the part that stands for the stem can be a misspelling of it.
+        if term is None or edits and term.crowded and (word[: len(term.text)] if term.stem else word).isalpha():
             return 0.0, None
         return term.weight * (MISSPELLED if edits else 1.0), term
 
