@@ -29,7 +29,8 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 #: Words that speak of credentials, and how many signs before a string they are looked for.
 SENSITIVE = re.compile(r"passw(?:or)?d|pwd|secret|token|api.?key|bearer|credential|private.?key|authorization|signature", re.I | re.A)
 REACH = 60
-CANDIDATE = re.compile(r"(?<![@A-Za-z0-9+/_=.~-])(?=[^\s\"']*[0-9])(?=[^\s\"']*[A-Za-z])[A-Za-z0-9+/_=.~-]{16,}")
+#: A string starts after an equals sign, as in NAME=value, and has such signs only as padding at its end.
+CANDIDATE = re.compile(r"(?<![@A-Za-z0-9+/_.~-])(?=[^\s\"'=]*[0-9])(?=[^\s\"'=]*[A-Za-z])[A-Za-z0-9+/_.~-]{16,}(?:=+(?![A-Za-z0-9+/_.~-]))?")
 #: Compressed bytes a sign from which a string is novel, and signs on either side that the dictionary takes in.
 NOVEL, SURROUNDINGS = 0.9, 2048
 IDENTIFIERS = b" ".join(
