@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tallyhouse import schemas
 from tallyhouse.functions.values import to_utc, utc_date
 from tallyhouse.operators.dedupe import keep_version
-from tallyhouse.plans import marts, quality, staging
+from tallyhouse.plans import generate, marts, quality, staging
 from tallyhouse.sources.tables import Inputs
 from tallyhouse.sources.warehouse import Warehouse, setup_warehouse
 
@@ -341,8 +341,6 @@ def reload_staging_table_at(spark, folder: str) -> DataFrame:
 def generated_batches(spark, customers: int, products: int, orders: int, events: int, seed: int,
                       as_of: _dt.datetime) -> tuple[DataFrame, list[Batch]]:
     """Generated source orders and one landed batch per feed, loaded at ``as_of``."""
-    from tallyhouse.plans import generate
-
     cust = generate.gen_customers(spark, customers, seed, as_of)
     prod = generate.gen_products(spark, products, seed)
     ords = generate.gen_orders(cust, prod, orders, seed, as_of)
