@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.common import ship_by_value, table
-from tallyhouse.llm.word_tokens import word_tokens
+from tallyhouse.llm.word_tokens import WordTokens
 
 ship_by_value(__name__)
 
@@ -121,7 +121,7 @@ def packed(docs: DataFrame, tokenizer: str | None = None, windows: tuple[int, ..
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = word_tokens(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER))
+        tokens = WordTokens(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER))
         packer = Packer(TaskContext.get().partitionId(), windows)
         close = end.to_bytes(4, "little")
         for batch in batches:

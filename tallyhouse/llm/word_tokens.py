@@ -10,15 +10,9 @@ from tallyhouse.llm.common import ship_by_value
 
 ship_by_value(__name__)
 
-#: Words whose ids a worker remembers between batches.
+#: Words whose ids a task remembers between batches.
 REMEMBERED = 500_000
 MARKS = ".,;:!?*&%$#|()"
-_open: dict[str, "WordTokens"] = {}
-
-
-def word_tokens(path: str) -> "WordTokens":
-    """The worker's tokenizer for the file ``path``; opened once, so remembered words last between tasks."""
-    return _open.get(path) or _open.setdefault(path, WordTokens(path))
 
 
 class WordTokens:
