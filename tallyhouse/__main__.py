@@ -11,9 +11,9 @@ and ``shipping/`` as CSV, ``web_events/`` as JSON Lines, ``payments.txt``
 listing ``URL<TAB>load time`` lines, ``orders/`` as a Parquet extract of the
 shop's order table), then loads, stages, publishes and tests; it exits with
 status 1 when a constraint test fails or a file was rejected. A rejected file
-keeps no other out; mend it and run again with the same ``--run-key``, which
-loads only what isn't in yet. With ``--generate N`` the feeds are
-generated instead (N orders and proportionate customers, products, events). ``stage`` rebuilds staging from a
+keeps no other out; mend it and run again, which loads only what isn't in yet.
+With ``--generate N`` the feeds are generated instead (N orders and
+proportionate customers, products, events). ``stage`` rebuilds staging from a
 folder of stored input tables; ``marts`` publishes views and marts;
 ``check`` runs the constraint tests on what is published. The catalog must
 persist between runs (a Hive metastore), as each command is its own process.
@@ -24,65 +24,51 @@ from __future__ import annotations
 import argparse
 import datetime as dt
 import sys
-from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
 from tallyhouse import schemas
 from tallyhouse.plans import jobs, marts, quality, staging
+from tallyhouse.plans.landing import land_files
 from tallyhouse.session import prepare
 from tallyhouse.sources import files, http
 from tallyhouse.sources.tables import load_inputs
 from tallyhouse.sources.warehouse import Warehouse, setup_warehouse
 
-CSV_FEEDS = {"customers": schemas.CUSTOMERS, "products": schemas.PRODUCTS, "shipping": schemas.SHIPPING}
-
-
 def _land(wh: Warehouse, landing: str, now: dt.datetime, null_markers: tuple[str, ...] = (),
           multi_line: bool = False, run_key: str | None = None) -> list[str]:
     """Load what lies in the landing folder, on any file system that Spark reads; returns the rejected files and URLs.
 
     Feeds without a folder are left as they are; a missing landing folder is
-    an error. With a ``run_key``, every file and URL that got in is recorded,
-    and a rerun loads only the others.
+    an error. No file is ever loaded twice. With a ``run_key``, every payment
+    URL that got in is recorded, and a rerun loads only the others.
     """
     spark, landing = wh.spark, landing.rstrip("/")
-    if not files.exists(spark, landing):
-        raise FileNotFoundError(f"no landing folder {landing}")
     setup_warehouse(wh)
-    ledger = jobs.StepLedger(wh, run_key) if run_key else None
-    rejected: list[str] = []
-
-    def load(names: dict[str, str], append: Callable[[list[str]], int]) -> None:
-        """Append the inputs that aren't in yet; ``names`` maps each to its name in a ``LoadFailed``."""
-        todo, bad = [n for n in names if not (ledger and ledger.done(f"land {n}"))], []
-        try:
-            append(todo)
-        except files.LoadFailed as failed:
-            print(failed, file=sys.stderr)
-            bad = failed.bad_files
-            rejected.extend(bad)
-        if ledger and (good := [f"land {n}" for n in todo if names[n] not in bad]):
-            ledger.finish(*good)
-
-    def load_files(feed: schemas.Feed, folder: str, **options) -> None:
-        if files.exists(spark, path := f"{landing}/{folder}"):
-            load({p: p.rsplit("/", 1)[-1] for p in files.list_files(spark, path)},
-                 lambda todo: files.ingest_files(wh, feed, todo, default_time=now, **options))
-
+    report = land_files(wh, landing, default_time=now, multi_line=multi_line, null_markers=null_markers)
+    rejected = []
+    for row in report.where("outcome = 'failed'").collect():
+        print(f"{row.path}: {row.reason}", file=sys.stderr)
+        rejected.append(row.path)
     if files.exists(spark, orders := f"{landing}/orders"):
         wh.replace(spark.read.schema(schemas.SOURCE_ORDERS).parquet(orders), "source", "orders")
-    for folder, feed in CSV_FEEDS.items():
-        load_files(feed, folder, fmt="csv", multi_line=multi_line, null_markers=null_markers)
-    load_files(schemas.WEB_EVENTS, "web_events", fmt="jsonl")
     if files.exists(spark, listing := f"{landing}/payments.txt"):
+        ledger = jobs.StepLedger(wh, run_key) if run_key else None
         lines = [row.value for row in spark.read.text(listing).collect() if row.value.strip()]
+        todo, bad = [line for line in lines if not (ledger and ledger.done(f"land {line}"))], []
 
         def source(line: str) -> tuple[str, dt.datetime]:
             url, _, when = line.partition("\t")
             return url, dt.datetime.fromisoformat(when) if when else now
 
-        load({line: source(line)[0] for line in lines}, lambda todo: http.ingest_payments(wh, list(map(source, todo))))
+        try:
+            http.ingest_payments(wh, list(map(source, todo)))
+        except files.LoadFailed as failed:
+            print(failed, file=sys.stderr)
+            bad = failed.bad_files
+        if ledger and (good := [f"land {line}" for line in todo if source(line)[0] not in bad]):
+            ledger.finish(*good)
+        rejected += bad
     return rejected
 
 

@@ -3,11 +3,12 @@
 Feeds are read as text under a declared list of columns and then conformed
 to the feed's schema by column name (``functions.conform``), never with
 inferred types. Every file is its own load: it keeps its own load time and
-file name, and a file with a malformed line or an uncastable value appends
-none of its rows while the other files of the same call still load. That is
-done in two passes over the files of a call, not one job per file: a check
-pass finds the bad files (a ``try_cast`` that nulls a non-NULL value, or a
-corrupt JSON line), then one append takes the rows of the good ones.
+file name, and a file with a malformed line, an uncastable value or no header
+adds none of its rows while the other files of the same call still load. That
+takes a fixed number of passes over the files of a call, not one job per file:
+one finds the CSV headers, one counts the rows and bad rows of each file, and
+one appends the good files. Files are told apart by their full paths, so equal
+names in different folders don't affect each other.
 
 CSV files bind their columns by each file's own header line: files are
 grouped by header, and each group is read with that header's column order.
@@ -17,7 +18,9 @@ from __future__ import annotations
 
 import csv
 import datetime as _dt
-import io
+import re
+from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,6 +53,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
+def full_path(spark: SparkSession, path: str) -> str:
+    """The path with its scheme, as ``list_files`` writes it."""
+    fs, p = _fs_path(spark, path)
+    return fs.makeQualified(p).toString()
+
+
 def list_files(spark: SparkSession, path: str) -> list[str]:
     """Files under a folder and its sub-folders (or the file itself), sorted; hidden entries skipped."""
     fs, p = _fs_path(spark, path)
@@ -63,20 +72,18 @@ def list_files(spark: SparkSession, path: str) -> list[str]:
     return sorted(out)
 
 
-def first_line(spark: SparkSession, path: str) -> str:
-    """The first line of a UTF-8 file (its CSV header)."""
-    fs, p = _fs_path(spark, path)
-    jvm = spark.sparkContext._jvm
-    stream = fs.open(p)
-    codec = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(spark.sparkContext._jsc.hadoopConfiguration()).getCodec(p)
-    if codec is not None:
-        stream = codec.createInputStream(stream)
-    try:
-        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        line = reader.readLine()
-    finally:
-        stream.close()
-    return (line or "").lstrip("﻿")
+def _plain(path: str) -> str:
+    """A path as ``list_files`` writes it, from the URL that Spark gives for a row's file."""
+    return re.sub("^file:/+", "file:/", unquote(path))
+
+
+def csv_headers(spark: SparkSession, paths: list[str]) -> dict[str, tuple[str, ...]]:
+    """The column names in the first line of each UTF-8 CSV file; empty files are left out."""
+    lines = spark.read.text(paths).select(
+        "value", F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("start"),
+        F.monotonically_increasing_id().alias("line"))
+    first = lines.where("start = 0").groupBy("path").agg(F.min_by("value", "line").alias("header")).collect()
+    return {_plain(r.path): tuple(next(csv.reader([r.header.lstrip("\ufeff")]), ())) for r in first}
 
 
 # ---- checking and conforming ---------------------------------------------------
@@ -102,8 +109,11 @@ def bad_value(df: DataFrame, schema: StructType) -> "F.Column":
     return out
 
 
+_CORRUPT, _PATH, _BAD = "__corrupt", "__path", "__bad"
+
+
 def _stamped(df: DataFrame, load_times: dict[str, _dt.datetime] | None, default_time) -> DataFrame:
-    df = df.withColumn("source_file", F.col("_metadata.file_name"))
+    df = df.withColumns({"source_file": F.col("_metadata.file_name"), _PATH: F.col("_metadata.file_path")})
     if load_times:
         mapping = F.create_map(*[x for name, t in load_times.items() for x in (F.lit(name), F.lit(t))])
         ts = F.coalesce(F.try_element_at(mapping, F.col("source_file")), F.lit(default_time))
@@ -112,37 +122,55 @@ def _stamped(df: DataFrame, load_times: dict[str, _dt.datetime] | None, default_
     return df.withColumn("ingestion_ts", ts.cast("timestamp_ntz"))
 
 
-def _split_good(df: DataFrame, bad) -> tuple[DataFrame, list[str]]:
-    bad_files = [r.source_file for r in df.where(bad).select("source_file").distinct().collect()]
-    good = df.where(~F.col("source_file").isin(bad_files)) if bad_files else df
-    return good, sorted(bad_files)
+@dataclass
+class FeedFiles:
+    """Files of one feed: ``rows`` of the good ones, the number of rows of each (by path), and why others are ``bad``."""
+
+    rows: DataFrame | None
+    counts: dict[str, int]
+    bad: dict[str, str]
+
+
+def _checked(df: DataFrame | None, paths: list[str], business: StructType, bad: dict[str, str]) -> FeedFiles:
+    """Count every file's rows in one pass, and leave out the files with a row that can't be read as declared."""
+    counts = {path: 0 for path in paths if path not in bad}
+    if df is None:
+        return FeedFiles(None, counts, bad)
+    marked = df.withColumn(_BAD, F.col(_CORRUPT).isNotNull() | bad_value(df, business))
+    urls = []
+    for r in marked.groupBy(_PATH).agg(F.count("*").alias("rows"), F.bool_or(_BAD).alias("bad")).collect():
+        counts[_plain(r[_PATH])] = r.rows
+        if r.bad:
+            urls.append(r[_PATH])
+            bad[_plain(r[_PATH])] = "malformed line or value that does not cast"
+    good = df.where(~F.col(_PATH).isin(urls)) if urls else df
+    return FeedFiles(good.drop(_CORRUPT, _PATH), {p: n for p, n in counts.items() if p not in bad}, bad)
 
 
 # ---- CSV ------------------------------------------------------------------------
 
 CSV_READ = {"header": "true", "escape": '"', "quote": '"', "multiLine": "false", "mode": "FAILFAST",
             "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "encoding": "UTF-8"}
-_CORRUPT = "__corrupt"
 
 
 def read_csv_feed(spark: SparkSession, paths: list[str], business: StructType,
                   load_times: dict[str, _dt.datetime] | None = None, default_time=None,
                   null_values: str | None = None, multi_line: bool = False,
-                  null_markers: tuple[str, ...] = ()) -> tuple[DataFrame, list[str]]:
-    """Rows of CSV files as text, bound by header name, with lineage.
+                  null_markers: tuple[str, ...] = ()) -> FeedFiles:
+    """CSV files as text, bound by header name, with lineage.
 
-    Returns (rows of files whose values all cast, names of rejected files).
     ``load_times`` gives a load time per file name (default ``default_time``).
     ``multi_line`` reads quoted fields that span lines; it is off by default
     because it keeps each file in one task instead of splitting it.
     ``null_markers`` lists further field values that mean NULL (such as
-    ``NA`` or ``N/A``), compared exactly.
+    ``NA`` or ``N/A``), compared exactly. A file without a header is bad.
     """
+    headers = csv_headers(spark, paths)
     groups: dict[tuple[str, ...], list[str]] = {}
     for path in paths:
-        header = tuple(next(csv.reader(io.StringIO(first_line(spark, path)))))
-        groups.setdefault(header, []).append(path)
-    frames = []
+        if headers.get(path):
+            groups.setdefault(headers[path], []).append(path)
+    out = None
     for header, files in groups.items():
         text_schema = StructType([StructField(h, StringType(), True) for h in header]
                                  + [StructField(_CORRUPT, StringType(), True)])
@@ -152,8 +180,8 @@ def read_csv_feed(spark: SparkSession, paths: list[str], business: StructType,
             reader = reader.option("nullValue", null_values)
         if multi_line:
             reader = reader.option("multiLine", "true")
-        df = reader.csv(files)
-        df = _stamped(df, load_times, default_time)
+        df = _stamped(reader.csv(files), load_times, default_time)
+
         def field(name: str):
             c = F.col(f"`{name}`")
             if null_markers:
@@ -162,12 +190,9 @@ def read_csv_feed(spark: SparkSession, paths: list[str], business: StructType,
 
         keep = [field(f.name) if f.name in header else F.lit(None).cast("string").alias(f.name)
                 for f in business.fields]
-        frames.append(df.select(*keep, "ingestion_ts", "source_file", _CORRUPT))
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    good, bad_files = _split_good(out, F.col(_CORRUPT).isNotNull() | bad_value(out, business))
-    return good.drop(_CORRUPT), bad_files
+        part = df.select(*keep, "ingestion_ts", "source_file", _PATH, _CORRUPT)
+        out = part if out is None else out.unionByName(part)
+    return _checked(out, paths, business, {path: "no header line" for path in paths if not headers.get(path)})
 
 
 def export_csv(df: DataFrame, path: str) -> None:
@@ -197,21 +222,17 @@ def read_csv_export(spark: SparkSession, path: str, schema: StructType) -> DataF
 
 def read_jsonl_feed(spark: SparkSession, paths: list[str], business: StructType,
                     load_times: dict[str, _dt.datetime] | None = None,
-                    default_time=None) -> tuple[DataFrame, list[str]]:
-    """Rows of JSON Lines files as text fields, with lineage.
+                    default_time=None) -> FeedFiles:
+    """JSON Lines files as text fields, with lineage.
 
     Fields are read as declared names (unknown fields ignored, absent ones
-    NULL). Returns (rows of good files, names of files with a malformed line
-    or an uncastable value).
+    NULL). A file with a malformed line or an uncastable value is bad.
     """
     text_schema = StructType([StructField(f.name, StringType(), True) for f in business.fields]
                              + [StructField(_CORRUPT, StringType(), True)])
     df = (spark.read.schema(text_schema).option("mode", "PERMISSIVE")
           .option("columnNameOfCorruptRecord", _CORRUPT).option("encoding", "UTF-8").json(paths))
-    df = _stamped(df, load_times, default_time)
-    bad = F.col(_CORRUPT).isNotNull() | bad_value(df, business)
-    good, bad_files = _split_good(df, bad)
-    return good.drop(_CORRUPT), bad_files
+    return _checked(_stamped(df, load_times, default_time), paths, business, {})
 
 
 def export_jsonl(df: DataFrame, path: str) -> None:
@@ -231,27 +252,30 @@ def read_jsonl_export(spark: SparkSession, path: str, schema: StructType) -> Dat
 
 # ---- ingesting into the warehouse -----------------------------------------------
 
-def ingest_files(wh, feed, path: str | list[str], load_times: dict[str, _dt.datetime] | None = None,
-                 default_time=None, fmt: str = "csv", multi_line: bool = False,
-                 null_markers: tuple[str, ...] = ()) -> int:
+def read_feed(spark: SparkSession, feed, paths: list[str], load_times: dict[str, _dt.datetime] | None = None,
+              default_time=None, fmt: str = "csv", multi_line: bool = False,
+              null_markers: tuple[str, ...] = ()) -> FeedFiles:
+    """The files of a feed (paths from ``list_files``) in its format; the load time is that of ``load_times`` by file name, else ``default_time``, else now."""
+    if default_time is None:
+        default_time = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+    if fmt == "csv":
+        return read_csv_feed(spark, paths, feed.business, load_times, default_time, multi_line=multi_line, null_markers=null_markers)
+    return read_jsonl_feed(spark, paths, feed.business, load_times, default_time)
+
+
+def ingest_files(wh, feed, path: str | list[str], **options) -> int:
     """Append every file under ``path``, or each of a list of files, to the feed's raw table; compressed ones too.
 
-    Each file is stamped with its load time (from ``load_times`` by file name,
-    else ``default_time``, else now) and its base name. Good files are
-    appended in one write; then ``LoadFailed`` is raised if any file was
-    rejected. Returns the number of files appended.
+    ``options`` are those of ``read_feed``. Good files are appended in one
+    write; then ``LoadFailed`` is raised if any file was rejected. Returns the
+    number of files appended. ``plans.landing`` also remembers what it loaded.
     """
-    if default_time is None:
-        default_time = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-    files = path if isinstance(path, list) else list_files(wh.spark, path)
+    files = [f for p in (path if isinstance(path, list) else [path]) for f in list_files(wh.spark, p)]
     if not files:
         return 0
-    if fmt == "csv":
-        rows, bad = read_csv_feed(wh.spark, files, feed.business, load_times, default_time,
-                                  multi_line=multi_line, null_markers=null_markers)
-    else:
-        rows, bad = read_jsonl_feed(wh.spark, files, feed.business, load_times, default_time)
-    wh.append(rows, "raw", feed.raw_table)
-    if bad:
-        raise LoadFailed(bad, "malformed line or value that does not cast")
-    return len(files) - len(bad)
+    found = read_feed(wh.spark, feed, files, **options)
+    if found.rows is not None:
+        wh.append(found.rows, "raw", feed.raw_table)
+    if found.bad:
+        raise LoadFailed(sorted(path.rsplit("/", 1)[-1] for path in found.bad), ", ".join(sorted(set(found.bad.values()))))
+    return len(found.counts)

@@ -6,7 +6,8 @@ Layers are catalog databases (``source``, ``raw``, ``staging``, ``meta``,
 - **append** (raw history): bind the batch to the table's columns by name,
   cast with errors raised, stamp load time and file name, and add the rows in
   one write job. A failed cast fails the job before its commit, so a batch is
-  added whole or not at all; an empty batch adds nothing.
+  added whole or not at all; an empty batch adds nothing. ``append_load`` adds
+  rows as a folder of their own, which shows up in one step.
 - **replace** (source extract): write the new content to a fresh version
   folder, then point the table at it. An empty frame keeps the old rows.
 - **reload** (staging and marts): the same switch, but an empty frame does
@@ -25,6 +26,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -92,7 +94,7 @@ class Warehouse:
         self._mkdirs(path)
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name(layer, table)} ({_ddl(schema)}) "
-            f"USING parquet LOCATION '{path}'"
+            f"USING parquet OPTIONS (recursiveFileLookup 'true') LOCATION '{path}'"
         )
         return True
 
@@ -152,7 +154,11 @@ class Warehouse:
 
     def snapshot(self, layer: str, table: str) -> DataFrame:
         """The table's current version, pinned: later switches do not affect it."""
-        return self.spark.read.schema(self.schema(layer, table)).parquet(self.location(layer, table))
+        return self._rows_in(self.location(layer, table), self.schema(layer, table))
+
+    def _rows_in(self, path: str, schema: StructType) -> DataFrame:
+        """Rows of a version folder, those of loads in its sub-folders included."""
+        return self.spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(path)
 
     # ---- writing -----------------------------------------------------------
     def append(self, df: DataFrame, layer: str, table: str, load_time=None,
@@ -166,6 +172,26 @@ class Warehouse:
             batch = batch.withColumn("source_file", F.lit(source_file))
         conform(batch, target).write.mode("append").insertInto(self.name(layer, table))
 
+    def append_load(self, df: DataFrame, layer: str, table: str, load: str, before_commit: Callable[[], None] = lambda: None) -> None:
+        """Append rows that become visible all at once, as the sub-folder ``load`` of the table.
+
+        The rows are first written to a folder whose name starts with an
+        underscore, which readers skip; renaming it is the commit. A job that
+        stops earlier leaves no visible row. ``before_commit`` runs in between.
+        """
+        place = self.location(layer, table).rstrip("/")
+        conform(df, self.schema(layer, table)).write.mode("errorifexists").parquet(f"{place}/_{load}")
+        before_commit()
+        fs, hidden = self._fs(f"{place}/_{load}")
+        if not fs.rename(hidden, self._fs(f"{place}/{load}")[1]):
+            raise OSError(f"could not commit {place}/{load}")
+        self.spark.sql(f"REFRESH TABLE {self.name(layer, table)}")
+
+    def loads(self, layer: str, table: str) -> set[str]:
+        """Names of the committed loads in the table's current version."""
+        fs, place = self._fs(self.location(layer, table))
+        return {s.getPath().getName() for s in fs.listStatus(place) if s.isDirectory() and not s.getPath().getName().startswith("_")}
+
     def _write_version(self, df: DataFrame, layer: str, table: str) -> tuple[str, int]:
         """Write a new version folder; returns its path and its row count,
         counted by the write job itself (no second pass)."""
