@@ -106,20 +106,22 @@ def components(links: DataFrame, purpose: str) -> DataFrame:
     of rounds grows with the logarithm of the longest path. Each round is
     stored; no group of links meets in one Python task or on the driver.
     """
-    edges = stored(links.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct(), purpose)
-    before = None
-    while True:
-        both = edges.union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        least = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
-        hung = both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
-        hung = hung.where("u <> v").distinct()
-        least = hung.groupBy("u").agg(F.min("v").alias("m"))
-        joined = hung.join(least, "u")
-        edges = stored(
-            joined.where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))
-            .union(least.select("u", F.col("m").alias("v"))).distinct(), purpose)
-        now = tuple(edges.agg(F.count("*"), F.bit_xor(F.xxhash64("u", "v")), F.countDistinct("u")).first())
-        if now == before and now[0] == now[2]:
-            roots = edges.select(F.col("u").alias("node"), F.col("v").alias("root"))
-            return roots.union(edges.select(F.col("v").alias("node"), F.col("v").alias("root")).distinct())
-        before = now
+    # A node with very many links is dealt to several tasks, even if that takes one more shuffle.
+    with settings(links.sparkSession, spark__sql__adaptive__forceOptimizeSkewedJoin="true"):
+        edges = stored(links.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct(), purpose)
+        before = None
+        while True:
+            both = edges.union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+            least = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
+            hung = both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+            hung = hung.where("u <> v").distinct()
+            least = hung.groupBy("u").agg(F.min("v").alias("m"))
+            joined = hung.join(least, "u")
+            edges = stored(
+                joined.where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+                .union(least.select("u", F.col("m").alias("v"))).distinct(), purpose)
+            now = tuple(edges.agg(F.count("*"), F.bit_xor(F.xxhash64("u", "v")), F.countDistinct("u")).first())
+            if now == before and now[0] == now[2]:
+                roots = edges.select(F.col("u").alias("node"), F.col("v").alias("root"))
+                return roots.union(edges.select(F.col("v").alias("node"), F.col("v").alias("root")).distinct())
+            before = now
