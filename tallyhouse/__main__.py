@@ -112,7 +112,7 @@ def main(argv: list[str] | None = None) -> int:
         elif args.command == "marts":
             marts.build_marts(wh).show(truncate=False)
         else:
-            quality.enforce(quality.constraint_suite(quality.published_models(wh))).show(truncate=False)
+            quality.check_published(wh).show(truncate=False)
     except quality.ConstraintTestsFailed as failed:
         failed.report.show(truncate=False)
         print(failed, file=sys.stderr)

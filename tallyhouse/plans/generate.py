@@ -228,19 +228,17 @@ def gen_payments(spark: SparkSession, n: int = 1000, seed: int = DEFAULT_SEED, a
 
 # ---- runners: as many rows as the stored tables hold keys -------------------------
 
-def _key_count(df: DataFrame, key: str) -> int:
-    return df.agg(F.count_distinct(key)).first()[0]
+def _size(spark: SparkSession, folder: str, table: str, key: str) -> int:
+    """Distinct keys of one stored table."""
+    return load_inputs(spark, folder).by_table()[table].agg(F.count_distinct(key)).first()[0]
 
 
-def _sizes(spark: SparkSession, folder: str) -> dict[str, int]:
-    inputs = load_inputs(spark, folder)
-    return {
-        "customers": _key_count(inputs.raw_customers, "customer_id"),
-        "products": _key_count(inputs.raw_products, "product_id"),
-        "orders": _key_count(inputs.source_orders, "order_id"),
-        "events": _key_count(inputs.raw_web_events, "event_id"),
-        "payments": _key_count(inputs.raw_payments, "payment_id"),
-    }
+def _customers(spark: SparkSession, folder: str) -> DataFrame:
+    return gen_customers(spark, _size(spark, folder, "raw_customers", "customer_id"))
+
+
+def _products(spark: SparkSession, folder: str) -> DataFrame:
+    return gen_products(spark, _size(spark, folder, "raw_products", "product_id"))
 
 
 def _export_csv(df: DataFrame, name: str) -> DataFrame:
@@ -251,21 +249,16 @@ def _export_csv(df: DataFrame, name: str) -> DataFrame:
 
 def gen_customers_at(spark: SparkSession, folder: str) -> DataFrame:
     """As many customers as ``folder`` holds, exported as CSV and read back."""
-    n = _sizes(spark, folder)["customers"]
-    return _export_csv(gen_customers(spark, n), "customers")
+    return _export_csv(_customers(spark, folder), "customers")
 
 
 def gen_products_at(spark: SparkSession, folder: str) -> DataFrame:
     """As many products as ``folder`` holds, exported as CSV and read back."""
-    n = _sizes(spark, folder)["products"]
-    return _export_csv(gen_products(spark, n), "products")
+    return _export_csv(_products(spark, folder), "products")
 
 
 def _generated_orders(spark: SparkSession, folder: str) -> DataFrame:
-    sizes = _sizes(spark, folder)
-    customers = gen_customers(spark, sizes["customers"])
-    products = gen_products(spark, sizes["products"])
-    return gen_orders(customers, products, sizes["orders"])
+    return gen_orders(_customers(spark, folder), _products(spark, folder), _size(spark, folder, "source_orders", "order_id"))
 
 
 def gen_orders_at(spark: SparkSession, folder: str) -> DataFrame:
@@ -286,9 +279,7 @@ def gen_shipping_at(spark: SparkSession, folder: str) -> DataFrame:
 
 def gen_web_events_at(spark: SparkSession, folder: str) -> DataFrame:
     """As many click events as ``folder`` holds, exported as JSON Lines and read back."""
-    sizes = _sizes(spark, folder)
-    events = gen_web_events(gen_customers(spark, sizes["customers"]), gen_products(spark, sizes["products"]),
-                            sizes["events"])
+    events = gen_web_events(_customers(spark, folder), _products(spark, folder), _size(spark, folder, "raw_web_events", "event_id"))
     path = fresh_folder(spark, "generated-web-events")
     files.export_jsonl(events, path)
     return files.read_jsonl_export(spark, path, events.schema)
@@ -296,5 +287,5 @@ def gen_web_events_at(spark: SparkSession, folder: str) -> DataFrame:
 
 def gen_payments_at(spark: SparkSession, folder: str) -> DataFrame:
     """As many payments as ``folder`` holds."""
-    return gen_payments(spark, _sizes(spark, folder)["payments"])
+    return gen_payments(spark, _size(spark, folder, "raw_payments", "payment_id"))
 

@@ -21,6 +21,8 @@ from tallyhouse import schemas
 from tallyhouse.functions.values import to_utc, utc_date
 from tallyhouse.operators.dedupe import keep_version
 from tallyhouse.plans import generate, marts, quality, staging
+from tallyhouse.session import fresh_folder
+from tallyhouse.sources.parted import PartedTable
 from tallyhouse.sources.tables import Inputs
 from tallyhouse.sources.warehouse import Warehouse, setup_warehouse
 
@@ -154,15 +156,7 @@ def full_refresh(wh: Warehouse, batches: list[Batch], as_of: _dt.datetime, run_k
         marts.build_marts(wh)
         if ledger:
             ledger.finish("build marts")
-    report = quality.constraint_suite(quality.published_models(wh))
-    rows = report.collect()
-    report = wh.spark.createDataFrame(rows, "model string, column_name string, test string, failures bigint, "
-                                            "passed boolean")
-    # Kept before a failed test ends the run, so that the figures outlive it.
-    wh.create_layers_if_needed("meta")
-    wh.create_table("meta", "constraint_results", report.schema)
-    wh.replace(report, "meta", "constraint_results")
-    return quality.enforce(report)
+    return quality.check_published(wh)
 
 
 def stage_orders_extract(wh: Warehouse, extract: DataFrame) -> DataFrame:
@@ -267,17 +261,13 @@ def replay_load_history(inputs: Inputs) -> DataFrame:
 
 # ---- upserting the order fact --------------------------------------------------
 
-def upsert_fact(fact: DataFrame, orders_clean: DataFrame, payments_clean: DataFrame, shipping_clean: DataFrame,
-                new_orders: DataFrame, new_payments: DataFrame, new_shipping: DataFrame) -> DataFrame:
-    """Merge a landed batch into an existing order fact by order id.
+#: Parts of the stored order fact; a batch rewrites those that its orders fall in.
+FACT_PARTS = 64
 
-    Orders touched by the batch (a new order row, or a new version of the
-    payment or shipment they point to) are recomputed from the staged tables;
-    touched orders that no longer survive staging are deleted; other fact rows
-    stay as stored. Merging the same batch again gives the same fact.
-    """
-    # The NULL order id is one key like any other (it stages as one row).
-    touched_orders = new_orders.select(F.col("order_id").alias("__o"))
+
+def touched_orders(orders_clean: DataFrame, new_orders: DataFrame, new_payments: DataFrame, new_shipping: DataFrame) -> DataFrame:
+    """Ids (``__o``) of the orders that a landed batch may change: those with a
+    new row, and those whose payment or shipment has a new version."""
     pay_ids = new_payments.where(F.col("payment_id").isNotNull()).select(F.col("payment_id").alias("__p")).distinct()
     ship_ids = new_shipping.where(F.col("shipping_id").isNotNull()).select(
         F.col("shipping_id").alias("__s")).distinct()
@@ -285,8 +275,17 @@ def upsert_fact(fact: DataFrame, orders_clean: DataFrame, payments_clean: DataFr
         F.col("order_id").alias("__o"))
     via_ship = orders_clean.join(ship_ids, F.col("shipping_id") == F.col("__s"), "left_semi").select(
         F.col("order_id").alias("__o"))
-    touched = touched_orders.unionByName(via_pay).unionByName(via_ship).distinct()
-    # Both sides hold one row per order id, so the null-safe match is not skewed.
+    return new_orders.select(F.col("order_id").alias("__o")).unionByName(via_pay).unionByName(via_ship).distinct()
+
+
+def upsert_fact(fact: DataFrame, orders_clean: DataFrame, payments_clean: DataFrame, shipping_clean: DataFrame,
+                touched: DataFrame) -> DataFrame:
+    """``fact`` with the touched orders (``__o``) recomputed from the staged tables.
+
+    Touched orders that no longer survive staging are deleted; other fact rows
+    stay as stored. Doing it again gives the same fact.
+    """
+    # Both sides hold one row per order id (NULL is one key like any other), so the null-safe match is not skewed.
     same = F.col("order_id").eqNullSafe(F.col("__o"))
     affected_orders = orders_clean.join(touched, same, "left_semi")
     recomputed = marts.fact_orders(affected_orders, payments_clean, shipping_clean)
@@ -294,15 +293,31 @@ def upsert_fact(fact: DataFrame, orders_clean: DataFrame, payments_clean: DataFr
     return kept.select(*marts.FACT_COLUMNS).unionByName(recomputed.select(*marts.FACT_COLUMNS))
 
 
+def parted_fact(wh: Warehouse) -> PartedTable:
+    """``mart.fact_orders`` in parts by a hash of the order id. A fact that was published whole is cut into parts first."""
+    schema = marts.fact_orders(*(wh.table("staging", t) for t in ("orders_clean", "payments_clean", "shipping_clean"))).schema
+    fact = PartedTable(wh, "fact_orders", schema, f"pmod(xxhash64(order_id), {FACT_PARTS})")
+    if wh.exists("mart", "fact_orders") and not wh.is_view("mart", "fact_orders"):
+        fact.replace(wh.snapshot("mart", "fact_orders"))
+    return fact
+
+
 def upsert_stored_fact(wh: Warehouse, new_orders: DataFrame, new_payments: DataFrame,
                        new_shipping: DataFrame) -> DataFrame:
-    """Merge a batch into ``mart.fact_orders`` using the current staging tables,
-    and store the result in one switch."""
-    merged = upsert_fact(
-        wh.snapshot("mart", "fact_orders"), wh.snapshot("staging", "orders_clean"),
-        wh.snapshot("staging", "payments_clean"), wh.snapshot("staging", "shipping_clean"),
-        new_orders, new_payments, new_shipping)
-    return wh.publish_table(merged, "fact_orders")
+    """Merge a landed batch into ``mart.fact_orders``, using the current staging tables.
+
+    Only the parts that hold touched orders are read and rewritten; readers see
+    the fact before the batch or after it.
+    """
+    fact = parted_fact(wh)
+    orders, payments, shipping = (wh.snapshot("staging", t) for t in ("orders_clean", "payments_clean", "shipping_clean"))
+    path = fresh_folder(wh.spark, "touched-orders")
+    touched_orders(orders, new_orders, new_payments, new_shipping).write.parquet(path)
+    touched = wh.spark.read.schema("__o string").parquet(path)
+    parts = [r.part for r in touched.select(F.col("__o").alias("order_id")).select(fact.part().alias("part")).distinct().collect()]
+    if parts:
+        fact.replace(upsert_fact(fact.read(parts), orders, payments, shipping, touched), parts)
+    return fact.read()
 
 
 # ---- runners over a folder of stored input tables ---------------------------

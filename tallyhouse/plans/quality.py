@@ -16,6 +16,7 @@ side before any shuffle.
 from __future__ import annotations
 
 import datetime as _dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,8 @@ from tallyhouse.plans import marts, staging
 from tallyhouse.plans.common import run_clock
 from tallyhouse.sources.tables import Inputs, load_inputs
 
+log = logging.getLogger(__name__)
+
 # The tested models: (model, key column).
 KEY_TESTS = [
     ("stg_orders", "order_id"),
@@ -38,6 +41,9 @@ RELATIONSHIPS = [
     ("product_id", "dim_products", "product_id"),
 ]
 
+#: The meta table that holds the latest report of the constraint tests.
+RESULTS = "constraint_results"
+
 
 class ConstraintTestsFailed(RuntimeError):
     """Raised after publishing when a constraint test fails; carries the report."""
@@ -188,10 +194,9 @@ def orphan_fact_rows(models: dict[str, DataFrame]) -> DataFrame:
 
 def constraint_suite(models: dict[str, DataFrame]) -> DataFrame:
     """The ten tests: (model, column_name, test, failures, passed)."""
-    keys = _models(models).cache()
+    tests = F.map_from_arrays(F.array(F.lit("not_null"), F.lit("unique")), F.array("nulls", "repeated"))
     rows = _union([
-        keys.select("model", "column_name", F.lit("not_null").alias("test"), F.col("nulls").alias("failures")),
-        keys.select("model", "column_name", F.lit("unique").alias("test"), F.col("repeated").alias("failures")),
+        _models(models).select("model", "column_name", F.explode(tests).alias("test", "failures")),
         relationship_test(models).select("model", "column_name", F.lit("relationships").alias("test"), "failures"),
     ])
     return rows.withColumn("passed", F.col("failures") == 0)
@@ -206,6 +211,20 @@ def enforce(report: DataFrame) -> DataFrame:
     return report
 
 
+def check_published(wh) -> DataFrame:
+    """Run the ten tests on the published models and end in an error if any fails.
+
+    The report is stored as ``meta.constraint_results`` first, so it can be
+    read after the error. Nothing published is rolled back.
+    """
+    rows = constraint_suite(published_models(wh)).collect()
+    report = wh.spark.createDataFrame(rows, "model string, column_name string, test string, failures bigint, passed boolean")
+    wh.create_layers_if_needed("meta")
+    wh.create_table("meta", RESULTS, report.schema)
+    wh.replace(report, "meta", RESULTS)
+    return enforce(report)
+
+
 def models_from(inputs: Inputs) -> dict[str, DataFrame]:
     """The tested models computed (lazily) from the input tables."""
     st = staging.staged(inputs)
@@ -278,14 +297,20 @@ def orphan_fact_rows_at(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def constraint_suite_at(spark: SparkSession, folder: str) -> DataFrame:
-    """Stage and publish the tables of ``folder``, then run the ten tests on
-    the published models and return their report (see ``enforce``)."""
+    """Stage and publish the tables of ``folder``, then test what is published.
+
+    Returns the stored report, whether or not a failed test ended the job.
+    """
     from tallyhouse.plans.common import default_warehouse
 
     wh = default_warehouse(spark)
     staging.rebuild_staging(wh, load_inputs(spark, folder))
     marts.build_marts(wh)
-    return constraint_suite(published_models(wh))
+    try:
+        check_published(wh)
+    except ConstraintTestsFailed as failed:
+        log.warning("%s", failed)
+    return wh.snapshot("meta", RESULTS)
 
 
 def published_models(wh) -> dict[str, DataFrame]:

@@ -72,7 +72,16 @@ class Warehouse:
                 return r[1]
         raise RuntimeError(f"no location for {layer}.{table}")
 
-    def _new_version(self, layer: str, table: str) -> str:
+    def is_view(self, layer: str, table: str) -> bool:
+        return self.spark.catalog.getTable(f"{self.db(layer)}.{table}").tableType == "VIEW"
+
+    def drop_unless_view(self, layer: str, table: str) -> None:
+        """Make the name free for a view; of a table, only the catalog entry goes."""
+        if self.exists(layer, table) and not self.is_view(layer, table):
+            self.spark.sql(f"DROP TABLE {self.name(layer, table)}")
+
+    def new_version(self, layer: str, table: str) -> str:
+        """The path of a new folder for the table's content."""
         stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
         return f"{self.root}/{layer}/{table}/v{stamp}-{uuid.uuid4().hex[:8]}"
 
@@ -90,7 +99,7 @@ class Warehouse:
         """
         if self.exists(layer, table):
             return False
-        path = self._new_version(layer, table)
+        path = self.new_version(layer, table)
         self._mkdirs(path)
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name(layer, table)} ({_ddl(schema)}) "
@@ -105,7 +114,9 @@ class Warehouse:
         entry (the old entry only is dropped; its files stay where they are).
         """
         self.create_layers_if_needed(layer)
-        if self.exists(layer, table):
+        if self.exists(layer, table) and self.is_view(layer, table):
+            self.spark.sql(f"DROP VIEW {self.name(layer, table)}")
+        elif self.exists(layer, table):
             have = [(f.name, f.dataType) for f in self.schema(layer, table).fields]
             if have == [(f.name, f.dataType) for f in schema.fields]:
                 return
@@ -154,6 +165,8 @@ class Warehouse:
 
     def snapshot(self, layer: str, table: str) -> DataFrame:
         """The table's current version, pinned: later switches do not affect it."""
+        if self.is_view(layer, table):  # a view's files are settled when it is looked up
+            return self.table(layer, table)
         return self._rows_in(self.location(layer, table), self.schema(layer, table))
 
     def _rows_in(self, path: str, schema: StructType) -> DataFrame:
@@ -189,14 +202,18 @@ class Warehouse:
 
     def loads(self, layer: str, table: str) -> set[str]:
         """Names of the committed loads in the table's current version."""
-        fs, place = self._fs(self.location(layer, table))
-        return {s.getPath().getName() for s in fs.listStatus(place) if s.isDirectory() and not s.getPath().getName().startswith("_")}
+        return set(self.folders_in(self.location(layer, table)))
+
+    def folders_in(self, path: str) -> list[str]:
+        """Names of the visible sub-folders of a folder."""
+        fs, place = self._fs(path)
+        return [s.getPath().getName() for s in fs.listStatus(place) if s.isDirectory() and not s.getPath().getName().startswith("_")]
 
     def _write_version(self, df: DataFrame, layer: str, table: str) -> tuple[str, int]:
         """Write a new version folder; returns its path and its row count,
         counted by the write job itself (no second pass)."""
         target = self.schema(layer, table)
-        path = self._new_version(layer, table)
+        path = self.new_version(layer, table)
         counter = Observation(f"rows_{layer}_{table}_{uuid.uuid4().hex[:6]}")
         conform(df, target).observe(counter, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
         return path, int(counter.get.get("rows", 0))
@@ -208,7 +225,7 @@ class Warehouse:
 
     def start_empty_version(self, layer: str, table: str) -> str:
         """Point the table at a new, empty version folder (no job runs)."""
-        path = self._new_version(layer, table)
+        path = self.new_version(layer, table)
         self._mkdirs(path)
         self._point_to(layer, table, path, 0)
         return path

@@ -116,13 +116,42 @@ def test_upsert_equals_rebuild(spark, sf001):
     new = (inputs.source_orders.where(F.col("updated_at") >= cut),
            inputs.raw_payments.where(F.col("ingestion_ts") >= cut),
            inputs.raw_shipping.where(F.col("ingestion_ts") >= cut))
-    merged = jobs.upsert_fact(f0, st["orders_clean"], st["payments_clean"], st["shipping_clean"], *new)
+    touched = jobs.touched_orders(st["orders_clean"], *new)
+    merged = jobs.upsert_fact(f0, st["orders_clean"], st["payments_clean"], st["shipping_clean"], touched)
     full = marts.fact_orders(st["orders_clean"], st["payments_clean"], st["shipping_clean"])
     assert normalize(merged.collect()) == normalize(full.collect())
-    twice = jobs.upsert_fact(merged, st["orders_clean"], st["payments_clean"], st["shipping_clean"], *new)
+    twice = jobs.upsert_fact(merged, st["orders_clean"], st["payments_clean"], st["shipping_clean"], touched)
     assert normalize(twice.collect()) == normalize(full.collect())
 
 
+def test_a_small_batch_rewrites_only_its_parts(spark, sf0001, scratch_dir):
+    from tallyhouse.plans import marts
+
+    wh = new_wh(spark, scratch_dir)
+    inputs = load_inputs(spark, sf0001)
+    staging.rebuild_staging(wh, inputs)
+    marts.build_marts(wh)
+    before = jobs.parted_fact(wh).folders()
+    running = wh.snapshot("mart", "fact_orders")
+    rows = normalize(running.collect())
+    # One order gets a new payment status; one, which is new, is made up for the test.
+    paid = inputs.raw_payments.where("payment_id = 'PAY' || substr('{0}', 2)".format(
+        wh.table("staging", "orders_clean").join(wh.table("staging", "payments_clean").select("payment_id"), "payment_id").agg(F.min("order_id")).first()[0]))
+    paid = paid.limit(1).withColumns({"payment_status": F.lit("refunded"), "ingestion_ts": F.lit(dt.datetime(2027, 1, 1)).cast("timestamp_ntz"), "amount_paid": F.lit(1).cast("decimal(12,2)")})
+    order = inputs.source_orders.where("quantity > 0").limit(1).withColumn("order_id", F.lit("ONEW"))
+    later = load_inputs(spark, sf0001)
+    later.raw_payments, later.source_orders = inputs.raw_payments.union(paid), inputs.source_orders.union(order)
+    staging.rebuild_staging(wh, later)
+    merged = jobs.upsert_stored_fact(wh, order, paid, inputs.raw_shipping.limit(0))
+    after = jobs.parted_fact(wh).folders()
+    assert 1 <= sum(before.get(part) != folder for part, folder in after.items()) <= 3 < len(after)
+    want = normalize(marts.fact_orders(*(wh.table("staging", t) for t in ("orders_clean", "payments_clean", "shipping_clean"))).collect())
+    assert normalize(merged.collect()) == normalize(wh.table("mart", "fact_orders").collect()) == want != rows
+    assert normalize(running.collect()) == rows  # a reader that had begun still sees the fact as it was
+    marts.build_marts(wh)  # the fact can be published whole again
+    assert normalize(wh.table("mart", "fact_orders").collect()) == want
+
+
 def test_publishing_follows_new_columns(spark, scratch_dir):
     wh = Warehouse(spark, scratch_dir + "/wh3", prefix=f"d{uuid.uuid4().hex[:6]}_")
     wh.publish_table(spark.createDataFrame([(1, "a")], "x int, y string"), "t")

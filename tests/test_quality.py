@@ -31,11 +31,14 @@ def test_check_matches_reference(spark, request, folder, name):
 
 
 def test_constraint_suite_after_publishing(spark, sf001):
+    from tallyhouse.plans.common import default_warehouse
+
     report = quality.constraint_suite_at(spark, sf001)
     assert_same(report, sf001, "constraint_suite")
-    if report.where("not passed").count():
-        with pytest.raises(quality.ConstraintTestsFailed):
-            quality.enforce(report)
+    # The stored tables hold NULL keys: the job ends in an error, and its report stays readable.
+    with pytest.raises(quality.ConstraintTestsFailed):
+        quality.check_published(default_warehouse(spark))
+    assert_same(default_warehouse(spark).table("meta", quality.RESULTS), sf001, "constraint_suite")
 
 
 def test_hand_made_counts(spark):
