@@ -30,7 +30,8 @@ SAMPLE = 20_000
 SUPPORT, LEAST_WEIGHT = 3, 1.5
 #: Least log-likelihood ratio (G) of a term between toxic and clean texts; chance reaches it about once in 100,000 words.
 SIGNIFICANT = 20
-TERMS = 5_000
+#: Letters of the shortest and the longest word starts that are counted besides whole words.
+STARTS = 4, 30
 #: Clean texts added to those that a term occurs in, so that rare words don't pass for terms.
 DOUBT = 3
 #: Words looked at on either side of a hit.
@@ -40,7 +41,7 @@ REPORTING = frozenset("said says wrote called word term quote quoted insult slur
 QUOTES = "\"'“”„«»‘’"
 #: Share of a hit's weight that stays in a quotation or mention, and the weight of a misspelled hit.
 QUOTED, MISSPELLED = 0.3, 0.75
-REMEMBERED = 1_000_000
+REMEMBERED = 300_000
 PARTS = re.compile(r"[^\W_][\w@$!]*[^\W_]|[^\W_]+")
 #: Log odds against toxicity where no term is found.
 PRIOR = 2.2
@@ -126,18 +127,19 @@ class Lexicon:
 
 
 def learned_terms(labelled: DataFrame) -> list[Term]:
-    """Terms from rows with ``text``, ``lang`` and ``toxic`` (0 or 1); at most ``TERMS`` of them, the most frequent first.
+    """Terms from rows with ``text``, ``lang`` and ``toxic`` (0 or 1), the most frequent first.
 
-    Every start of a word, from four letters on, counts once for each toxic
-    document. A start that occurs in toxic texts of a language significantly
+    Every word and every start of one, from four letters on, counts once for
+    each toxic document; of very long words, only the first 30 starts and the
+    whole. A start that occurs in toxic texts of a language significantly
     more often than in its clean ones is a term, however few of all toxic texts
     are in that language. Where one word makes up its use, the word is the
     term, else the longest start that keeps nearly all of it.
     """
     texts = labelled.select("toxic", F.coalesce("lang", F.lit("")).alias("lang"), F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+")).alias("words")).withColumn(
         "text_no", F.xxhash64("words"))
-    words = texts.select("toxic", "lang", "text_no", F.explode("words").alias("word")).where("length(word) between 4 and 30")
-    lengths = F.explode(F.sequence(F.lit(4), F.length("word"))).alias("n")
+    words = texts.select("toxic", "lang", "text_no", F.explode("words").alias("word")).where("word <> ''")
+    lengths = F.expr("explode(array_distinct(array_append(filter(sequence({}, {}), n -> n < length(word)), length(word)))) as n".format(*STARTS))
     start = F.expr("left(word, n)").alias("start")
     whole = F.when(F.length("word") == F.col("n"), F.col("text_no"))
     in_toxic = words.where("toxic = 1").select("*", lengths).groupBy("lang", start).agg(
@@ -156,7 +158,7 @@ def learned_terms(labelled: DataFrame) -> list[Term]:
     surprise = 2 * (F.col("toxic") * F.log(F.col("toxic") / (spread * F.col("toxic_texts")))
                     + F.when(F.col("clean") > 0, F.col("clean") * F.log(F.col("clean") / (spread * F.col("clean_texts")))).otherwise(0))
     kept = counted.withColumn("weight", weight).where((F.col("weight") >= LEAST_WEIGHT) & (surprise >= SIGNIFICANT))
-    found = {(r.lang, r.start): r for r in kept.orderBy(F.desc("toxic"), "start", "lang").limit(TERMS * 8).collect()}
+    found = {(r.lang, r.start): r for r in kept.orderBy(F.desc("toxic"), "start", "lang").collect()}
     longer = defaultdict(list)
     for (lang, text), row in found.items():
         longer[lang, text[:-1]].append(row)
@@ -169,7 +171,7 @@ def learned_terms(labelled: DataFrame) -> list[Term]:
             best = nearly_all[0]
         term = Term(best.start, float(best.weight), best.whole < 0.9 * best.toxic, rate=float(best.rate))
         terms[term.text] = max(term, terms.get(term.text, term), key=lambda t: t.weight)
-    chosen = list(terms.values())[:TERMS]
+    chosen = list(terms.values())
 
     def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lexicon = Lexicon(chosen)
