@@ -4,12 +4,13 @@ Each source's documents queue in shuffled order. A document's virtual finish
 time is the number of words its source has sent once the document is through,
 divided by the source's weight. Sorted by finish time, the queues interleave
 in proportion to the weights; the mix ends where the budget is used up. A
-source may be read more than once; past that it leaves its share to the others.
+source may be read more than once; past that it has nothing left to send, and
+its share goes to the others.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.common import WORD, range_sorted, running_total, shuffle_partitions, stored, table
@@ -62,24 +63,44 @@ def queued(docs: DataFrame, **parameters) -> DataFrame:
     return running_total(ranged, order, F.col("size"), "sent", by=("source_key",)).join(targets(ranged, **parameters), "source_key")
 
 
-def served(reading: int):
-    """Words that the mix takes from a document in one reading of its source (0 is the first)."""
-    left = F.floor("target") - F.col("source_size") * reading - F.col("sent")
-    return F.greatest(F.lit(0), F.least("size", left)).cast("long")
+def finish(reading: int) -> Column:
+    """Virtual finish time of a document in one reading of its source (0 is the first)."""
+    return (F.col("source_size") * reading + F.col("sent") + F.col("size")) / F.col("weight")
 
 
-def mixed(docs: DataFrame, passes: int = PASSES, **parameters) -> DataFrame:
+def taken(queue: DataFrame, budget: float = BUDGET, passes: int = PASSES) -> list[Column]:
+    """Words that the mix takes from a document in each reading of its source, as columns over ``queue``.
+
+    All readings of all documents are sorted by finish time and summed up; the
+    mix ends with the one that uses up the budget, which may be read in part.
+    """
+    total = (queue.agg(F.sum("size")).first()[0] or 0)
+    order = ["finish", "draw"]
+    entries = queue.where("size > 0").select("size", "draw", F.explode(F.array(*map(finish, range(passes)))).alias("finish"))
+    sorted_out = running_total(range_sorted(entries, order, "mix-order"), order, F.col("size"), "before")
+    last = sorted_out.where(F.col("before") < int(total * budget)).agg(F.max(F.struct(*order, "before")).alias("last")).first().last
+    if last is None:
+        return [F.lit(0).cast("long")] * passes
+    end = F.struct(F.lit(last.finish).alias("finish"), F.lit(last.draw).alias("draw"))
+
+    def words(reading: int) -> Column:
+        place = F.struct(finish(reading).alias("finish"), F.col("draw"))
+        in_part = F.least("size", F.lit(int(total * budget) - last.before))
+        return F.when(place < end, F.col("size")).when(place == end, in_part).otherwise(0).cast("long")
+
+    return list(map(words, range(passes)))
+
+
+def mixed(docs: DataFrame, budget: float = BUDGET, passes: int = PASSES, **parameters) -> DataFrame:
     """The mix as rows of ``docs`` in the order of their virtual finish times.
 
-    A document that the mix reads twice occurs twice. The one that a source
-    has under way when the budget ends is in if at least half of it was read.
-    Documents without words are not in the mix.
+    A document that the mix reads twice occurs twice. The one that is under way
+    when the budget ends is in if at least half of it was read. Documents
+    without words are not in the mix.
     """
-    readings = F.array(*[F.struct(
-        ((F.col("source_size") * n + F.col("sent") + F.col("size")) / F.col("weight")).alias("finish"),
-        served(n).alias("words")) for n in range(passes)])
-    places = stored(queued(docs, passes=passes, **parameters).select("draw", "size", readings.alias("readings")), "mix")
-    queue = places.select("draw", "size", F.explode("readings").alias("reading")).where(
+    places = stored(queued(docs, budget=budget, passes=passes, **parameters), "mix")
+    readings = F.array(*[F.struct(finish(n).alias("finish"), words.alias("words")) for n, words in enumerate(taken(places, budget, passes))])
+    queue = places.select("draw", "size", F.explode(readings).alias("reading")).where(
         "size > 0 and reading.words * 2 >= size").select("draw", "reading.finish")
     rows = docs.select(F.xxhash64(*docs.columns).alias("draw"), F.struct("*").alias("document"))
     if not places.groupBy("draw").count().where("count > 1").isEmpty():
@@ -91,5 +112,5 @@ def mixed(docs: DataFrame, passes: int = PASSES, **parameters) -> DataFrame:
 
 def mixed_words(spark: SparkSession, folder: str) -> DataFrame:
     """Words that the mix takes from every document, beside its source's size and target."""
-    rows = queued(table(spark, folder, "documents").select("doc_id", "text", "source"))
-    return rows.select("doc_id", "size", "source_size", "target", (served(0) + served(1)).alias("taken"))
+    rows = stored(queued(table(spark, folder, "documents").select("doc_id", "text", "source")), "mix")
+    return rows.select("doc_id", "size", "source_size", "target", sum(taken(rows), F.lit(0).cast("long")).alias("taken"))
