@@ -10,7 +10,9 @@ is reported as novel.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 import zstandard
@@ -30,7 +32,7 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 SENSITIVE = re.compile(r"passw(?:or)?d|pwd|secret|token|api.?key|bearer|credential|private.?key|authorization|signature", re.I | re.A)
 REACH = 60
 #: A string starts after an equals sign, as in NAME=value, and has such signs only as padding at its end.
-CANDIDATE = re.compile(r"(?<![@A-Za-z0-9+/_.~-])(?=[^\s\"'=]*[0-9])(?=[^\s\"'=]*[A-Za-z])[A-Za-z0-9+/_.~-]{16,}(?:=+(?![A-Za-z0-9+/_.~-]))?")
+CANDIDATE = re.compile(r"(?<![@A-Za-z0-9+/_.~-])[A-Za-z0-9+/_.~-]{16,}(?:=+(?![A-Za-z0-9+/_.~-]))?")
 #: Compressed bytes a sign from which a string is novel, and signs on either side that the dictionary takes in.
 NOVEL, SURROUNDINGS = 0.9, 2048
 IDENTIFIERS = b" ".join(
@@ -51,7 +53,8 @@ def find_spans(text: str) -> list[tuple[str, int, int]]:
     """Kind, start and end (exclusive, in code points) of all secrets, by start, then kind.
 
     Matches of one kind don't overlap; a pattern's match that is too short is
-    dropped as a whole. Novel strings lie outside all other spans.
+    dropped as a whole. Novel strings lie outside all other spans. The time
+    grows with the length of the text.
     """
     spans = [("hex", *m.span()) for m in HEX.finditer(text)]
     if "AKIA" in text:
@@ -59,17 +62,18 @@ def find_spans(text: str) -> list[tuple[str, int, int]]:
     low = text.lower()
     if any(word in low for word in ("passw", "secret", "token", "api")):
         spans += [("assign", *m.span()) for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
-    known, seen = list(spans), 0
-    for word in SENSITIVE.finditer(text):
-        for m in CANDIDATE.finditer(text, max(word.end(), seen)):
-            start, seen = m.start(), m.end()
-            if start > word.end() + REACH:
-                seen = start
-                break
-            if all(m.end() <= a or start >= b for _, a, b in known):
-                around = text[max(0, start - SURROUNDINGS) : start] + text[m.end() : m.end() + SURROUNDINGS]
-                if novelty(m[0], around) >= NOVEL:
-                    spans.append(("novel", *m.span()))
+    known = sorted((start, end) for _, start, end in spans)
+    starts, ends = [start for start, _ in known], list(accumulate((end for _, end in known), max))
+    words = [word.end() for word in SENSITIVE.finditer(text)]
+    for m in CANDIDATE.finditer(text) if words else ():
+        start, end = m.span()
+        before, word = bisect_left(starts, end), bisect_right(words, start)
+        if before and ends[before - 1] > start or not word or start > words[word - 1] + REACH:
+            continue  # known already, or no sensitive word close before it
+        if any(c.isdigit() for c in m[0]) and any(c.isalpha() for c in m[0]):
+            around = text[max(0, start - SURROUNDINGS) : start] + text[end : end + SURROUNDINGS]
+            if novelty(m[0], around) >= NOVEL:
+                spans.append(("novel", start, end))
     return sorted(spans, key=lambda span: (span[1], KINDS.index(span[0])))
 
 
