@@ -1,34 +1,26 @@
-"""Figures kept current from streamed staging: daily sales and hourly clicks.
+"""Daily sales and hourly click counts, kept current from streams.
 
-After every micro-batch only the groups the batch can change are revised:
+Every micro-batch updates the stored versions by day (``by_day``), and the days
+it changed are computed anew from all of their rows and replaced. That is an
+absolute revision, not an addition, so a batch applied again after a restart
+gives the same table, and a late row of any age revises the day it belongs to.
 
-- a group (hour or day) is *touched* when any stored version of a key in the
-  batch falls in it, which covers both where the key's chosen version was and
-  where it is now;
-- each touched group is recomputed in full from the keys that have any
-  version in it, deduplicated over those keys only, and replaces the group's
-  old row (a group left without rows disappears).
-
-The revision is absolute, not additive, so a batch applied again after a
-restart gives the same table, and a late row of any age revises the day or
-hour it belongs to. Key and group sets are broadcast only after a size check;
-the stored state is scanned but only the touched keys are shuffled.
-
-Daily sales count orders and their net revenue, which come from the order
-row alone, so payment and shipment batches (staged as they arrive) touch no
-day.
+Daily sales count orders and their net revenue, which come from the order row
+alone, so payment and shipment batches (staged as they arrive) touch no day.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import _parse_datatype_string
 
 from tallyhouse import schemas
-from tallyhouse.functions.values import gross_revenue
+from tallyhouse.functions.values import gross_revenue, utc_date
 from tallyhouse.plans import marts
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming import upserts
+from tallyhouse.streaming.by_day import RowsByDay
 
 DAILY_SALES_TABLE = "stream_daily_sales"
 HOURLY_TABLE = "stream_hourly_event_counts"
@@ -36,117 +28,68 @@ SALES_SCHEMA = "order_date date, total_orders bigint, total_revenue decimal(34,2
 HOURLY_SCHEMA = "window_start timestamp_ntz, event_type string, events bigint, sessions bigint, customers bigint"
 
 
-def _ensure(wh: Warehouse, *feeds: schemas.Feed) -> None:
-    for feed in feeds:
-        upserts.ensure_tables(wh, feed)
-
-
 def _ensure_figures(wh: Warehouse, table: str, ddl: str) -> None:
-    from pyspark.sql.types import _parse_datatype_string
-
     wh.create_layers_if_needed("mart")
     wh.create_table("mart", table, _parse_datatype_string(ddl))
 
 
-def _replace_groups(wh: Warehouse, table: str, group: str, touched: DataFrame, fresh: DataFrame,
-                    ordered: bool = False) -> DataFrame:
-    """The figures table with the touched groups' rows replaced by ``fresh``."""
+def _replace_days(wh: Warehouse, table: str, time: str, days: list[str], fresh: DataFrame) -> None:
+    """Put ``fresh`` in place of the figures of these days. The table has a few rows a day, in one sorted file."""
     current = wh.snapshot("mart", table)
-    kept = current.join(touched, F.col(group).eqNullSafe(F.col("__g")), "left_anti")
-    merged = kept.unionByName(fresh.select(*current.columns))
-    if ordered:
-        merged = merged.orderBy(F.asc_nulls_last(group)).coalesce(1)
-    return wh.reload(merged, "mart", table)
+    day = F.coalesce(F.to_date(time).cast("string"), F.lit("none"))
+    merged = current.where(~day.isin(days)).unionByName(fresh.select(*current.columns))
+    wh.reload(merged.orderBy(F.asc_nulls_last(time)).coalesce(1), "mart", table)
 
 
 # ---- daily sales ---------------------------------------------------------------------
 
-def _order_day():
-    return F.to_date("order_timestamp")
+def revise_daily_sales(wh: Warehouse, batch: DataFrame) -> list[str]:
+    """Take in a batch of orders; returns the days whose sales were revised (NULL dates as the day ``none``)."""
+    _ensure_figures(wh, DAILY_SALES_TABLE, SALES_SCHEMA)
 
+    def revise(rows: DataFrame, days: list[str]) -> None:
+        orders = rows.where(F.col("quantity") > 0).select(
+            "order_id", utc_date("order_timestamp").alias("order_date"), gross_revenue().alias("gross_revenue"))
+        _replace_days(wh, DAILY_SALES_TABLE, "order_date", days, marts.sales_figures(orders, "order_date"))
 
-def revise_daily_sales(wh: Warehouse, batch: DataFrame) -> DataFrame:
-    """Revise the days an orders batch can change (NULL date as one day)."""
-    feed = schemas.ORDERS
-    _ensure(wh, feed)
-    _ensure_figures(wh, DAILY_SALES_TABLE, SALES_SCHEMA)
-    keys = batch.select(F.col(feed.key).alias("__k"))
-    touched = upserts.rows_for_keys(wh, feed, keys).select(_order_day().alias("__g")).distinct()
-    state = wh.snapshot(upserts.LAYER, upserts.base_table(feed)).unionByName(upserts._log_rows(wh, feed))
-    in_touched = F.col("__d").eqNullSafe(F.col("__g"))
-    candidates = state.withColumn("__d", _order_day()).join(touched, in_touched, "left_semi") \
-        .select(F.col(feed.key).alias("__k"))
-    chosen = upserts.chosen_for_keys(wh, feed, candidates).withColumn("__d", _order_day())
-    orders = chosen.join(touched, in_touched, "left_semi").where(F.col("quantity") > 0) \
-        .select("order_id", F.col("__d").alias("order_date"), gross_revenue().alias("gross_revenue"))
-    fresh = marts.sales_figures(orders, "order_date")
-    return _replace_groups(wh, DAILY_SALES_TABLE, "order_date", touched, fresh, ordered=True)
+    return RowsByDay(wh, schemas.ORDERS, "order_timestamp").apply(batch, revise)
 
 
 def stream_daily_sales(wh: Warehouse, landed: dict[str, str], checkpoint_root: str,
                        files_per_batch: int = 8) -> DataFrame:
     """Apply landed orders, payments and shipments (paths by feed table name)
     and revise the days each order batch changes."""
-    _ensure(wh, schemas.ORDERS, schemas.PAYMENTS, schemas.SHIPPING)
     _ensure_figures(wh, DAILY_SALES_TABLE, SALES_SCHEMA)
-    for feed in (schemas.ORDERS, schemas.PAYMENTS, schemas.SHIPPING):
-        revise = (lambda batch, batch_id: revise_daily_sales(wh, batch)) if feed is schemas.ORDERS else None
-        upserts.run_until_caught_up(wh, feed, landed[feed.table], f"{checkpoint_root}/{feed.raw_table}",
-                                    files_per_batch, after_batch=revise)
+    upserts.run_batches(upserts.landed_stream(wh.spark, schemas.ORDERS, landed[schemas.ORDERS.table], files_per_batch),
+                        f"{checkpoint_root}/{schemas.ORDERS.raw_table}", lambda batch, _: revise_daily_sales(wh, batch))
+    for feed in (schemas.PAYMENTS, schemas.SHIPPING):
+        upserts.run_until_caught_up(wh, feed, landed[feed.table], f"{checkpoint_root}/{feed.raw_table}", files_per_batch)
     return wh.snapshot("mart", DAILY_SALES_TABLE)
 
 
-def publish_daily_sales(wh: Warehouse) -> DataFrame:
-    """Rebuild ``mart.stream_daily_sales`` in full from the streamed staging."""
-    _ensure(wh, schemas.ORDERS, schemas.PAYMENTS, schemas.SHIPPING)
-    fact = marts.fact_orders(upserts.staged_view(wh, schemas.ORDERS), upserts.staged_view(wh, schemas.PAYMENTS),
-                             upserts.staged_view(wh, schemas.SHIPPING))
-    return wh.publish_table(marts.daily_sales(fact).coalesce(1), DAILY_SALES_TABLE)
-
-
 # ---- hourly click counts ---------------------------------------------------------------
 
-def _hour():
-    return F.date_trunc("hour", F.col("event_timestamp")).cast("timestamp_ntz")
-
-
 def hourly_event_counts(events_clean: DataFrame) -> DataFrame:
     """Per (hour, event type): events, sessions and known customers."""
+    hour = F.date_trunc("hour", F.col("event_timestamp")).cast("timestamp_ntz")
     timed = events_clean.where(F.col("event_timestamp").isNotNull())
-    return timed.groupBy(_hour().alias("window_start"), "event_type").agg(
+    return timed.groupBy(hour.alias("window_start"), "event_type").agg(
         F.count(F.lit(1)).alias("events"),
         F.count_distinct("session_id").alias("sessions"),
         F.count_distinct("customer_id").alias("customers"),
     )
 
 
-def revise_hourly_counts(wh: Warehouse, batch: DataFrame) -> DataFrame:
-    """Revise the hours a click-event batch can change."""
-    feed = schemas.WEB_EVENTS
-    _ensure(wh, feed)
+def revise_hourly_counts(wh: Warehouse, batch: DataFrame) -> list[str]:
+    """Take in a batch of click events; returns the days whose hours were revised."""
     _ensure_figures(wh, HOURLY_TABLE, HOURLY_SCHEMA)
-    keys = batch.select(F.col(feed.key).alias("__k"))
-    touched = upserts.rows_for_keys(wh, feed, keys).where(F.col("event_timestamp").isNotNull()) \
-        .select(_hour().alias("__g")).distinct()
-    in_touched = F.col("__h") == F.col("__g")
-    state = wh.snapshot(upserts.LAYER, upserts.base_table(feed)).unionByName(upserts._log_rows(wh, feed))
-    candidates = state.where(F.col("event_timestamp").isNotNull()).withColumn("__h", _hour()) \
-        .join(touched, in_touched, "left_semi").select(F.col(feed.key).alias("__k"))
-    chosen = upserts.chosen_for_keys(wh, feed, candidates).where(F.col("event_timestamp").isNotNull()) \
-        .withColumn("__h", _hour()).join(touched, in_touched, "left_semi").drop("__h")
-    return _replace_groups(wh, HOURLY_TABLE, "window_start", touched, hourly_event_counts(chosen))
+    return RowsByDay(wh, schemas.WEB_EVENTS, "event_timestamp").apply(
+        batch, lambda rows, days: _replace_days(wh, HOURLY_TABLE, "window_start", days, hourly_event_counts(rows)))
 
 
 def stream_hourly_event_counts(wh: Warehouse, landed: str, checkpoint: str, files_per_batch: int = 8) -> DataFrame:
-    """Apply landed click events and revise the hours each batch changes."""
-    _ensure(wh, schemas.WEB_EVENTS)
+    """Apply landed click events and revise the hours of the days that each batch changes."""
     _ensure_figures(wh, HOURLY_TABLE, HOURLY_SCHEMA)
-    upserts.run_until_caught_up(wh, schemas.WEB_EVENTS, landed, checkpoint, files_per_batch,
-                                after_batch=lambda batch, batch_id: revise_hourly_counts(wh, batch))
+    upserts.run_batches(upserts.landed_stream(wh.spark, schemas.WEB_EVENTS, landed, files_per_batch), checkpoint,
+                        lambda batch, _: revise_hourly_counts(wh, batch))
     return wh.snapshot("mart", HOURLY_TABLE)
-
-
-def publish_hourly_counts(wh: Warehouse) -> DataFrame:
-    """Rebuild ``mart.stream_hourly_event_counts`` in full from the streamed events."""
-    _ensure(wh, schemas.WEB_EVENTS)
-    return wh.publish_table(hourly_event_counts(upserts.staged_view(wh, schemas.WEB_EVENTS)), HOURLY_TABLE)

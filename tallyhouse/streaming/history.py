@@ -1,79 +1,54 @@
 """Customer version history kept current from a stream of customer loads.
 
-Every micro-batch adds its loads (one row per customer and load time) to a
-log of stored loads; then only the customers the batch touches get their
-versions recomputed from all of their stored loads, and those customers'
-rows of ``mart.stream_customer_history`` are replaced. Because a customer's
-versions are always rebuilt from the full set of its loads, the result does
-not depend on the order in which loads arrive, and a batch applied again
-after a restart changes nothing.
+Loads and versions are stored in parts by a hash of the customer. Every
+micro-batch adds its loads (one row per customer and load time) to the parts of
+its customers, and the versions of these parts are computed anew from all of
+their loads. So the result doesn't depend on the order in which loads arrive, a
+batch applied again after a restart changes nothing, and other parts are neither
+read nor written.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import _parse_datatype_string
 
 from tallyhouse import schemas
 from tallyhouse.plans.history import customer_history
+from tallyhouse.sources.parted import PartedTable
 from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.streaming import upserts
 
 LOADS_TABLE = "stream_customer_loads"
 HISTORY_TABLE = "stream_customer_history"
 HISTORY_SCHEMA = ("customer_id string, first_name string, last_name string, email string, country string, "
                   "signup_date date, customer_segment string, valid_from timestamp_ntz, valid_to timestamp_ntz, "
                   "is_current boolean")
+#: Parts of the stored loads and of the history.
+PARTS = 32
 
 
-def _ensure(wh: Warehouse) -> None:
-    from pyspark.sql.types import _parse_datatype_string
-
-    wh.create_layers_if_needed("staging")
-    wh.create_layers_if_needed("mart")
-    wh.create_table("staging", LOADS_TABLE, schemas.RAW_CUSTOMERS)
-    wh.create_table("mart", HISTORY_TABLE, _parse_datatype_string(HISTORY_SCHEMA))
-
-
-def _stored_loads(wh: Warehouse) -> DataFrame:
-    return (wh.spark.read.schema(schemas.RAW_CUSTOMERS).option("recursiveFileLookup", "true")
-            .parquet(wh.location("staging", LOADS_TABLE)))
+def stored_history(wh: Warehouse) -> tuple[PartedTable, PartedTable]:
+    """The loads and the versions, with each customer in parts of the same name."""
+    by_customer = f"pmod(xxhash64(customer_id), {PARTS})"
+    return (PartedTable(wh, LOADS_TABLE, schemas.RAW_CUSTOMERS, by_customer, layer="staging"),
+            PartedTable(wh, HISTORY_TABLE, _parse_datatype_string(HISTORY_SCHEMA), by_customer))
 
 
-def apply_loads(wh: Warehouse, batch: DataFrame, batch_id: int | None = None) -> None:
-    """Add a batch's customer loads (copies merged) to the stored loads."""
-    _ensure(wh)
-    loads = batch.select(*schemas.RAW_CUSTOMERS.names).where(F.col("customer_id").isNotNull()) \
-        .dropDuplicates(["customer_id", "ingestion_ts"])
-    tag = "none" if batch_id is None else str(batch_id)
-    loads.write.mode("errorifexists").parquet(
-        f"{wh.location('staging', LOADS_TABLE).rstrip('/')}/batch={tag}-{uuid.uuid4().hex[:8]}")
-
-
-def revise_history(wh: Warehouse, batch: DataFrame) -> DataFrame:
-    """Rebuild the versions of the customers in ``batch`` from all their loads."""
-    _ensure(wh)
-    keys = batch.where(F.col("customer_id").isNotNull()).select(F.col("customer_id").alias("__k")).distinct()
-    loads = _stored_loads(wh).join(keys, F.col("customer_id") == F.col("__k"), "left_semi")
-    fresh = customer_history(loads)
-    current = wh.snapshot("mart", HISTORY_TABLE)
-    kept = current.join(keys, F.col("customer_id") == F.col("__k"), "left_anti")
-    return wh.reload(kept.unionByName(fresh.select(*current.columns)), "mart", HISTORY_TABLE)
+def apply_loads(wh: Warehouse, batch: DataFrame) -> list[str]:
+    """Take in a batch of customer loads (copies merged, NULL customers left out); returns the parts that it changed."""
+    loads, history = stored_history(wh)
+    new = batch.select(*schemas.RAW_CUSTOMERS.names).where(F.col("customer_id").isNotNull())
+    parts = [r.part for r in new.select(loads.part().alias("part")).distinct().collect()]
+    if parts:
+        loads.replace(loads.read(parts).unionByName(new).dropDuplicates(["customer_id", "ingestion_ts"]), parts)
+        history.replace(customer_history(loads.read(parts)), parts)
+    return parts
 
 
 def stream_customer_history(wh: Warehouse, landed: str, checkpoint: str, files_per_batch: int = 8) -> DataFrame:
     """Apply landed customer loads as a stream and keep the history current."""
-    _ensure(wh)
-
-    def each(batch: DataFrame, batch_id: int) -> None:
-        apply_loads(wh, batch, batch_id)
-        revise_history(wh, batch)
-
-    query = (wh.spark.readStream.schema(schemas.RAW_CUSTOMERS).option("maxFilesPerTrigger", files_per_batch)
-             .parquet(landed).writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
-    return wh.snapshot("mart", HISTORY_TABLE)
+    upserts.run_batches(upserts.landed_stream(wh.spark, schemas.CUSTOMERS, landed, files_per_batch), checkpoint,
+                        lambda batch, _: apply_loads(wh, batch))
+    return stored_history(wh)[1].read()

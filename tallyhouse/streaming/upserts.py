@@ -67,21 +67,6 @@ def versions(wh: Warehouse, feed: schemas.Feed) -> DataFrame:
     return keep_version(both, feed.key, feed.order_col, feed.keep)
 
 
-def rows_for_keys(wh: Warehouse, feed: schemas.Feed, keys: DataFrame) -> DataFrame:
-    """Every stored version (base and log) of the keys in ``keys`` (column ``__k``).
-
-    Adaptive execution broadcasts the key set of a batch if it measures small,
-    so the stored state is scanned but not shuffled; NULL matches NULL.
-    """
-    both = wh.snapshot(LAYER, base_table(feed)).unionByName(_log_rows(wh, feed))
-    return both.join(keys.distinct(), F.col(feed.key).eqNullSafe(F.col("__k")), "left_semi")
-
-
-def chosen_for_keys(wh: Warehouse, feed: schemas.Feed, keys: DataFrame) -> DataFrame:
-    """The chosen version of each key in ``keys``, deduplicating only those keys."""
-    return keep_version(rows_for_keys(wh, feed, keys), feed.key, feed.order_col, feed.keep)
-
-
 def apply_batch(wh: Warehouse, feed: schemas.Feed, batch: DataFrame, batch_id: int | None = None,
                 compact_every: int = COMPACT_EVERY) -> None:
     """Record one micro-batch: its per-key winners go to a new log folder."""
@@ -120,6 +105,15 @@ def landed_stream(spark: SparkSession, feed: schemas.Feed, path: str, files_per_
             .parquet(path))
 
 
+def run_batches(stream: DataFrame, checkpoint: str, each: Callable[[DataFrame, int], object]) -> None:
+    """Hand every micro-batch that isn't done yet (per the checkpoint) to ``each``, and return when all are."""
+    query = (stream.writeStream.foreachBatch(lambda batch, number: each(batch, number) and None)
+             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+
+
 def start(wh: Warehouse, feed: schemas.Feed, path: str, checkpoint: str, files_per_batch: int = 8,
           after_batch: Callable[[DataFrame, int], None] | None = None,
           available_now: bool = True, interval: str = "1 minute",

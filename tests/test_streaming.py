@@ -7,11 +7,13 @@ import os
 import uuid
 from decimal import Decimal
 
+import pytest
+
 from compare import normalize
 from tallyhouse import schemas
 from tallyhouse.plans import staging
 from tallyhouse.sources.warehouse import Warehouse
-from tallyhouse.streaming import derived, upserts
+from tallyhouse.streaming import by_day, derived, upserts
 
 
 def _payments(spark, rows):
@@ -101,8 +103,7 @@ def test_hourly_revision_moves_a_resent_event(spark, scratch_dir):
 
     first = spark.createDataFrame([ev("E1", t1, load1), ev("E2", t1, load1)], schemas.RAW_WEB_EVENTS)
     second = spark.createDataFrame([ev("E1", t2, load2, "purchase")], schemas.RAW_WEB_EVENTS)
-    for batch_id, batch in enumerate([first, second]):
-        upserts.apply_batch(wh, schemas.WEB_EVENTS, batch, batch_id)
+    for batch in (first, second):
         derived.revise_hourly_counts(wh, batch)
     got = {(r.window_start, r.event_type): r.events for r in wh.table("mart", derived.HOURLY_TABLE).collect()}
     assert got == {(dt.datetime(2026, 6, 1, 10), "page_view"): 1, (dt.datetime(2026, 6, 1, 13), "purchase"): 1}
@@ -122,9 +123,8 @@ def test_daily_revision_follows_the_first_order_version(spark, scratch_dir):
 
     late_first = [order("O1", 2, 1, 5), order("O2", 2, 2, 5)]
     earlier = [order("O1", 1, 3, 1)]  # an earlier version of O1 arrives late, on another day
-    for batch_id, rows in enumerate([late_first, earlier]):
+    for rows in (late_first, earlier):
         batch = spark.createDataFrame(rows, schemas.SOURCE_ORDERS)
-        upserts.apply_batch(wh, schemas.ORDERS, batch, batch_id)
         derived.revise_daily_sales(wh, batch)
     got = [(r.order_date, r.total_orders, r.total_revenue) for r in wh.table("mart", derived.DAILY_SALES_TABLE).collect()]
     assert got == [(dt.date(2026, 6, 1), 1, Decimal("14.00")), (dt.date(2026, 6, 2), 1, Decimal("9.00"))]
@@ -140,26 +140,55 @@ def test_history_revision_is_order_free(spark, scratch_dir, sf001):
     raw = load_inputs(spark, sf001).raw_customers
     wh = Warehouse(spark, scratch_dir + "/wh", prefix=f"c{uuid.uuid4().hex[:6]}_")
     late = F.col("ingestion_ts") >= F.lit(dt.datetime(2026, 7, 15))
-    for batch_id, batch in enumerate([raw.where(late), raw.where(~late), raw.where(late)]):
-        history.apply_loads(wh, batch, batch_id)
-        history.revise_history(wh, batch)
+    for batch in (raw.where(late), raw.where(~late), raw.where(late)):
+        history.apply_loads(wh, batch)
+    # A batch of one customer reads and writes one part.
+    before = [table.folders() for table in history.stored_history(wh)]
+    assert len(history.apply_loads(wh, raw.where("customer_id is not null").limit(1))) == 1
+    for old, table in zip(before, history.stored_history(wh)):
+        assert sum(old[part] != folder for part, folder in table.folders().items()) == 1 < len(old)
     got = wh.table("mart", history.HISTORY_TABLE)
     want = batch_history.customer_history(raw)
     assert normalize(got.collect()) == normalize(want.select(*got.columns).collect())
 
 
-def test_a_batch_that_compacts_moves_an_event_once(spark, scratch_dir):
-    # Made-up click events: the second load moves E1 to another hour.
-    def event(hour: int, load: int) -> tuple:
-        row = dict.fromkeys(schemas.WEB_EVENTS.schema.names)
-        row.update(event_id="E1", event_type="page_view", event_timestamp=dt.datetime(2026, 8, 1, hour),
-                   ingestion_ts=dt.datetime(2026, 8, 2, load), source_file="web_events_20260802.jsonl")
-        return tuple(row.values())
-
-    wh = Warehouse(spark, f"{scratch_dir}/compacts", prefix="cmp_")
-    landed = f"{scratch_dir}/compacts-landed"
-    for load, hour in enumerate((4, 9)):
-        spark.createDataFrame([event(hour, load)], schemas.WEB_EVENTS.schema).coalesce(1).write.mode("append").parquet(landed)
-        upserts.run_until_caught_up(wh, schemas.WEB_EVENTS, landed, f"{scratch_dir}/compacts-checkpoint", compact_every=1,
-                                    after_batch=lambda batch, _: derived.revise_hourly_counts(wh, batch))
-    assert [(r.window_start.hour, r.events) for r in wh.snapshot("mart", derived.HOURLY_TABLE).collect()] == [(9, 1)]
+def _event(eid: str | None, day: int, load: int, hour: int = 9) -> tuple:
+    """A made-up click event of a day in August."""
+    row = dict.fromkeys(schemas.WEB_EVENTS.schema.names)
+    row.update(event_id=eid, event_type="page_view", event_timestamp=dt.datetime(2026, 8, day, hour),
+               ingestion_ts=dt.datetime(2026, 8, load, 2), source_file=f"web_events_202608{load:02d}.jsonl")
+    return tuple(row.values())
+
+
+def test_a_batch_reads_and_writes_only_the_days_it_changes(spark, scratch_dir, monkeypatch):
+    wh = Warehouse(spark, f"{scratch_dir}/days", prefix=f"y{uuid.uuid4().hex[:6]}_")
+    rows = [_event(f"E{n}", 1 + n % 9, 10) for n in range(90)] + [_event(None, 3, 10)]
+    derived.revise_hourly_counts(wh, spark.createDataFrame(rows, schemas.WEB_EVENTS.schema))
+    state = by_day.RowsByDay(wh, schemas.WEB_EVENTS, "event_timestamp")
+    before, opened = state.rows.folders(), []
+    monkeypatch.setattr(by_day.PartedTable, "read", lambda self, parts=None, read=by_day.PartedTable.read: (
+        opened.extend(parts) if self.table == state.rows.table else None, read(self, parts))[1])
+    moved = spark.createDataFrame([_event("E0", 5, 11), _event(None, 3, 11, 4), _event("E1", 2, 9)], schemas.WEB_EVENTS.schema)
+    assert sorted(derived.revise_hourly_counts(wh, moved)) == ["2026-08-01", "2026-08-03", "2026-08-05"]  # E1 is older than what is there
+    assert set(opened) == {"2026-08-01", "2026-08-03", "2026-08-05"}
+    after = state.rows.folders()
+    assert {day for day in after if after[day] != before[day]} == set(opened)
+    assert derived.revise_hourly_counts(wh, moved) == []
+    counts = {(r.window_start.day, r.window_start.hour): r.events for r in wh.table("mart", derived.HOURLY_TABLE).collect()}
+    assert counts == {(d, 9): 10 + (d == 5) - (d == 1) for d in range(1, 10)} | {(3, 4): 1}
+
+
+def test_a_stop_inside_a_batch_is_made_good(spark, scratch_dir, monkeypatch):
+    """Stopped after its rows are stored and before the index is, a batch gives the same figures when applied again."""
+    wh = Warehouse(spark, f"{scratch_dir}/stops", prefix=f"z{uuid.uuid4().hex[:6]}_")
+    derived.revise_hourly_counts(wh, spark.createDataFrame([_event("E1", 1, 10), _event("E2", 1, 10)], schemas.WEB_EVENTS.schema))
+    moved = spark.createDataFrame([_event("E1", 2, 11), _event("E3", 2, 11)], schemas.WEB_EVENTS.schema)
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(derived, "_replace_days", stop)
+        derived.revise_hourly_counts(wh, moved)
+    derived.revise_hourly_counts(wh, moved)
+    assert [(r.window_start.day, r.events) for r in wh.table("mart", derived.HOURLY_TABLE).collect()] == [(1, 1), (2, 2)]
