@@ -16,7 +16,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
@@ -32,8 +32,12 @@ SUPPORT, LEAST_WEIGHT = 3, 1.5
 SIGNIFICANT = 20
 #: Letters of the shortest and the longest word starts that are counted besides whole words.
 STARTS = 4, 30
+#: The least hash of five words in a row. Near copies mostly share it, and so count as one text.
+FAMILY = "array_min(transform(sequence(0, greatest(size(words) - 5, 0)), i -> xxhash64(slice(words, i + 1, 5))))"
 #: Clean texts added to those that a term occurs in, so that rare words don't pass for terms.
 DOUBT = 3
+#: Share of the weight of a language's weakest needed term that its other terms have at least.
+AS_STRONG = 0.9
 #: Words looked at on either side of a hit.
 CONTEXT = 6
 #: Words that report or mention speech rather than address someone, and marks that quote.
@@ -126,6 +130,37 @@ class Lexicon:
         return self.hit(word)[0]
 
 
+def significance(toxic: int, clean: int, toxic_texts: int, clean_texts: int) -> float:
+    """Log-likelihood ratio (G) of a word's uses in toxic and clean texts against an even spread."""
+    spread = (toxic + clean) / (toxic_texts + clean_texts)
+    return 2 * sum(n * math.log(n / (spread * texts)) for n, texts in ((toxic, toxic_texts), (clean, clean_texts)) if n)
+
+
+def needed(counts: dict[str, Row], holders: dict[str, set[int]]) -> list[str]:
+    """Terms that set toxic texts apart even among those without any stronger term, the most significant first.
+
+    ``counts`` has each term's uses, and ``holders`` the toxic texts that it is in.
+    """
+    left, chosen = {text: set(texts) for text, texts in holders.items()}, []
+
+    def strength(text: str) -> float:
+        about = counts[text]
+        toxic = min(len(left[text]), about.toxic_texts)
+        more_often = toxic * about.clean_texts > about.clean * about.toxic_texts
+        return significance(toxic, about.clean, about.toxic_texts, about.clean_texts) if toxic >= SUPPORT and more_often else 0.0
+
+    while left:
+        strengths = {text: strength(text) for text in left}
+        best = max(strengths, key=lambda text: (strengths[text], text))
+        if strengths[best] < SIGNIFICANT:
+            break
+        chosen.append(best)
+        explained = left.pop(best)
+        # Strength only falls as texts are explained, so a term that is too weak now is out.
+        left = {text: texts - explained for text, texts in left.items() if strengths[text] >= SIGNIFICANT}
+    return chosen
+
+
 def learned_terms(labelled: DataFrame) -> list[Term]:
     """Terms from rows with ``text``, ``lang`` and ``toxic`` (0 or 1), the most frequent first.
 
@@ -134,10 +169,12 @@ def learned_terms(labelled: DataFrame) -> list[Term]:
     whole. A start that occurs in toxic texts of a language significantly
     more often than in its clean ones is a term, however few of all toxic texts
     are in that language. Where one word makes up its use, the word is the
-    term, else the longest start that keeps nearly all of it.
+    term, else the longest start that keeps nearly all of it. What merely
+    occurs beside stronger terms, as the words of a text with many near copies
+    do, is no term: each must be about as strong as those that are ``needed``.
     """
-    texts = labelled.select("toxic", F.coalesce("lang", F.lit("")).alias("lang"), F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+")).alias("words")).withColumn(
-        "text_no", F.xxhash64("words"))
+    texts = labelled.select("toxic", F.coalesce("lang", F.lit("")).alias("lang"), F.split(F.lower("text"), r"[^\p{L}]+").alias("words")).select(
+        "toxic", "lang", F.array_distinct("words").alias("words"), F.expr(FAMILY).alias("text_no"))
     words = texts.select("toxic", "lang", "text_no", F.explode("words").alias("word")).where("word <> ''")
     lengths = F.expr("explode(array_distinct(array_append(filter(sequence({}, {}), n -> n < length(word)), length(word)))) as n".format(*STARTS))
     start = F.expr("left(word, n)").alias("start")
@@ -162,7 +199,7 @@ def learned_terms(labelled: DataFrame) -> list[Term]:
     longer = defaultdict(list)
     for (lang, text), row in found.items():
         longer[lang, text[:-1]].append(row)
-    terms = {}
+    terms, counts = {}, {}
     for (lang, text), row in found.items():
         if (lang, text[:-1]) in found:
             continue  # a longer start of the same term
@@ -170,8 +207,22 @@ def learned_terms(labelled: DataFrame) -> list[Term]:
         while nearly_all := [r for r in longer[lang, best.start] if r.toxic >= 0.9 * row.toxic]:
             best = nearly_all[0]
         term = Term(best.start, float(best.weight), best.whole < 0.9 * best.toxic, rate=float(best.rate))
-        terms[term.text] = max(term, terms.get(term.text, term), key=lambda t: t.weight)
-    chosen = list(terms.values())
+        if term.text not in terms or term.weight > terms[term.text].weight:
+            terms[term.text], counts[term.text] = term, best
+    candidates = list(terms.values())
+
+    def held(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lexicon = Lexicon(candidates)
+        for batch in batches:
+            matches = [(n, *lexicon.find(word)) for n, word in zip(*(c.to_pylist() for c in batch.columns))]
+            matches = [(n, term.text) for n, term, edits in matches if term and not edits]
+            yield pa.RecordBatch.from_arrays([pa.array([n for n, _ in matches], pa.int64()), pa.array([t for _, t in matches], pa.string())], ["text_no", "term"])
+
+    holders = words.where("toxic = 1").select("text_no", "word").mapInArrow(held, "text_no long, term string").groupBy("term").agg(F.collect_set("text_no").alias("texts"))
+    least: dict[str, float] = {}
+    for text in needed(counts, {r.term: set(r.texts) for r in holders.collect()}):
+        least[counts[text].lang] = min(terms[text].weight, least.get(counts[text].lang, math.inf))
+    chosen = [term for term in candidates if term.weight >= AS_STRONG * least.get(counts[term.text].lang, math.inf)]
 
     def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lexicon = Lexicon(chosen)
@@ -230,10 +281,10 @@ def scored(docs: DataFrame, terms: list[Term]) -> DataFrame:
         for batch in batches:
             if len(clean) > REMEMBERED:
                 clean.clear()
-            scores = [text_score(t or "", lexicon, clean) for t in batch.column(0).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(1), pa.array(scores, pa.float64())], ["document", "toxicity"])
+            scores = [text_score(t or "", lexicon, clean) for t in batch.column(0).field("text").to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores, pa.float64())], ["document", "toxicity"])
 
-    rows = docs.select("text", F.struct("*").alias("document"))
+    rows = docs.select(F.struct("*").alias("document"))
     return rows.mapInArrow(score, StructType([rows.schema["document"], StructField("toxicity", DoubleType())]))
 
 
