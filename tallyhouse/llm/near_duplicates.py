@@ -172,7 +172,7 @@ def grouped(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT) -> Data
                     sizes.append(len(grams))
                     sketches.append(parity_sketch(grams).tobytes())
                     keys.append(block_keys(grams, percent).view(np.int64))
-            if len(seen) > 1_000_000:
+            if len(seen) > 200_000:
                 seen.clear()
             if numbers:
                 ends = pa.array(np.cumsum([0, *map(len, keys)]), pa.int32())

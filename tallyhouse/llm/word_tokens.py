@@ -11,7 +11,7 @@ from tallyhouse.llm.common import ship_by_value
 ship_by_value(__name__)
 
 #: Words whose ids a task remembers between batches.
-REMEMBERED = 500_000
+REMEMBERED = 150_000
 MARKS = ".,;:!?*&%$#|()"
 
 
