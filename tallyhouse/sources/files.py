@@ -138,7 +138,9 @@ def _checked(df: DataFrame | None, paths: list[str], business: StructType, bad:
         return FeedFiles(None, counts, bad)
     marked = df.withColumn(_BAD, F.col(_CORRUPT).isNotNull() | bad_value(df, business))
     urls = []
-    for r in marked.groupBy(_PATH).agg(F.count("*").alias("rows"), F.bool_or(_BAD).alias("bad")).collect():
+    # The digest has every column read: Spark doesn't look for malformed lines alone.
+    read = F.bit_xor(F.xxhash64(*business.names))
+    for r in marked.groupBy(_PATH).agg(F.count("*").alias("rows"), F.bool_or(_BAD).alias("bad"), read).collect():
         counts[_plain(r[_PATH])] = r.rows
         if r.bad:
             urls.append(r[_PATH])

@@ -30,7 +30,15 @@ class PartedTable:
     def __init__(self, wh: Warehouse, table: str, schema: StructType, cut: str, layer: str = "mart"):
         self.wh, self.table, self.schema, self.layer = wh, table, schema, layer
         self.root = f"{wh.root}/{layer}/{table}"
-        self.cut = f"coalesce(cast({cut} as string), 'none')"
+        self.given, self.cut = cut, f"coalesce(cast({cut} as string), 'none')"
+
+    @classmethod
+    def stored(cls, wh: Warehouse, layer: str, table: str) -> PartedTable | None:
+        """The table as it is stored; None if it isn't stored in parts."""
+        if not wh.is_view(layer, table):
+            return None
+        cut = [r.value for r in wh.spark.sql(f"SHOW TBLPROPERTIES {wh.name(layer, table)}").collect() if r.key == "cut"]
+        return cls(wh, table, wh.schema(layer, table), cut[0], layer) if cut else None
 
     def part(self) -> Column:
         """The name of a row's part."""
@@ -71,5 +79,5 @@ class PartedTable:
         listed = ", ".join(f"'{PREFIX}{part}' = '{folder}'" for part, folder in folders.items())
         self.wh.create_layers_if_needed(self.layer)
         self.wh.drop_unless_view(self.layer, self.table)
-        self.wh.spark.sql(f"CREATE OR REPLACE VIEW {self.wh.name(self.layer, self.table)} TBLPROPERTIES ('parts' = '{len(folders)}'"
+        self.wh.spark.sql(f"CREATE OR REPLACE VIEW {self.wh.name(self.layer, self.table)} TBLPROPERTIES ('cut' = '{self.given}'"
                           f"{', ' if listed else ''}{listed}) AS {chosen}")

@@ -16,9 +16,9 @@ Layers are catalog databases (``source``, ``raw``, ``staging``, ``meta``,
 Because a table only changes by switching its location after the new files
 are complete, readers see either the old or the new content, and a write that
 fails midway leaves the previous version readable. Earlier versions are not
-deleted by the jobs (readers may still use them); the only folder a job
-removes is the one a replace has just written and not switched to, because
-the extract was empty. Row counts come from the write job itself
+deleted by the daily jobs (readers may still use them); the only folder they
+remove is the one a replace has just written and not switched to, because
+the extract was empty. Erasing customers deletes old versions too. Row counts come from the write job itself
 (an ``Observation``), so publishing a table costs one job.
 """
 
@@ -54,6 +54,8 @@ class Warehouse:
         self.prefix = prefix
         # Rows written by the latest switch of each table, counted during the write.
         self.rows_written: dict[tuple[str, str], int] = {}
+        # Version folders that this object has made, by table.
+        self.made: dict[tuple[str, str], list[str]] = {}
 
     # ---- names -------------------------------------------------------------
     def db(self, layer: str) -> str:
@@ -83,7 +85,25 @@ class Warehouse:
     def new_version(self, layer: str, table: str) -> str:
         """The path of a new folder for the table's content."""
         stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-        return f"{self.root}/{layer}/{table}/v{stamp}-{uuid.uuid4().hex[:8]}"
+        path = f"{self.root}/{layer}/{table}/v{stamp}-{uuid.uuid4().hex[:8]}"
+        self.made.setdefault((layer, table), []).append(path)
+        return path
+
+    def drop_old_versions(self, layer: str, table: str, current: set[str]) -> list[str]:
+        """Delete the table's version folders except those named; returns the names of old ones that stay.
+
+        Only folders that this object has made are deleted. Those of earlier
+        runs are left to whoever keeps the storage.
+        """
+        made = {path.rsplit("/", 1)[-1]: path for path in self.made.get((layer, table), [])}
+        stay = []
+        for name in self.folders_in(f"{self.root}/{layer}/{table}"):
+            if name not in current:
+                if name in made:
+                    self._remove_own_version(made[name])
+                else:
+                    stay.append(f"{layer}/{table}/{name}")
+        return stay
 
     # ---- declaring ---------------------------------------------------------
     def create_layers(self, layers: tuple[str, ...] = LAYERS) -> None:
@@ -133,7 +153,7 @@ class Warehouse:
         fs.mkdirs(p)
 
     def _remove_own_version(self, path: str) -> None:
-        """Delete a version folder this object has just written and never switched to."""
+        """Delete a version folder that this object has written."""
         fs, p = self._fs(path)
         fs.delete(p, True)
 
