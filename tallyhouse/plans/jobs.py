@@ -22,7 +22,7 @@ from tallyhouse.functions.values import to_utc, utc_date
 from tallyhouse.operators.dedupe import keep_version
 from tallyhouse.plans import generate, marts, quality, staging
 from tallyhouse.session import fresh_folder
-from tallyhouse.sources.parted import PartedTable
+from tallyhouse.sources.parted import PartedTable, in_parts
 from tallyhouse.sources.tables import Inputs
 from tallyhouse.sources.warehouse import Warehouse, setup_warehouse
 
@@ -295,11 +295,7 @@ def upsert_fact(fact: DataFrame, orders_clean: DataFrame, payments_clean: DataFr
 
 def parted_fact(wh: Warehouse) -> PartedTable:
     """``mart.fact_orders`` in parts by a hash of the order id. A fact that was published whole is cut into parts first."""
-    schema = marts.fact_orders(*(wh.table("staging", t) for t in ("orders_clean", "payments_clean", "shipping_clean"))).schema
-    fact = PartedTable(wh, "fact_orders", schema, f"pmod(xxhash64(order_id), {FACT_PARTS})")
-    if wh.exists("mart", "fact_orders") and not wh.is_view("mart", "fact_orders"):
-        fact.replace(wh.snapshot("mart", "fact_orders"))
-    return fact
+    return in_parts(wh, "fact_orders", "order_id", FACT_PARTS)
 
 
 def upsert_stored_fact(wh: Warehouse, new_orders: DataFrame, new_payments: DataFrame,

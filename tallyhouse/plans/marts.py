@@ -105,10 +105,12 @@ def publish_daily_sales(wh: Warehouse, fact: DataFrame) -> DataFrame:
 def build_marts(wh: Warehouse) -> DataFrame:
     """Publish six staging views and rebuild the four mart tables from staging.
 
-    Daily sales is built from the stored fact. Returns one row per published
+    Daily sales is built from the stored fact, and notes which versions of
+    staging the marts reflect (see ``plans.changes``). Returns one row per published
     object: (object_name, kind, row_count).
     """
     rows = []
+    built_from = staging.versions(wh)
     for table in staging.CLEANERS:
         view = "stg_" + table[: -len("_clean")]
         wh.publish_view(view, "staging", table)
@@ -132,6 +134,7 @@ def build_marts(wh: Warehouse) -> DataFrame:
         rows.append((name, "table", wh.rows_written[("mart", name)]))
     publish_daily_sales(wh, wh.snapshot("mart", "fact_orders"))
     rows.append(("fct_daily_sales", "table", wh.rows_written[("mart", "fct_daily_sales")]))
+    wh.set_notes("mart", "fct_daily_sales", built_from)
     return wh.spark.createDataFrame(rows, "object_name string, kind string, row_count bigint")
 
 

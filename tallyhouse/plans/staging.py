@@ -96,6 +96,11 @@ def reload_all(wh: Warehouse, frames: dict[str, DataFrame], parallel: int = 6) -
         list(pool.map(lambda item: wh.reload(item[1], "staging", item[0]), frames.items()))
 
 
+def versions(wh: Warehouse) -> dict[str, str]:
+    """The folder that holds the current version of each staging table."""
+    return {table: wh.location("staging", table) for table in CLEANERS}
+
+
 def rebuild_staging(wh: Warehouse, inputs: Inputs) -> DataFrame:
     """Reload all six staging tables from full history; one row per table
     (table_name, row_count) counted on the reloaded tables."""

@@ -81,3 +81,13 @@ class PartedTable:
         self.wh.drop_unless_view(self.layer, self.table)
         self.wh.spark.sql(f"CREATE OR REPLACE VIEW {self.wh.name(self.layer, self.table)} TBLPROPERTIES ('cut' = '{self.given}'"
                           f"{', ' if listed else ''}{listed}) AS {chosen}")
+
+
+def in_parts(wh: Warehouse, table: str, key: str, parts: int, layer: str = "mart") -> PartedTable:
+    """A published table in parts by a hash of ``key``; one that was published whole is cut into parts first."""
+    found = PartedTable.stored(wh, layer, table)
+    if found is None:
+        rows = wh.snapshot(layer, table)
+        found = PartedTable(wh, table, rows.schema, f"pmod(xxhash64({key}), {parts})", layer)
+        found.replace(rows)
+    return found

@@ -77,6 +77,15 @@ class Warehouse:
     def is_view(self, layer: str, table: str) -> bool:
         return self.spark.catalog.getTable(f"{self.db(layer)}.{table}").tableType == "VIEW"
 
+    def set_notes(self, layer: str, table: str, notes: dict[str, str]) -> None:
+        """Keep short texts with the table, all set in one step."""
+        listed = ", ".join(f"'note.{name}' = '{text}'" for name, text in notes.items())
+        self.spark.sql(f"ALTER TABLE {self.name(layer, table)} SET TBLPROPERTIES ({listed})")
+
+    def notes(self, layer: str, table: str) -> dict[str, str]:
+        rows = self.spark.sql(f"SHOW TBLPROPERTIES {self.name(layer, table)}").collect()
+        return {r.key.removeprefix("note."): r.value for r in rows if r.key.startswith("note.")}
+
     def drop_unless_view(self, layer: str, table: str) -> None:
         """Make the name free for a view; of a table, only the catalog entry goes."""
         if self.exists(layer, table) and not self.is_view(layer, table):
@@ -189,6 +198,11 @@ class Warehouse:
             return self.table(layer, table)
         return self._rows_in(self.location(layer, table), self.schema(layer, table))
 
+    def version(self, layer: str, table: str, path: str) -> DataFrame:
+        """A stored version of the table by its folder; without rows if that is gone."""
+        fs, place = self._fs(path)
+        return self._rows_in(path, self.schema(layer, table)) if fs.exists(place) else self.spark.createDataFrame([], self.schema(layer, table))
+
     def _rows_in(self, path: str, schema: StructType) -> DataFrame:
         """Rows of a version folder, those of loads in its sub-folders included."""
         return self.spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(path)
