@@ -6,6 +6,8 @@
 - **payment failure**: gradient-boosted trees give the chance that a staged
   payment ends failed, from its method, amount, currency and time and the
   attributes of the order it pays;
+- **reorder**: a random forest gives the chance that a customer orders again
+  within 30 days, from their orders before that time;
 - **daily revenue forecast**: a linear trend with a weekday profile, fitted to
   the daily sales history, forecasts the coming days.
 
@@ -188,6 +190,45 @@ def failure_auc(scored: DataFrame) -> tuple[float, int]:
     return auc, failures
 
 
+# ---- reordering -------------------------------------------------------------------
+
+REORDER_DAYS = 30
+
+
+def reorder_model(orders: DataFrame, cutoff: _dt.datetime, days: int = REORDER_DAYS) -> DataFrame:
+    """The chance that each customer orders again within ``days`` of the cutoff.
+
+    ``orders`` are valued orders. One row for each customer with an order
+    before the cutoff: ``customer_id``, ``ordered_again``,
+    ``reorder_probability``, ``held_out``. Features come from orders before the
+    cutoff alone; orders without a time count nowhere. If all customers to learn
+    from did the same, everyone gets their smoothed share.
+    """
+    clock = F.lit(cutoff).cast("timestamp_ntz")
+    known = orders.where(F.col("customer_id").isNotNull())
+    later = known.where((F.col("order_timestamp") >= clock) & (F.col("order_timestamp") < clock + F.make_dt_interval(days=F.lit(days))))
+    again = later.select("customer_id", F.lit(True).alias("ordered_again")).distinct()
+    rows = customer_features(known.where(F.col("order_timestamp") < clock), cutoff).join(again, "customer_id", "left").select(
+        "customer_id", *[F.col(c).cast("double").alias(c) for c in CUSTOMER_FEATURES],
+        F.coalesce("ordered_again", F.lit(False)).alias("ordered_again"), held_out("customer_id", "reorder").alias("held_out"))
+    train = rows.where(~F.col("held_out")).withColumn("label", F.col("ordered_again").cast("double"))
+    total, returned = train.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0.0))).first()
+    if returned in (0, total):
+        return rows.select("customer_id", "ordered_again", F.lit((returned + 1) / (total + 2)).alias("reorder_probability"), "held_out")
+    forest = RandomForestClassifier(featuresCol="features", labelCol="label", numTrees=80, maxDepth=6, minInstancesPerNode=10, seed=SEED)
+    model = Pipeline(stages=[VectorAssembler(inputCols=CUSTOMER_FEATURES, outputCol="features"), forest]).fit(train)
+    return model.transform(rows).select("customer_id", "ordered_again", vector_to_array("probability")[1].alias("reorder_probability"), "held_out")
+
+
+def held_out_auc(scored: DataFrame, label: str, probability: str) -> tuple[float, int]:
+    """ROC area over the held-out rows, and how many these are; NaN if they all have one label."""
+    test = scored.where("held_out").select(F.col(probability).alias("rawPrediction"), F.col(label).cast("double").alias("label"))
+    rows, positive = test.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0.0))).first()
+    if positive in (0, rows):
+        return float("nan"), rows
+    return BinaryClassificationEvaluator(rawPredictionCol="rawPrediction", labelCol="label", metricName="areaUnderROC").evaluate(test), rows
+
+
 # ---- daily revenue forecast -------------------------------------------------------
 
 FORECAST_DAYS = 14
@@ -261,6 +302,14 @@ def payment_failure_model_at(spark: SparkSession, folder: str) -> DataFrame:
     return stored
 
 
+def reorder_model_at(spark: SparkSession, folder: str) -> DataFrame:
+    """Train, score and store the reorder model for the 30 days before the run clock; logs held-out ROC area."""
+    cutoff = run_clock(spark) - _dt.timedelta(days=REORDER_DAYS)
+    stored = default_warehouse(spark).publish_table(reorder_model(marts.valued_orders_from(spark, folder), cutoff), "reorder_scores")
+    record_metric(spark, "reorder", "roc_auc", *held_out_auc(stored, "ordered_again", "reorder_probability"))
+    return stored
+
+
 def daily_revenue_forecast_at(spark: SparkSession, folder: str) -> DataFrame:
     """Forecast and store daily revenue from ``folder``'s orders; logs a back-test error."""
     # One row a day; stored, as fitting and back-testing read it many times.

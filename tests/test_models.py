@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
@@ -52,3 +53,25 @@ def test_forecast_has_horizon_days(spark, sf0001):
     assert len(out) == models.FORECAST_DAYS
     assert out[0].forecast_date.isoformat() == "2026-09-01"
     assert all(r.predicted_revenue >= 0 for r in out)
+
+
+def test_reorder_model(spark, sf01):
+    cutoff = DEFAULT_AS_OF - dt.timedelta(days=30)
+    assert cutoff == dt.datetime(2026, 8, 2)
+    orders = marts.valued_orders_from(spark, sf01)
+    scored = models.reorder_model(orders, cutoff).cache()
+    want = {}
+    for r in orders.where("customer_id is not null and order_timestamp is not null").select("customer_id", "order_timestamp").collect():
+        before, again = want.get(r.customer_id, (False, False))
+        want[r.customer_id] = before or r.order_timestamp < cutoff, again or cutoff <= r.order_timestamp < DEFAULT_AS_OF
+    rows = scored.collect()
+    assert {r.customer_id: r.ordered_again for r in rows} == {c: again for c, (before, again) in want.items() if before}
+    assert len(rows) == len({r.customer_id for r in rows}) and all(0 <= r.reorder_probability <= 1 for r in rows)
+    area, tested = models.held_out_auc(scored, "ordered_again", "reorder_probability")
+    assert tested >= 1000 and area >= 0.65
+
+
+def test_reorder_model_with_one_outcome(spark, sf0001):
+    orders = marts.valued_orders_from(spark, sf0001)
+    assert {r.reorder_probability < 0.1 for r in models.reorder_model(orders, dt.datetime(2030, 1, 1)).collect()} == {True}
+    assert models.reorder_model(orders, dt.datetime(2020, 1, 1)).count() == 0
