@@ -31,17 +31,17 @@ from tallyhouse import schemas
 from tallyhouse.plans import jobs, marts, quality, staging
 from tallyhouse.plans.landing import land_files
 from tallyhouse.session import prepare
-from tallyhouse.sources import files, http
+from tallyhouse.sources import files
 from tallyhouse.sources.tables import load_inputs
 from tallyhouse.sources.warehouse import Warehouse, setup_warehouse
+from tallyhouse.streaming import payments
 
 def _land(wh: Warehouse, landing: str, now: dt.datetime, null_markers: tuple[str, ...] = (),
-          multi_line: bool = False, run_key: str | None = None) -> list[str]:
+          multi_line: bool = False) -> list[str]:
     """Load what lies in the landing folder, on any file system that Spark reads; returns the rejected files and URLs.
 
     Feeds without a folder are left as they are; a missing landing folder is
-    an error. No file is ever loaded twice. With a ``run_key``, every payment
-    URL that got in is recorded, and a rerun loads only the others.
+    an error. No file is ever loaded twice, nor is a payment URL with its load time.
     """
     spark, landing = wh.spark, landing.rstrip("/")
     setup_warehouse(wh)
@@ -53,22 +53,15 @@ def _land(wh: Warehouse, landing: str, now: dt.datetime, null_markers: tuple[str
     if files.exists(spark, orders := f"{landing}/orders"):
         wh.replace(spark.read.schema(schemas.SOURCE_ORDERS).parquet(orders), "source", "orders")
     if files.exists(spark, listing := f"{landing}/payments.txt"):
-        ledger = jobs.StepLedger(wh, run_key) if run_key else None
         lines = [row.value for row in spark.read.text(listing).collect() if row.value.strip()]
-        todo, bad = [line for line in lines if not (ledger and ledger.done(f"land {line}"))], []
 
         def source(line: str) -> tuple[str, dt.datetime]:
             url, _, when = line.partition("\t")
             return url, dt.datetime.fromisoformat(when) if when else now
 
-        try:
-            http.ingest_payments(wh, list(map(source, todo)))
-        except files.LoadFailed as failed:
-            print(failed, file=sys.stderr)
-            bad = failed.bad_files
-        if ledger and (good := [f"land {line}" for line in todo if source(line)[0] not in bad]):
-            ledger.finish(*good)
-        rejected += bad
+        for (url, _), reason in payments.take_in(wh, list(map(source, lines))).items():
+            print(f"{url}: {reason}", file=sys.stderr)
+            rejected.append(url)
     return rejected
 
 
@@ -104,7 +97,7 @@ def main(argv: list[str] | None = None) -> int:
         elif args.command == "refresh":
             if args.landing:
                 markers = tuple(m for m in args.null_markers.split(",") if m)
-                rejected = _land(wh, args.landing, now, markers, args.multi_line, args.run_key)
+                rejected = _land(wh, args.landing, now, markers, args.multi_line)
             # Steps done without the rejected files aren't recorded: a rerun does them again.
             jobs.full_refresh(wh, [], as_of, run_key=None if rejected else args.run_key).show(truncate=False)
         elif args.command == "stage":

@@ -117,26 +117,38 @@ def read_payments(spark: SparkSession, urls: list[str], timeout: float = 30.0) -
             .option("timeout", str(timeout)).load())
 
 
-def ingest_payments(wh, sources: list[tuple[str, _dt.datetime]], timeout: float = 30.0) -> int:
-    """Append the payments of each (URL, load time) to ``raw.payments``.
+Entry = tuple[str, _dt.datetime]
 
-    Returns the number of URLs appended; raises ``LoadFailed`` afterwards if
-    any URL failed (error status, timeout, not a JSON array, or a value that
-    does not cast), appending none of that URL's rows.
+
+def fetch_payments(spark: SparkSession, sources: list[Entry], timeout: float = 30.0) -> tuple[DataFrame, dict[Entry, int], dict[Entry, str]]:
+    """Fetch the payments of each (URL, load time), once.
+
+    Returns the rows of the good entries with lineage, how many each has, and
+    why others failed (error status, timeout, not a JSON array, or a value that
+    does not cast); a failed entry has no rows.
     """
-    spark = wh.spark
-    if not sources:
-        return 0
-    urls = [u for u, _ in sources]
     landing = fresh_folder(spark, "payments-landing")
-    read_payments(spark, urls, timeout).write.mode("errorifexists").parquet(landing)
+    read_payments(spark, [u for u, _ in sources], timeout).write.mode("errorifexists").parquet(landing)
     landed = spark.read.parquet(landing)
     times = F.create_map(*[x for i, (_, t) in enumerate(sources) for x in (F.lit(i), F.lit(t))])
     landed = landed.withColumn("ingestion_ts", F.element_at(times, F.col(URL_INDEX)).cast("timestamp_ntz"))
-    bad = F.col(ERROR).isNotNull() | bad_value(landed, PAYMENTS.business)
-    failed = sorted(r[0] for r in landed.where(bad).select(URL_INDEX).distinct().collect())
-    good = landed.where(~F.col(URL_INDEX).isin(failed) & F.col(ERROR).isNull()) if failed else landed
-    wh.append(good.drop(URL_INDEX, ERROR).withColumn("source_file", F.lit("payments_api")), "raw", "payments")
+    about = landed.groupBy(URL_INDEX).agg(F.count("*").alias("rows"), F.max(ERROR).alias("error"), F.bool_or(bad_value(landed, PAYMENTS.business)).alias("bad")).collect()
+    failed = {r[URL_INDEX]: r.error or "value does not cast" for r in about if r.error or r.bad}
+    counts = {entry: 0 for i, entry in enumerate(sources) if i not in failed} | {sources[r[URL_INDEX]]: r.rows for r in about if r[URL_INDEX] not in failed}
+    good = landed.where(~F.col(URL_INDEX).isin(list(failed))) if failed else landed
+    return good.drop(URL_INDEX, ERROR).withColumn("source_file", F.lit("payments_api")), counts, {sources[i]: why for i, why in failed.items()}
+
+
+def ingest_payments(wh, sources: list[Entry], timeout: float = 30.0) -> int:
+    """Append the payments of each (URL, load time) to ``raw.payments``.
+
+    Returns the number of URLs appended; raises ``LoadFailed`` afterwards if
+    any URL failed, appending none of that URL's rows.
+    """
+    if not sources:
+        return 0
+    rows, counts, failed = fetch_payments(wh.spark, sources, timeout)
+    wh.append(rows, "raw", "payments")
     if failed:
-        raise LoadFailed([urls[i] for i in failed], "fetch failed or value does not cast")
-    return len(urls)
+        raise LoadFailed([url for url, _ in failed], "fetch failed or value does not cast")
+    return len(counts)

@@ -110,6 +110,24 @@ def test_http_payments_per_url(spark, scratch_dir):
     assert rows[0].payment_timestamp == dt.datetime(2026, 6, 1, 1, 2, 3)
 
 
+def test_listed_payment_documents_get_in_once(spark, scratch_dir):
+    from tallyhouse.streaming import payments
+
+    # Made-up documents; the second is broken at first, the first is listed twice with another load time.
+    urls = [f"file://{scratch_dir}/{n}.json" for n in "ab"]
+    os.makedirs(f"{scratch_dir}/list")
+    write(f"{scratch_dir}/a.json", json.dumps([{"payment_id": "PAY1"}, {"payment_id": "PAY1"}]))
+    write(f"{scratch_dir}/b.json", "oops")
+    write(f"{scratch_dir}/list/1.txt", f"{urls[0]}\t{T1.isoformat()}\n{urls[1]}\t{T1.isoformat()}\n")
+    wh = new_wh(spark, scratch_dir)
+    run = lambda: sorted((r.payment_id, r.ingestion_ts) for r in payments.stream_payments(wh, f"{scratch_dir}/list", f"{scratch_dir}/checkpoint").collect())
+    assert run() == [("PAY1", T1)] * 2
+    assert [(r.url, r.load_time) for r in wh.table("meta", payments.FAILURES).collect()] == [(urls[1], T1)]
+    write(f"{scratch_dir}/b.json", json.dumps([{"payment_id": "PAY2"}]))
+    write(f"{scratch_dir}/list/2.txt", f"{urls[0]}\t{T2.isoformat()}\n{urls[0]}\t{T1.isoformat()}\n")
+    assert run() == run() == [("PAY1", T1)] * 2 + [("PAY1", T2)] * 2 + [("PAY2", T1)]
+
+
 def test_conform_binds_by_name_and_rounds(spark):
     text = spark.createDataFrame(
         [("True", "12.345", "-0.005", "P1"), (None, None, "7", "P2")],
