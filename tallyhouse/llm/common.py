@@ -106,16 +106,17 @@ def components(links: DataFrame, purpose: str) -> DataFrame:
     of rounds grows with the logarithm of the longest path. Each round is
     stored; no group of links meets in one Python task or on the driver.
     """
-    # A node with very many links is dealt to several tasks, even if that takes one more shuffle.
+    # The links of a hub are dealt to several tasks. Spark does that where both sides of a join come
+    # straight from a shuffle, which the hints see to, and only if told to where more shuffles follow.
     with settings(links.sparkSession, spark__sql__adaptive__forceOptimizeSkewedJoin="true"):
         edges = stored(links.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct(), purpose)
         before = None
         while True:
             both = edges.union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-            least = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
+            least = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m")).hint("rebalance")
             hung = both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
             hung = hung.where("u <> v").distinct()
-            least = hung.groupBy("u").agg(F.min("v").alias("m"))
+            least = hung.groupBy("u").agg(F.min("v").alias("m")).hint("rebalance")
             joined = hung.join(least, "u")
             edges = stored(
                 joined.where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))
