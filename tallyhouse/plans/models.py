@@ -6,8 +6,8 @@
 - **payment failure**: gradient-boosted trees give the chance that a staged
   payment ends failed, from its method, amount, currency and time and the
   attributes of the order it pays;
-- **reorder**: a random forest gives the chance that a customer orders again
-  within 30 days, from their orders before that time;
+- **reorder**: gradient-boosted trees give the chance that a customer orders
+  again within 30 days, from their orders before that time;
 - **daily revenue forecast**: a linear trend with a weekday profile, fitted to
   the daily sales history, forecasts the coming days.
 
@@ -215,8 +215,8 @@ def reorder_model(orders: DataFrame, cutoff: _dt.datetime, days: int = REORDER_D
     total, returned = train.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0.0))).first()
     if returned in (0, total):
         return rows.select("customer_id", "ordered_again", F.lit((returned + 1) / (total + 2)).alias("reorder_probability"), "held_out")
-    forest = RandomForestClassifier(featuresCol="features", labelCol="label", numTrees=80, maxDepth=6, minInstancesPerNode=10, seed=SEED)
-    model = Pipeline(stages=[VectorAssembler(inputCols=CUSTOMER_FEATURES, outputCol="features"), forest]).fit(train)
+    trees = GBTClassifier(featuresCol="features", labelCol="label", maxIter=30, maxDepth=3, minInstancesPerNode=10, stepSize=0.1, seed=SEED)
+    model = Pipeline(stages=[VectorAssembler(inputCols=CUSTOMER_FEATURES, outputCol="features"), trees]).fit(train)
     return model.transform(rows).select("customer_id", "ordered_again", vector_to_array("probability")[1].alias("reorder_probability"), "held_out")
 
 

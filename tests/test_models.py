@@ -59,7 +59,7 @@ def test_reorder_model(spark, sf01):
     cutoff = DEFAULT_AS_OF - dt.timedelta(days=30)
     assert cutoff == dt.datetime(2026, 8, 2)
     orders = marts.valued_orders_from(spark, sf01)
-    scored = models.reorder_model(orders, cutoff).cache()
+    scored = models.reorder_model_at(spark, sf01)
     want = {}
     for r in orders.where("customer_id is not null and order_timestamp is not null").select("customer_id", "order_timestamp").collect():
         before, again = want.get(r.customer_id, (False, False))
