@@ -15,7 +15,7 @@ one-row broadcast.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse import schemas
@@ -112,6 +112,43 @@ def rejected_summary(rejected: DataFrame) -> DataFrame:
         F.col("rows") > 0)
 
 
+def load_deliveries(inputs: Inputs) -> DataFrame:
+    """What each feed's deliveries of each day brought.
+
+    One row per table and date, from the first load date of any feed to the
+    last, with zeros for days without a delivery. Every row counts once: its
+    key is NULL, or it repeats a row of the same load, or its key is new, or it
+    changes the key's latest earlier row or doesn't. Later deliveries never
+    change earlier dates. Copies are merged before a key's loads are compared.
+    """
+    counts = None
+    for feed in schemas.LANDED_FEEDS:
+        df, key = inputs.by_table()[feed.table], F.col(feed.key)
+        day = F.to_date("ingestion_ts").alias("load_date")
+        nulls = df.where(key.isNull()).groupBy(day).agg(F.count("*").alias("null_key_rows"))
+        loads = df.where(key.isNotNull()).groupBy(feed.key, "ingestion_ts").agg(
+            F.count("*").alias("copies"), F.first(F.struct(*feed.business.names)).alias("row"))
+        before = F.lag("row").over(Window.partitionBy(feed.key).orderBy("ingestion_ts"))
+        same = F.col("before").eqNullSafe(F.col("row"))
+        known = loads.withColumn("before", before).groupBy(day).agg(
+            F.count_if(F.col("before").isNull()).alias("new_rows"), F.count_if(F.col("before").isNotNull() & ~same).alias("changed_rows"),
+            F.count_if(F.col("before").isNotNull() & same).alias("unchanged_rows"), F.sum(F.col("copies") - 1).alias("repeated_rows"))
+        part = known.unionByName(nulls, allowMissingColumns=True).withColumn("table_name", F.lit(feed.table))
+        counts = part if counts is None else counts.unionByName(part)
+    kinds = ["new_rows", "changed_rows", "unchanged_rows", "repeated_rows", "null_key_rows"]
+    # A few rows a day from here on.
+    days = counts.agg(F.sequence(F.min("load_date"), F.max("load_date")).alias("days")).select(F.explode("days").alias("load_date"))
+    tables = F.explode(F.array(*[F.lit(feed.table) for feed in schemas.LANDED_FEEDS])).alias("table_name")
+    found = days.select("load_date", tables).unionByName(counts, allowMissingColumns=True).groupBy("table_name", "load_date").agg(
+        *[F.coalesce(F.sum(kind), F.lit(0)).alias(kind) for kind in kinds])
+    return found.select("table_name", "load_date", sum((F.col(kind) for kind in kinds[1:]), F.col(kinds[0])).alias("row_count"), *kinds)
+
+
+def load_delivery_report_at(spark: SparkSession, folder: str) -> DataFrame:
+    """What the deliveries of each feed and day of ``folder`` brought."""
+    return load_deliveries(load_inputs(spark, folder))
+
+
 def raw_profile_at(spark: SparkSession, folder: str) -> DataFrame:
     """Column profiles of ``folder``'s six input tables."""
     return raw_profile(load_inputs(spark, folder))

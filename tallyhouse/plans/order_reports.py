@@ -1,6 +1,6 @@
-"""What each order earned, and which visit led to it.
+"""What each order earned, which visit led to it, and what became of it.
 
-Both reports match an order with the state of another table at the time of the
+The first two reports match an order with the state of another table at the time of the
 order: the product's cost price then, and the customer's last click before it.
 """
 
@@ -61,8 +61,41 @@ def order_attribution(orders: DataFrame, events_clean: DataFrame) -> DataFrame:
                         "touch.session_id", "touch.traffic_source")
 
 
+def order_timeline(source_orders: DataFrame, raw_payments: DataFrame, raw_shipping: DataFrame) -> DataFrame:
+    """Every status change of an order, its payment and its shipment, in the order they were recorded.
+
+    All versions count, also those that staging drops; copies count once. The
+    payment and shipment are those that the order's earliest version names. An
+    entry that repeats the status before it, of the same source, is left out.
+    Returns ``order_id``, ``position`` (from 1), ``recorded_at``, ``source`` and
+    ``status``; at the same time, order comes before payment, and that before shipping.
+    """
+    known = source_orders.where(F.col("order_id").isNotNull())
+    first = known.groupBy("order_id").agg(F.min_by(F.struct("payment_id", "shipping_id"), "updated_at").alias("first")).select("order_id", "first.*")
+
+    def versions(df: DataFrame, key: str, at: str, status: str, place: int, source: str) -> DataFrame:
+        return df.where(F.col(key).isNotNull()).groupBy(key, F.col(at).alias("recorded_at")).agg(F.first(status).alias("status")).select(
+            key, "recorded_at", "status", F.lit(place).alias("place"), F.lit(source).alias("source"))
+
+    columns = ["order_id", "recorded_at", "status", "place", "source"]
+    entries = versions(known, "order_id", "updated_at", "order_status", 1, "order").select(*columns)
+    entries = entries.union(first.join(versions(raw_payments, "payment_id", "ingestion_ts", "payment_status", 2, "payment"), "payment_id").select(*columns))
+    entries = entries.union(first.join(versions(raw_shipping, "shipping_id", "ingestion_ts", "shipping_status", 3, "shipping"), "shipping_id").select(*columns))
+    same_source = Window.partitionBy("order_id", "place").orderBy("recorded_at")
+    changed = entries.withColumn("before", F.lag(F.struct("status")).over(same_source)).where(
+        F.col("before").isNull() | ~F.col("before.status").eqNullSafe(F.col("status")))
+    position = F.row_number().over(Window.partitionBy("order_id").orderBy("recorded_at", "place"))
+    return changed.select("order_id", position.alias("position"), "recorded_at", "source", "status")
+
+
 # ---- runners over a folder of stored input tables ---------------------------
 
+def order_timeline_at(spark: SparkSession, folder: str) -> DataFrame:
+    """What happened to each order of ``folder``, and when."""
+    inputs = load_inputs(spark, folder)
+    return order_timeline(inputs.source_orders, inputs.raw_payments, inputs.raw_shipping)
+
+
 def order_profit_at(spark: SparkSession, folder: str) -> DataFrame:
     """Profit of each staged order of ``folder``."""
     return order_profit(marts.valued_orders_from(spark, folder),

@@ -99,3 +99,9 @@ def test_top_viewed_products(spark, sf001):
             assert p in chosen
         if c < twentieth - 0.002 * total:
             assert p not in chosen
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_load_deliveries(spark, request, folder):
+    path = request.getfixturevalue(folder)
+    assert_same(audit.load_delivery_report_at(spark, path), path, "load_delivery_report")

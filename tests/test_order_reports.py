@@ -20,7 +20,7 @@ def at(hour: int, minute: int = 0) -> dt.datetime:
 
 
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
-@pytest.mark.parametrize("name", ["order_profit", "order_attribution"])
+@pytest.mark.parametrize("name", ["order_profit", "order_attribution", "order_timeline"])
 def test_report_matches_reference(spark, request, folder, name):
     path = request.getfixturevalue(folder)
     assert_same(getattr(order_reports, name + "_at")(spark, path), path, name)
