@@ -55,6 +55,7 @@ def retained(spark: SparkSession, folder: str) -> DataFrame:
         F.max("id").alias("keep_id"), F.max_by("locator", "id").alias("keep_locator"), F.count("*").alias("copies"))
     names = {"spark__sql__streaming__stateStore__providerClass": ROCKSDB,
              "spark__sql__streaming__stateStore__rocksdb__boundedMemoryUsage": "true",
+             "spark__sql__streaming__stateStore__rocksdb__maxMemoryUsageMB": "128",  # for all partitions of an executor, also after the stream
              "spark__sql__streaming__stateStore__rocksdb__allowFAllocate": "false"}  # else each partition holds 4 MB for its log
     with settings(spark, **names):
         stream = (kept.writeStream.outputMode("update").format("noop").trigger(availableNow=True)

@@ -160,29 +160,38 @@ def grouped(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT) -> Data
     text = F.coalesce("text", F.lit(""))
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"), F.xxhash64(text).alias("text_no"))
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[int], list[np.ndarray]]]:
+        """The n-grams of the texts in each batch; copies in this task are cut once."""
         hashes, seen = WordHashes(), set()
         for batch in batches:
-            numbers, sizes, sketches, keys = [], [], [], []
+            grams = {}
             for text, number in zip(batch.column(0).cast(pa.binary()).to_pylist(), batch.column(1).to_pylist()):
-                if number not in seen:  # copies in this task are cut once
+                if number not in seen:
                     seen.add(number)
-                    grams = shingles(text, hashes, width)
-                    numbers.append(number)
-                    sizes.append(len(grams))
-                    sketches.append(parity_sketch(grams).tobytes())
-                    keys.append(block_keys(grams, percent).view(np.int64))
+                    grams[number] = shingles(text, hashes, width)
             if len(seen) > 200_000:
                 seen.clear()
-            if numbers:
-                ends = pa.array(np.cumsum([0, *map(len, keys)]), pa.int32())
-                columns = [pa.array(numbers, pa.int64()), pa.array(sizes, pa.int64()), pa.array(sketches, pa.binary()),
-                           pa.ListArray.from_arrays(ends, pa.array(np.concatenate(keys)))]
-                yield pa.RecordBatch.from_arrays(columns, ["text_no", "n", "sketch", "keys"])
-
-    sketched = stored(rows.select("text", "text_no").mapInArrow(cut, "text_no long, n long, sketch binary, keys array<long>"), "near-sketches")
+            if grams:
+                yield list(grams), list(grams.values())
+
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for numbers, grams in cut(batches):
+            columns = [pa.array(numbers, pa.int64()), pa.array(map(len, grams), pa.int64()), pa.array([parity_sketch(g).tobytes() for g in grams], pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["text_no", "n", "sketch"])
+
+    def key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for numbers, grams in cut(batches):
+            # 48 bits are enough: texts that meet by chance are told apart below.
+            keys = [(block_keys(g, percent) >> np.uint64(16)).view(np.int64) for g in grams]
+            ends = pa.array(np.cumsum([0, *map(len, keys)]), pa.int32())
+            yield pa.RecordBatch.from_arrays([pa.array(numbers, pa.int64()), pa.ListArray.from_arrays(ends, pa.array(np.concatenate(keys)))], ["text_no", "keys"])
+
+    # Keys take more room than anything else here, so they are made on the way to their shuffle and never stored.
+    texts = rows.select("text", "text_no")
+    sketched = stored(texts.mapInArrow(sketch, "text_no long, n long, sketch binary"), "near-sketches")
     by_key = Window.partitionBy("key").orderBy("text_no").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    met = sketched.select("text_no", F.explode("keys").alias("key")).select("text_no", F.min("text_no").over(by_key).alias("a"))
+    keyed = texts.mapInArrow(key, "text_no long, keys array<long>").select("text_no", F.explode("keys").alias("key"))
+    met = keyed.select("text_no", F.min("text_no").over(by_key).alias("a"))
     families = components(met.where("a <> text_no").select("a", F.col("text_no").alias("b")), "near-families")
 
     # Linked texts are at most one of these size classes apart: each class meets the next one.
