@@ -4,12 +4,12 @@ Each stream reads landed Parquet files of one feed (``readStream``) and
 applies every micro-batch with ``foreachBatch``. The stored state of a feed
 has two parts:
 
-- a **log**: each micro-batch writes its own per-key winners
-  (``keep_version`` of the batch) into a new folder of the log, so a batch
-  costs a write the size of the batch, not of the table;
+- a **log**: each micro-batch is written as it is into a new folder of the
+  log, so a batch costs a write the size of the batch, and no shuffle;
 - a **base**: every ``compact_every`` batches the log is folded into a new
   base version (``keep_version`` of base and log) and the log moves to a new,
-  empty folder; both moves are catalog location switches.
+  empty folder; both moves are catalog location switches. A run that works off
+  a backlog folds once, at its end, however many batches it took.
 
 The staged rows are ``keep_version`` of base plus log, which depends only on
 the rows, not on their arrival order, and is unchanged by rows appearing
@@ -63,18 +63,20 @@ def _log_rows(wh: Warehouse, feed: schemas.Feed) -> DataFrame:
 
 def versions(wh: Warehouse, feed: schemas.Feed) -> DataFrame:
     """The chosen version per key over base and log (before validity filters)."""
-    both = wh.snapshot(LAYER, base_table(feed)).unionByName(_log_rows(wh, feed))
+    base = wh.snapshot(LAYER, base_table(feed))
+    if not wh.loads(LAYER, log_table(feed)):
+        return base  # has one row per key already
+    both = base.unionByName(_log_rows(wh, feed))
     return keep_version(both, feed.key, feed.order_col, feed.keep)
 
 
 def apply_batch(wh: Warehouse, feed: schemas.Feed, batch: DataFrame, batch_id: int | None = None,
                 compact_every: int = COMPACT_EVERY) -> None:
-    """Record one micro-batch: its per-key winners go to a new log folder."""
+    """Record one micro-batch in a new log folder."""
     ensure_tables(wh, feed)
-    winners = keep_version(batch.select(*feed.schema.names), feed.key, feed.order_col, feed.keep)
     tag = "none" if batch_id is None else str(batch_id)
     folder = f"{wh.location(LAYER, log_table(feed)).rstrip('/')}/batch={tag}-{uuid.uuid4().hex[:8]}"
-    winners.write.mode("errorifexists").parquet(folder)
+    batch.select(*feed.schema.names).write.mode("errorifexists").parquet(folder)
     if batch_id is not None and compact_every and (batch_id + 1) % compact_every == 0:
         compact(wh, feed)
 
@@ -145,9 +147,11 @@ def run_until_caught_up(wh: Warehouse, feed: schemas.Feed, path: str, checkpoint
                         after_batch: Callable[[DataFrame, int], None] | None = None,
                         compact_every: int = COMPACT_EVERY) -> DataFrame:
     """Apply every landed file not yet applied (per the checkpoint) and return
-    the staged rows."""
-    query = start(wh, feed, path, checkpoint, files_per_batch, after_batch, compact_every=compact_every)
+    the staged rows. The log is folded at the end, if it has ``compact_every`` batches by then."""
+    query = start(wh, feed, path, checkpoint, files_per_batch, after_batch, compact_every=0)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+    if compact_every and len(wh.loads(LAYER, log_table(feed))) >= compact_every:
+        compact(wh, feed)
     return staged_view(wh, feed)

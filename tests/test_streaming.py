@@ -80,6 +80,16 @@ def test_restart_from_checkpoint(spark, scratch_dir):
     assert normalize(again.collect()) == normalize(want.collect())
 
 
+def test_a_backlog_is_folded_once(spark, scratch_dir, monkeypatch):
+    wh = Warehouse(spark, scratch_dir + "/wh", prefix=f"b{uuid.uuid4().hex[:6]}_")
+    rows, landing, folds = [r for load in LOADS for r in load], scratch_dir + "/landing", []
+    _payments(spark, rows).repartition(len(rows)).write.parquet(landing)
+    monkeypatch.setattr(upserts, "compact", lambda *args, fold=upserts.compact: (folds.append(1), fold(*args)))
+    got = upserts.run_until_caught_up(wh, schemas.PAYMENTS, landing, scratch_dir + "/ckpt", files_per_batch=1, compact_every=2)
+    assert folds == [1] and wh.loads("staging", upserts.log_table(schemas.PAYMENTS)) == set()
+    assert normalize(got.collect()) == normalize(staging.clean_payments(_payments(spark, rows)).collect())
+
+
 def test_hourly_counts(spark):
     t = dt.datetime(2026, 6, 1, 10, 15)
     rows = [("E1", "C1", "S1", "page_view", "P1", t, "/p", "mobile", "google", t, "f"),
