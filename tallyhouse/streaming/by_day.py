@@ -41,7 +41,9 @@ class RowsByDay:
     def apply(self, batch: DataFrame, revise: Callable[[DataFrame, list[str]], None]) -> list[str]:
         """Take in a batch, and have ``revise`` see all rows of the days it changed; returns these days."""
         feed = self.feed
-        winners = keep_version(batch.select(*feed.schema.names), feed.key, feed.order_col, feed.keep)
+        taken = fresh_folder(self.wh.spark, "batch-versions")  # read three times below
+        keep_version(batch.select(*feed.schema.names), feed.key, feed.order_col, feed.keep).write.parquet(taken)
+        winners = self.wh.spark.read.schema(feed.schema).parquet(taken)
         new = winners.select(F.col(feed.key).alias("key"), self.rows.part().alias("day"), F.col(feed.order_col).alias("version"))
         parts = [r.part for r in new.select(self.index.part().alias("part")).distinct().collect()]
         known = self.index.read(parts)
