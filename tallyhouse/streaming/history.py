@@ -1,11 +1,13 @@
 """Customer version history kept current from a stream of customer loads.
 
-Loads and versions are stored in parts by a hash of the customer. Every
-micro-batch adds its loads (one row per customer and load time) to the parts of
-its customers, and the versions of these parts are computed anew from all of
-their loads. So the result doesn't depend on the order in which loads arrive, a
-batch applied again after a restart changes nothing, and other parts are neither
-read nor written.
+Loads and versions are stored in parts by a hash of the customer. New loads (one
+row per customer and load time) are added to the parts of their customers, and
+the versions of these parts are computed anew from all of their loads. So the
+result doesn't depend on the order in which loads arrive, loads applied again
+after a restart change nothing, and other parts are neither read nor written.
+
+A micro-batch usually has customers of every part. The stream therefore logs its
+batches and applies many of them at once (see ``batch_log``).
 """
 
 from __future__ import annotations
@@ -19,7 +21,9 @@ from tallyhouse.plans.history import customer_history
 from tallyhouse.sources.parted import PartedTable
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming import upserts
+from tallyhouse.streaming.batch_log import BatchLog
 
+LOG_TABLE = "stream_customer_history_log"
 LOADS_TABLE = "stream_customer_loads"
 HISTORY_TABLE = "stream_customer_history"
 HISTORY_SCHEMA = ("customer_id string, first_name string, last_name string, email string, country string, "
@@ -49,6 +53,6 @@ def apply_loads(wh: Warehouse, batch: DataFrame) -> list[str]:
 
 def stream_customer_history(wh: Warehouse, landed: str, checkpoint: str, files_per_batch: int = 8) -> DataFrame:
     """Apply landed customer loads as a stream and keep the history current."""
-    upserts.run_batches(upserts.landed_stream(wh.spark, schemas.CUSTOMERS, landed, files_per_batch), checkpoint,
-                        lambda batch, _: apply_loads(wh, batch))
+    upserts.run_logged(upserts.landed_stream(wh.spark, schemas.CUSTOMERS, landed, files_per_batch), checkpoint,
+                       BatchLog(wh, LOG_TABLE, schemas.RAW_CUSTOMERS), lambda loads: apply_loads(wh, loads))
     return stored_history(wh)[1].read()

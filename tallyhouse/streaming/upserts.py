@@ -36,8 +36,8 @@ from tallyhouse import schemas
 from tallyhouse.operators.dedupe import keep_version
 from tallyhouse.plans import staging
 from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.streaming.batch_log import LAYER, BatchLog, is_due
 
-LAYER = "staging"
 COMPACT_EVERY = 8
 
 
@@ -55,18 +55,17 @@ def ensure_tables(wh: Warehouse, feed: schemas.Feed) -> None:
     wh.create_table(LAYER, log_table(feed), feed.schema)
 
 
-def _log_rows(wh: Warehouse, feed: schemas.Feed) -> DataFrame:
-    # Batches sit in sub-folders of the log folder.
-    return (wh.spark.read.schema(feed.schema).option("recursiveFileLookup", "true")
-            .parquet(wh.location(LAYER, log_table(feed))))
+def _log(wh: Warehouse, feed: schemas.Feed) -> BatchLog:
+    return BatchLog(wh, log_table(feed), feed.schema)
 
 
 def versions(wh: Warehouse, feed: schemas.Feed) -> DataFrame:
     """The chosen version per key over base and log (before validity filters)."""
     base = wh.snapshot(LAYER, base_table(feed))
-    if not wh.loads(LAYER, log_table(feed)):
+    log = _log(wh, feed)
+    if not log.batches():
         return base  # has one row per key already
-    both = base.unionByName(_log_rows(wh, feed))
+    both = base.unionByName(log.rows())
     return keep_version(both, feed.key, feed.order_col, feed.keep)
 
 
@@ -74,9 +73,7 @@ def apply_batch(wh: Warehouse, feed: schemas.Feed, batch: DataFrame, batch_id: i
                 compact_every: int = COMPACT_EVERY) -> None:
     """Record one micro-batch in a new log folder."""
     ensure_tables(wh, feed)
-    tag = "none" if batch_id is None else str(batch_id)
-    folder = f"{wh.location(LAYER, log_table(feed)).rstrip('/')}/batch={tag}-{uuid.uuid4().hex[:8]}"
-    batch.select(*feed.schema.names).write.mode("errorifexists").parquet(folder)
+    _log(wh, feed).add(batch, batch_id)
     if batch_id is not None and compact_every and (batch_id + 1) % compact_every == 0:
         compact(wh, feed)
 
@@ -85,7 +82,7 @@ def compact(wh: Warehouse, feed: schemas.Feed) -> None:
     """Fold the log into a new base version, then start a new, empty log."""
     ensure_tables(wh, feed)
     wh.reload(versions(wh, feed), LAYER, base_table(feed))
-    wh.start_empty_version(LAYER, log_table(feed))
+    _log(wh, feed).clear()
 
 
 def staged_view(wh: Warehouse, feed: schemas.Feed) -> DataFrame:
@@ -116,6 +113,17 @@ def run_batches(stream: DataFrame, checkpoint: str, each: Callable[[DataFrame, i
         raise query.exception()
 
 
+def run_logged(stream: DataFrame, checkpoint: str, log: BatchLog, take_in: Callable[[DataFrame], object]) -> None:
+    """Log every micro-batch that isn't done yet, and have ``take_in`` apply the logged rows now and then and at the end."""
+    def each(batch: DataFrame, number: int) -> None:
+        log.add(batch, number)
+        if is_due(number):
+            log.hand_over(take_in)
+
+    run_batches(stream, checkpoint, each)
+    log.hand_over(take_in)
+
+
 def start(wh: Warehouse, feed: schemas.Feed, path: str, checkpoint: str, files_per_batch: int = 8,
           after_batch: Callable[[DataFrame, int], None] | None = None,
           available_now: bool = True, interval: str = "1 minute",
@@ -152,6 +160,6 @@ def run_until_caught_up(wh: Warehouse, feed: schemas.Feed, path: str, checkpoint
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    if compact_every and len(wh.loads(LAYER, log_table(feed))) >= compact_every:
+    if compact_every and len(_log(wh, feed).batches()) >= compact_every:
         compact(wh, feed)
     return staged_view(wh, feed)

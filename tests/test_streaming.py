@@ -202,3 +202,27 @@ def test_a_stop_inside_a_batch_is_made_good(spark, scratch_dir, monkeypatch):
         derived.revise_hourly_counts(wh, moved)
     derived.revise_hourly_counts(wh, moved)
     assert [(r.window_start.day, r.events) for r in wh.table("mart", derived.HOURLY_TABLE).collect()] == [(1, 1), (2, 2)]
+
+
+def test_history_takes_in_a_backlog_together(spark, scratch_dir, sf0001, monkeypatch):
+    """Nine batches rewrite the history three times, and a stop before the last time loses no load."""
+    from tallyhouse.plans import history as batch_history
+    from tallyhouse.sources.tables import load_inputs
+    from tallyhouse.streaming import history
+
+    raw, taken = load_inputs(spark, sf0001).raw_customers, []
+    wh = Warehouse(spark, scratch_dir + "/wh", prefix=f"l{uuid.uuid4().hex[:6]}_")
+    raw.repartition(9).write.parquet(scratch_dir + "/landing")
+
+    def apply(wh, loads, apply=history.apply_loads):
+        taken.append(loads.count())
+        if len(taken) == 3:
+            raise KeyboardInterrupt
+        return apply(wh, loads)
+
+    monkeypatch.setattr(history, "apply_loads", apply)
+    with pytest.raises(KeyboardInterrupt):
+        history.stream_customer_history(wh, scratch_dir + "/landing", scratch_dir + "/ckpt", files_per_batch=1)
+    got = history.stream_customer_history(wh, scratch_dir + "/landing", scratch_dir + "/ckpt", files_per_batch=1)
+    assert len(taken) == 4 and sum(taken[:3]) == raw.count() and taken[2] == taken[3]
+    assert normalize(got.collect()) == normalize(batch_history.customer_history(raw).select(*got.columns).collect())
