@@ -1,9 +1,10 @@
 """Daily sales and hourly click counts, kept current from streams.
 
-Every micro-batch updates the stored versions by day (``by_day``), and the days
-it changed are computed anew from all of their rows and replaced. That is an
-absolute revision, not an addition, so a batch applied again after a restart
-gives the same table, and a late row of any age revises the day it belongs to.
+New rows update the stored versions by day (``by_day``), and the days that they
+changed are computed anew from all of their rows and replaced. That is an
+absolute revision, not an addition, so rows applied again after a restart give
+the same table, and a late row of any age revises the day it belongs to. The
+micro-batches of a backlog are logged and applied many at once (``batch_log``).
 
 Daily sales count orders and their net revenue, which come from the order row
 alone, so payment and shipment batches (staged as they arrive) touch no day.
@@ -20,10 +21,12 @@ from tallyhouse.functions.values import gross_revenue, utc_date
 from tallyhouse.plans import marts
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming import upserts
+from tallyhouse.streaming.batch_log import BatchLog
 from tallyhouse.streaming.by_day import RowsByDay
 
 DAILY_SALES_TABLE = "stream_daily_sales"
 HOURLY_TABLE = "stream_hourly_event_counts"
+SALES_LOG, HOURLY_LOG = "stream_daily_sales_log", "stream_hourly_event_counts_log"
 SALES_SCHEMA = "order_date date, total_orders bigint, total_revenue decimal(34,2), avg_order_value decimal(28,6)"
 HOURLY_SCHEMA = "window_start timestamp_ntz, event_type string, events bigint, sessions bigint, customers bigint"
 
@@ -58,10 +61,11 @@ def revise_daily_sales(wh: Warehouse, batch: DataFrame) -> list[str]:
 def stream_daily_sales(wh: Warehouse, landed: dict[str, str], checkpoint_root: str,
                        files_per_batch: int = 8) -> DataFrame:
     """Apply landed orders, payments and shipments (paths by feed table name)
-    and revise the days each order batch changes."""
+    and revise the days that new orders change."""
     _ensure_figures(wh, DAILY_SALES_TABLE, SALES_SCHEMA)
-    upserts.run_batches(upserts.landed_stream(wh.spark, schemas.ORDERS, landed[schemas.ORDERS.table], files_per_batch),
-                        f"{checkpoint_root}/{schemas.ORDERS.raw_table}", lambda batch, _: revise_daily_sales(wh, batch))
+    upserts.run_logged(upserts.landed_stream(wh.spark, schemas.ORDERS, landed[schemas.ORDERS.table], files_per_batch),
+                       f"{checkpoint_root}/{schemas.ORDERS.raw_table}", BatchLog(wh, SALES_LOG, schemas.ORDERS.schema),
+                       lambda orders: revise_daily_sales(wh, orders))
     for feed in (schemas.PAYMENTS, schemas.SHIPPING):
         upserts.run_until_caught_up(wh, feed, landed[feed.table], f"{checkpoint_root}/{feed.raw_table}", files_per_batch)
     return wh.snapshot("mart", DAILY_SALES_TABLE)
@@ -88,8 +92,8 @@ def revise_hourly_counts(wh: Warehouse, batch: DataFrame) -> list[str]:
 
 
 def stream_hourly_event_counts(wh: Warehouse, landed: str, checkpoint: str, files_per_batch: int = 8) -> DataFrame:
-    """Apply landed click events and revise the hours of the days that each batch changes."""
+    """Apply landed click events and revise the hours of the days that they change."""
     _ensure_figures(wh, HOURLY_TABLE, HOURLY_SCHEMA)
-    upserts.run_batches(upserts.landed_stream(wh.spark, schemas.WEB_EVENTS, landed, files_per_batch), checkpoint,
-                        lambda batch, _: revise_hourly_counts(wh, batch))
+    upserts.run_logged(upserts.landed_stream(wh.spark, schemas.WEB_EVENTS, landed, files_per_batch), checkpoint,
+                       BatchLog(wh, HOURLY_LOG, schemas.WEB_EVENTS.schema), lambda events: revise_hourly_counts(wh, events))
     return wh.snapshot("mart", HOURLY_TABLE)

@@ -226,3 +226,20 @@ def test_history_takes_in_a_backlog_together(spark, scratch_dir, sf0001, monkeyp
     got = history.stream_customer_history(wh, scratch_dir + "/landing", scratch_dir + "/ckpt", files_per_batch=1)
     assert len(taken) == 4 and sum(taken[:3]) == raw.count() and taken[2] == taken[3]
     assert normalize(got.collect()) == normalize(batch_history.customer_history(raw).select(*got.columns).collect())
+
+
+def test_sales_take_in_a_backlog_together(spark, scratch_dir, sf0001, monkeypatch):
+    from tallyhouse.plans import marts
+    from tallyhouse.sources.tables import load_inputs
+
+    inputs, taken = load_inputs(spark, sf0001), []
+    wh = Warehouse(spark, scratch_dir + "/wh", prefix=f"g{uuid.uuid4().hex[:6]}_")
+    landed = {feed.table: f"{scratch_dir}/{feed.table}" for feed in (schemas.ORDERS, schemas.PAYMENTS, schemas.SHIPPING)}
+    for table, path in landed.items():
+        inputs.by_table()[table].repartition(9 if table == schemas.ORDERS.table else 1).write.parquet(path)
+    monkeypatch.setattr(derived, "revise_daily_sales", lambda wh, orders, revise=derived.revise_daily_sales: (
+        taken.append(orders.count()), revise(wh, orders)))
+    got = derived.stream_daily_sales(wh, landed, scratch_dir + "/ckpt", files_per_batch=1)
+    assert len(taken) == 3 and sum(taken) == inputs.source_orders.count()
+    want = marts.daily_sales(marts.fact_from(spark, sf0001))
+    assert normalize(got.collect()) == normalize(want.select(*got.columns).collect())
