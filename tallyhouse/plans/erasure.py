@@ -21,6 +21,9 @@ from tallyhouse.sources.warehouse import LAYERS, Warehouse
 
 log = logging.getLogger(__name__)
 
+#: Up to so many ids are sent to every task, so that tables needn't be shuffled to find them.
+SENT_IDS = 500_000
+
 REPORT = "table_name string, deleted_rows bigint, cleared_rows bigint, rows_left bigint"
 
 
@@ -35,10 +38,21 @@ def tables_with_customers(wh: Warehouse) -> list[tuple[str, str]]:
     return found
 
 
+def sent(ids: DataFrame) -> DataFrame:
+    """The distinct ids to erase, sent to every task if they are few."""
+    ids = ids.where("customer_id is not null").select("customer_id").distinct()
+    return F.broadcast(ids) if ids.count() <= SENT_IDS else ids
+
+
+def marked(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows with their customer as ``__erased``, if it is in ``ids``."""
+    return rows.join(ids.withColumnRenamed("customer_id", "__erased"), F.col("customer_id") == F.col("__erased"), "left")
+
+
 def erase_from(wh: Warehouse, layer: str, table: str, ids: DataFrame) -> tuple[int, int, int]:
     """Erase the customers in ``ids`` from one table; returns rows deleted, cleared and left. A table without them isn't written."""
     rows, about_customers = wh.snapshot(layer, table), "email" in wh.schema(layer, table).names
-    listed = rows.join(ids.select(F.col("customer_id").alias("__erased")), F.col("customer_id") == F.col("__erased"), "left")
+    listed = marked(rows, ids)
     total, found = listed.agg(F.count("*"), F.count("__erased")).first()
     parted = PartedTable.stored(wh, layer, table)
     if found:
@@ -60,7 +74,7 @@ def erase_customers(wh: Warehouse, ids: DataFrame) -> DataFrame:
     NULL) and ``rows_left``, for each table that has customers. Doing it again
     changes nothing.
     """
-    ids = ids.where("customer_id is not null").select("customer_id").distinct()
+    ids = sent(ids)
     manifest = Manifest(wh)
     for folder, (feed, _) in FOLDERS.items():
         manifest.loaded(folder, feed.raw_table)  # notes which files are in, as rewriting ends their folders

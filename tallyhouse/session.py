@@ -23,6 +23,8 @@ REQUIRED_CONF = {
     # execution).
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "32MB",
+    # Every load rewrites staging and marts: store them small.
+    "spark.sql.parquet.compression.codec": "zstd",
 }
 
 

@@ -49,3 +49,13 @@ def test_erasure_reaches_every_layer_and_lasts(spark, sf0001, scratch_dir):
     staging.rebuild_staging(wh, jobs.warehouse_inputs(wh))
     marts.build_marts(wh)
     assert contents(wh) == after
+
+
+def test_few_ids_are_found_without_a_shuffle_of_the_table(spark, monkeypatch):
+    rows = spark.createDataFrame([("C1", 1), ("C2", 2), (None, 3), ("C1", 4)], "customer_id string, n int")
+    ids = spark.createDataFrame([("C1",), ("C1",), (None,), ("C9",)], "customer_id string")
+    for limit, join in ((2, "BroadcastHashJoin"), (1, "SortMergeJoin")):
+        monkeypatch.setattr(erasure, "SENT_IDS", limit)
+        found = erasure.marked(rows, erasure.sent(ids))
+        assert join in found._jdf.queryExecution().executedPlan().toString()
+        assert sorted(r.n for r in found.where("__erased is not null").collect()) == [1, 4] and found.count() == 4
