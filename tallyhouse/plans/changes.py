@@ -36,11 +36,19 @@ def compared(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
     return both.where(~F.col("before").eqNullSafe(F.col("after")))
 
 
+def differing(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
+    """Only the keys that ``compared`` finds. Hashes of 128 bits stand for the rows, so that unchanged ones aren't moved whole."""
+    content = [F.col(c) for c in new.columns] + [F.col(c).isNull() for c in new.columns]  # a hash skips NULLs
+    hashes = [F.xxhash64(F.lit(n), *content).alias(f"__hash{n}") for n in (1, 2)]
+    rows = old.select(key, *hashes).union(new.select(key, *hashes))
+    return rows.groupBy(*rows.columns).count().where("count = 1").select(key).distinct()
+
+
 def _changed_keys(wh: Warehouse, table: str, key: str, earlier: dict[str, str]) -> DataFrame:
     """Keys of a staging table whose row is another than in the version that the marts reflect; lineage doesn't count."""
     columns = [c for c in wh.schema("staging", table).names if c not in ("ingestion_ts", "source_file", "updated_at")]
     old = wh.version("staging", table, earlier[table]) if table in earlier else wh.snapshot("staging", table).limit(0)
-    return _stored(compared(old.select(*columns), wh.snapshot("staging", table).select(*columns), key).select(key))
+    return _stored(differing(old.select(*columns), wh.snapshot("staging", table).select(*columns), key))
 
 
 def _stored(df: DataFrame) -> DataFrame:

@@ -57,3 +57,13 @@ def test_refresh_from_changes_equals_a_full_build(spark, odd, scratch_dir):
     refreshed = stored_marts(wh)
     marts.build_marts(wh)
     assert stored_marts(wh) == refreshed
+
+
+def test_changed_keys_are_found_by_hashes(spark):
+    columns = "id string, a string, b string, n decimal(12,2)"
+    old = spark.createDataFrame([("same", "x", None, None), ("moved", "x", None, None), ("text", "x", "y", None), ("gone", "x", "y", None), (None, None, None, None)], columns)
+    new = spark.createDataFrame([("same", "x", None, None), ("moved", None, "x", None), ("text", "x", "Y", None), ("new", None, None, None), (None, None, None, None)], columns)
+    found = changes.differing(old, new, "id")
+    assert sorted(r.id for r in found.collect()) == ["gone", "moved", "new", "text"]
+    assert sorted(r.id for r in changes.compared(old, new, "id").collect()) == ["gone", "moved", "new", "text"]
+    assert "struct(" not in found._jdf.queryExecution().optimizedPlan().toString()  # no whole row is shuffled
