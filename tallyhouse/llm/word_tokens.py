@@ -3,16 +3,73 @@
 from __future__ import annotations
 
 import os
-import sys
-from array import array
+import re
 
 from tallyhouse.llm.common import ship_by_value
 
 ship_by_value(__name__)
 
-#: Words whose ids a task remembers between batches.
-REMEMBERED = 150_000
-MARKS = ".,;:!?*&%$#|()"
+#: Words, and stems, after which a task starts a new generation of remembered ids; the one before stays.
+REMEMBERED = 200_000
+#: A word of Latin-1 letters, with or without marks behind it.
+PLAIN = re.compile(r"([A-Za-zªµºÀ-ÖØ-öø-ÿ]+)([.,;:!?*&%$#|()]*)")
+
+
+class Remembered(dict):
+    """Ids by word, found when first asked for. Words of the last generation that are still in use move on to the next."""
+
+    def __init__(self, tokenizer):
+        super().__init__()
+        self.tokenizer, self.older = tokenizer, {}
+        self.coded = [i.to_bytes(4, "little") for i in range(tokenizer.get_vocab_size())]
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self.older.get(word)
+        if ids is None:
+            ids = self.find(word)
+        self[word] = ids
+        return ids
+
+    def age(self) -> None:
+        if len(self) > REMEMBERED:
+            self.older = dict(self)
+            self.clear()
+
+
+class Stems(Remembered):
+    """Lower-case words of Latin-1 letters, which only the tokenizer's model sees."""
+
+    def __init__(self, tokenizer):
+        from tokenizers import pre_tokenizers
+
+        super().__init__(tokenizer)
+        self.model = tokenizer.model
+        level = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        letters = [chr(i) for i in range(256) if chr(i).isalpha()]
+        self.letters = str.maketrans({c: level.pre_tokenize_str(c)[0][0] for c in letters})
+
+    def find(self, stem: str) -> bytes:
+        return b"".join([self.coded[t.id] for t in self.model.tokenize(stem.translate(self.letters))])
+
+
+class Words(Remembered):
+    """Any words; plain ones are put together from their stem and marks."""
+
+    def __init__(self, tokenizer):
+        super().__init__(tokenizer)
+        self.stems = Stems(tokenizer)
+        self.direct = all(self.stems.find(w.lower()) == self.pipeline(w) for w in ("Naïve", "caffÈ", "Words"))
+
+    def find(self, word: str) -> bytes:
+        plain = PLAIN.fullmatch(word) if self.direct else None
+        if not plain:
+            return self.pipeline(word)
+        stem, marks = plain.groups()
+        ids = self.stems[stem.lower()]
+        return ids + self[marks] if marks else ids
+
+    def pipeline(self, word: str) -> bytes:
+        return b"".join([self.coded[i] for i in self.tokenizer.encode(word, add_special_tokens=False).ids])
 
 
 class WordTokens:
@@ -27,62 +84,13 @@ class WordTokens:
     """
 
     def __init__(self, path: str):
-        from tokenizers import Tokenizer, pre_tokenizers
+        from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
-        self.tokenizer = Tokenizer.from_file(path)
-        self.model = self.tokenizer.model
-        level = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
-        letters = [chr(i) for i in range(256) if chr(i).isalpha()]
-        self.letters = str.maketrans({c: level.pre_tokenize_str(c)[0][0] for c in letters})
-        self.words: dict[str, bytes] = {"": b""}
-        self.stems: dict[str, bytes] = {}
-        probe = ["Naïve", "caffÈ", "Words"]
-        self.direct = True
-        self.direct = all(self._stem(w.lower()) == self._pipeline([w])[0] for w in probe)
+        self.words = Words(Tokenizer.from_file(path))
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        if len(self.words) > REMEMBERED:
-            self.words = {"": b""}
-        if len(self.stems) > REMEMBERED:
-            self.stems = {}
-        found, known = [], self.words.get
-        for text in texts:
-            words = text.replace("\n", " ").split(" ")
-            ids = list(map(known, words))
-            if None in ids:
-                self._learn([w for w, i in zip(words, ids) if i is None])
-                ids = map(known, words)
-            found.append(b"".join(ids))
-        return found
-
-    def _learn(self, words: list[str]) -> None:
-        rest = []
-        for word in words:
-            low = word.lower()
-            stem = low.rstrip(MARKS)
-            if self.direct and stem.isalpha() and max(word) <= "\xff":
-                tail = word[len(stem) :]
-                if tail and tail not in self.words:
-                    self.words[tail] = self._pipeline([tail])[0]
-                self.words[word] = self._stem(stem) + (self.words[tail] if tail else b"")
-            else:
-                rest.append(word)
-        if rest:
-            self.words.update(zip(rest, self._pipeline(rest)))
-
-    def _stem(self, stem: str) -> bytes:
-        ids = self.stems.get(stem)
-        if ids is None:
-            ids = self.stems[stem] = _packed(t.id for t in self.model.tokenize(stem.translate(self.letters)))
-        return ids
-
-    def _pipeline(self, words: list[str]) -> list[bytes]:
-        return [_packed(e.ids) for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-
-
-def _packed(ids) -> bytes:
-    ids = array("I", ids)
-    if sys.byteorder == "big":
-        ids.byteswap()
-    return ids.tobytes()
+        self.words.age()
+        self.words.stems.age()
+        ids = self.words.__getitem__
+        return [b"".join(map(ids, text.replace("\n", " ").split(" "))) for text in texts]
