@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as _dt
 import logging
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -69,12 +70,16 @@ def load_and_stage(wh: Warehouse, batches: list[Batch], as_of: _dt.datetime,
     inputs = warehouse_inputs(wh)
     todo = {name: df for name, df in staging.staged(inputs).items()
             if not (ledger and ledger.done(f"reload staging.{name}"))}
-    # The reloads are independent jobs, submitted side by side; their steps are
-    # recorded once all have finished (a reload repeated after a stop is harmless).
-    staging.reload_all(wh, todo)
-    if ledger:
-        for name in todo:
-            ledger.finish(f"reload staging.{name}")
+    # The reloads are independent jobs, submitted side by side. Each is recorded as
+    # soon as it is done, so a rerun repeats only those that a stop interrupted.
+    record = Lock()
+
+    def finished(table: str) -> None:
+        if ledger:
+            with record:
+                ledger.finish(f"reload staging.{table}")
+
+    staging.reload_all(wh, todo, finished=finished)
     report = quality.quality_report(
         wh.snapshot("staging", "orders_clean"), wh.snapshot("staging", "shipping_clean"),
         wh.snapshot("staging", "payments_clean"), as_of)
@@ -96,7 +101,6 @@ def append_batches(wh: Warehouse, batches: list[Batch], ledger: "StepLedger | No
     soon as it is done, so a rerun skips it (records are written one at a time).
     """
     from concurrent.futures import ThreadPoolExecutor
-    from threading import Lock
 
     by_table: dict[str, list[Batch]] = {}
     for b in batches:
@@ -146,7 +150,8 @@ def full_refresh(wh: Warehouse, batches: list[Batch], as_of: _dt.datetime, run_k
     when a test fails; quality-report violations never fail the run. With a
     ``run_key``, finished steps are recorded and skipped on a rerun.
     ``stop_after`` ends the run after that many recorded steps, leaving the
-    rest for a later rerun (used to split a long refresh).
+    rest for a later rerun (used to split a long refresh); steps that run side
+    by side at that moment still finish and are recorded.
     """
     ledger = StepLedger(wh, run_key) if run_key else None
     if ledger is not None and stop_after is not None:

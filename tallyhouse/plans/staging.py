@@ -15,6 +15,8 @@ The whole chosen row wins, NULLs included; all NULL keys form one group.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -85,15 +87,21 @@ def reload_staging(wh: Warehouse, table: str, df: DataFrame) -> DataFrame:
     return wh.reload(df, "staging", table)
 
 
-def reload_all(wh: Warehouse, frames: dict[str, DataFrame], parallel: int = 6) -> None:
+def reload_all(wh: Warehouse, frames: dict[str, DataFrame], parallel: int = 6,
+               finished: Callable[[str], None] = lambda table: None) -> None:
     """Reload several staging tables, submitting their independent jobs side by
-    side (Spark schedules jobs from several threads concurrently)."""
+    side (Spark schedules jobs from several threads concurrently). ``finished``
+    is called with each table's name as soon as that table is reloaded."""
     from concurrent.futures import ThreadPoolExecutor
 
+    def run(item: tuple[str, DataFrame]) -> None:
+        wh.reload(item[1], "staging", item[0])
+        finished(item[0])
+
     for name, df in frames.items():
         wh.declare("staging", name, df.schema)
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
-        list(pool.map(lambda item: wh.reload(item[1], "staging", item[0]), frames.items()))
+        list(pool.map(run, frames.items()))
 
 
 def versions(wh: Warehouse) -> dict[str, str]:

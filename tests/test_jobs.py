@@ -201,3 +201,21 @@ def test_staging_with_a_third_of_rows_on_one_key(spark):
     want.update({f"O{i}": (i + 5000) % 4 for i in range(1, 5000) if i % 3 == 0 and (i + 5000) % 4 > 0})
     want.update({"O0": 5000 % 4} if 5000 % 4 > 0 else {})
     assert got == want
+
+
+def test_rerun_repeats_no_finished_reload(spark, scratch_dir, monkeypatch):
+    wh, reload, reloaded = new_wh(spark, scratch_dir), Warehouse.reload, []
+    customers = spark.createDataFrame([("C1",), ("C2",)], "customer_id string")
+    batches = [jobs.Batch(schemas.CUSTOMERS, customers, dt.datetime(2026, 6, 1), "customers_20260601.csv")]
+
+    def counted(self, df, layer, table, *rest):
+        if layer == "staging":
+            reloaded.append(table)
+        return reload(self, df, layer, table, *rest)
+
+    monkeypatch.setattr(Warehouse, "reload", counted)
+    with pytest.raises(jobs.RefreshStopped):
+        jobs.full_refresh(wh, batches, dt.datetime(2026, 9, 1), run_key="daily", stop_after=3)
+    jobs.full_refresh(wh, batches, dt.datetime(2026, 9, 1), run_key="daily")
+    assert sorted(reloaded) == sorted(staging.CLEANERS)
+    assert wh.table("mart", "dim_customers").count() == wh.table("raw", "customers").count() == 2
