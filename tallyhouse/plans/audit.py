rejected_rows_report: scan each table twice instead of six to eight times

Symptom: the report read every input table again for each kind of rejected row, and shuffled all of its columns each time.
Evidence: over 0.10 GB it had read 21.6 million rows and shuffled 702 MB when it was stopped for using more than 0.72 GB of disk; over 0.01 GB it read 3,360,784 rows and shuffled 100 MB.
Fix: one narrow scan finds the keys with several rows, and a second scan compares rows with their key's kept arrival; both kinds of rejected rows share that shuffle, and only kept rows of repeated keys are merged.
Effect: at 1 GB of input CPU 1495 -> 915 s, shuffle 11.06 -> 4.27 GB, spill 0.00 -> 0.00 GB, read 5.40 -> 1.30 GB, longest task 17 -> 20 s, peak JVM execution memory of a task 638 -> 487 MB; at 6 GB of input CPU 6287 -> 3709 s, shuffle 67.27 -> 25.64 GB, spill 0.00 -> 0.00 GB, read 32.38 -> 7.77 GB, longest task 21 -> 25 s, peak JVM execution memory of a task 671 -> 738 MB; with hot keys, at 1 GB of input CPU 1579 -> 912 s, shuffle 10.99 -> 4.24 GB, spill 0.00 -> 0.00 GB, read 5.38 -> 1.29 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 638 -> 487 MB.

@@ -6,11 +6,10 @@ one distinct count per column, which Spark would plan as one copy of the data
 per column.
 
 ``rejected_rows`` gives every input row that staging does not keep exactly one
-reason, so that input rows = staged rows + rejected rows for each table. Each
-row is compared with its key's kept arrival (one shuffle of the input by key);
-only the kept rows, about one per key, are then merged with their copies. NULL
-keys, which may hold a large share of a table, are handled apart with a
-one-row broadcast.
+reason, so that input rows = staged rows + rejected rows for each table. A first
+scan of keys and arrivals finds the keys with several rows; a second one compares
+each row with its key's kept arrival (one shuffle of the input by key). Only kept
+rows of such keys are then merged with their copies.
 """
 
 from __future__ import annotations
@@ -57,52 +56,48 @@ _FILTERS = {
 
 
 def _labelled(df: DataFrame, feed: schemas.Feed) -> DataFrame:
-    """Every input row with ``chosen``: whether it carries its key's kept arrival.
+    """Every input row with ``chosen``, whether it carries its key's kept arrival,
+    and ``repeated``, whether its key has other rows.
 
-    The kept arrival per key is a grouped min/max (combined on the map side),
-    joined back on the key; the NULL key has at most one such row, which is
-    broadcast (proven size 1) so the NULL-key rows are never gathered.
+    Only keys with several rows are joined back. The join takes the NULL key like
+    any other, and adaptive execution splits a key with very many rows.
     """
     pick = F.max if feed.keep == "last" else F.min
-    best = df.groupBy(feed.key).agg(pick(feed.order_col).alias("__best"))
-    keyed = df.where(F.col(feed.key).isNotNull()).join(
-        best.where(F.col(feed.key).isNotNull()).withColumnRenamed(feed.key, "__k"),
-        F.col(feed.key) == F.col("__k"), "inner").drop("__k")
-    null_best = F.broadcast(best.where(F.col(feed.key).isNull()).withColumnRenamed(feed.key, "__k"))
-    nulls = df.where(F.col(feed.key).isNull()).join(
-        null_best, F.col(feed.key).eqNullSafe(F.col("__k")), "inner").drop("__k")
-    both = keyed.unionByName(nulls)
-    return both.withColumn("chosen", F.col(feed.order_col) == F.col("__best")).drop("__best")
+    repeated = df.groupBy(F.col(feed.key).alias("__k")).agg(
+        pick(feed.order_col).alias("__best"), F.count(F.lit(1)).alias("__rows")).where(F.col("__rows") > 1)
+    arrival = F.col(feed.order_col)
+    return df.join(repeated, F.col(feed.key).eqNullSafe(F.col("__k")), "left").select(
+        *[F.col(f"`{c}`") for c in df.columns], (arrival == F.coalesce("__best", arrival)).alias("chosen"),
+        F.col("__rows").isNotNull().alias("repeated"))
 
 
 def rejected_rows(inputs: Inputs) -> DataFrame:
     """Every dropped input row: (table_name, reason, copies, row_json).
 
-    Rows of older arrivals are listed one by one (``copies`` 1). Rows of the
-    kept arrival are identical copies; they are merged (about one group per
-    key), one copy is staged and the others are superseded, and a kept row
-    that fails its table's filter is listed with that reason.
+    Rows of older arrivals are listed one by one (``copies`` 1), and so is a
+    key's only row if it fails its table's filter. The kept arrival of a repeated
+    key may have identical copies: they are merged, one copy is staged or listed
+    with the filter's reason, and the others are superseded. Rows without an
+    arrival time can't be compared and aren't listed.
     """
     out = None
     for feed in schemas.FEEDS:
-        df = inputs.by_table()[feed.table]
+        df = inputs.by_table()[feed.table].where(F.col(feed.order_col).isNotNull())
         lab = _labelled(df, feed)
-        row_json = F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns]))
-        older = lab.where(~F.col("chosen")).select(
-            F.lit("superseded").alias("reason"), F.lit(1).cast("bigint").alias("copies"), row_json.alias("row_json"))
-        kept = lab.where(F.col("chosen")).groupBy(*[F.col(f"`{c}`") for c in df.columns]).agg(
-            F.count(F.lit(1)).alias("copies"))
-        extra = kept.where(F.col("copies") > 1).select(
-            F.lit("superseded").alias("reason"), (F.col("copies") - 1).alias("copies"), row_json.alias("row_json"))
-        parts = [older, extra]
-        if feed.table in _FILTERS:
-            keeps, reason = _FILTERS[feed.table]
-            dropped = ~F.coalesce(keeps(), F.lit(False))
-            parts.append(kept.where(dropped).select(
-                F.lit(reason).alias("reason"), F.lit(1).cast("bigint").alias("copies"), row_json.alias("row_json")))
-        for p in parts:
-            p = p.select(F.lit(feed.table).alias("table_name"), "reason", "copies", "row_json")
-            out = p if out is None else out.unionByName(p)
+        columns = [F.col(f"`{c}`") for c in df.columns]
+        keeps, reason = _FILTERS.get(feed.table, (lambda: F.lit(True), None))
+        dropped = ~F.coalesce(keeps(), F.lit(False))
+        single = lab.where(~F.col("chosen") | (~F.col("repeated") & dropped)).select(
+            F.when(F.col("chosen"), reason).otherwise("superseded").alias("reason"),
+            F.lit(1).cast("bigint").alias("copies"), *columns)
+        kept = lab.where(F.col("chosen") & F.col("repeated")).groupBy(*columns).agg(F.count(F.lit(1)).alias("__copies"))
+        reasons = F.array(
+            F.struct(F.lit("superseded").alias("reason"), (F.col("__copies") - 1).alias("copies")),
+            F.struct(F.lit(reason).alias("reason"), dropped.cast("bigint").alias("copies")))
+        merged = kept.select(F.inline(reasons), *columns).where(F.col("copies") > 0)
+        part = single.unionByName(merged).select(
+            F.lit(feed.table).alias("table_name"), "reason", "copies", F.to_json(F.struct(*columns)).alias("row_json"))
+        out = part if out is None else out.unionByName(part)
     return out
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from compare import assert_same, duck
 from tallyhouse import schemas
 from tallyhouse.plans import approx, audit, marts, staging
-from tallyhouse.sources.tables import load_inputs
+from tallyhouse.sources.tables import Inputs, load_inputs
 
 
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
@@ -54,6 +54,45 @@ def test_rejected_side_table_rows(spark):
                            (None, 1, True), (None, 1, False)])
 
 
+def _orders(spark, rows):
+    """The six inputs, all empty but for these orders (order_id, quantity, updated_at), made up for the test."""
+    empty = {f.table: spark.createDataFrame([], f.schema) for f in schemas.FEEDS}
+    few = spark.createDataFrame(rows, "order_id string, quantity int, t string")
+    return Inputs(**empty | {"source_orders": few.select(*[
+        F.col("t").cast("timestamp_ntz").alias(f.name) if f.name == "updated_at" else
+        (F.col(f.name) if f.name in few.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+        for f in schemas.ORDERS.schema])})
+
+
+def test_rejected_rows_of_odd_keys(spark):
+    """NULL keys, copies, rows that tie without being copies, and rows without an arrival time."""
+    rows = [("twice", 1, "2026-06-01"), ("twice", 1, "2026-06-01"), ("late", 1, "2026-06-02"), ("late", 1, "2026-06-02"),
+            ("late", 5, "2026-06-01"), ("bad", 0, "2026-06-01"), ("bad", 0, "2026-06-01"), ("bad", 0, "2026-06-01"),
+            ("only bad", None, "2026-06-01"), ("only good", 1, "2026-06-01"), ("ties", 1, "2026-06-01"), ("ties", -1, "2026-06-01"),
+            ("no time", -1, None), ("some time", -1, None), ("some time", 2, "2026-06-01"),
+            (None, -2, "2026-06-01"), (None, 3, "2026-06-02"), (None, 3, "2026-06-02")]
+    found = audit.rejected_rows(_orders(spark, rows)).select(
+        "table_name", "reason", "copies", F.get_json_object("row_json", "$.order_id").alias("id"), F.get_json_object("row_json", "$.quantity").alias("quantity"))
+    got = Counter(tuple(r)[1:] for r in found.collect())
+    assert got == Counter([
+        ("superseded", 1, "twice", "1"), ("superseded", 1, "late", "1"), ("superseded", 1, "late", "1"),
+        ("superseded", 2, "bad", "0"), ("non_positive_quantity", 1, "bad", "0"), ("non_positive_quantity", 1, "only bad", None),
+        ("non_positive_quantity", 1, "ties", "-1"), ("non_positive_quantity", 1, None, "-2"),
+        ("superseded", 1, None, "3"), ("superseded", 1, None, "3")])
+
+
+def test_rejected_rows_scan_each_table_twice(spark, sf0001):
+    """Once for keys and arrivals, once for the rows; the branches share the shuffled rows."""
+    rejected = audit.rejected_rows(load_inputs(spark, sf0001))
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # plans shared shuffles before running
+    try:
+        plan = rejected._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    for feed in schemas.FEEDS:
+        assert sum("FileScan" in line and f"/{feed.table}.parquet" in line for line in plan.splitlines()) == 2
+
+
 def test_approx_visitors_within_bounds(spark, sf001):
     raw = load_inputs(spark, sf001).raw_web_events
     got = {r.event_date: r.approx_visitors for r in approx.approx_daily_unique_visitors(raw).collect()}
