@@ -12,9 +12,10 @@ finds nothing to change.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import _parse_datatype_string
 
@@ -38,27 +39,40 @@ class RowsByDay:
         self.index = PartedTable(wh, f"stream_{feed.raw_table}_days", _parse_datatype_string(INDEX_SCHEMA),
                                  f"pmod(xxhash64(key), {INDEX_PARTS})", layer="staging")
 
+    def changes(self, batch: DataFrame, known: DataFrame) -> DataFrame:
+        """The batch's rows that become their key's version, with their ``day`` and the ``day_before`` of the key, given its part of the index.
+
+        NULL is a key, and a join on equal values would miss it. So a text and a
+        flag take the key's place: versions are chosen and looked up by them in
+        one shuffle of the rows. Choosing leaves them sorted, so they are merged
+        with the index, which then need not fit in memory.
+        """
+        feed, version = self.feed, F.col(self.feed.order_col)
+        rows = batch.select(*[c for c in feed.schema.names if c != feed.key], F.coalesce(feed.key, F.lit("")).alias("__text"), F.isnull(feed.key).alias("__none"))
+        before = known.select(F.coalesce("key", F.lit("")).alias("__text"), F.isnull("key").alias("__none"),
+                              F.col("day").alias("day_before"), F.col("version").alias("version_before"))
+        better = version > F.col("version_before") if feed.keep == "last" else version < F.col("version_before")
+        found = keep_version(rows, ["__text", "__none"], feed.order_col, feed.keep).join(before.hint("merge"), ["__text", "__none"], "left")
+        changed = found.where(F.col("day_before").isNull() | better).withColumn(feed.key, F.when(~F.col("__none"), F.col("__text")))
+        return changed.select(*feed.schema.names, self.rows.part().alias("day"), "day_before")
+
     def apply(self, batch: DataFrame, revise: Callable[[DataFrame, list[str]], None]) -> list[str]:
         """Take in a batch, and have ``revise`` see all rows of the days it changed; returns these days."""
         feed = self.feed
-        taken = fresh_folder(self.wh.spark, "batch-versions")  # read three times below
-        keep_version(batch.select(*feed.schema.names), feed.key, feed.order_col, feed.keep).write.parquet(taken)
-        winners = self.wh.spark.read.schema(feed.schema).parquet(taken)
-        new = winners.select(F.col(feed.key).alias("key"), self.rows.part().alias("day"), F.col(feed.order_col).alias("version"))
-        parts = [r.part for r in new.select(self.index.part().alias("part")).distinct().collect()]
+        batch_keys = batch.select(F.col(feed.key).alias("key"))
+        parts = [r.part for r in batch_keys.select(self.index.part().alias("part")).distinct().collect()]
         known = self.index.read(parts)
-        before = known.select(F.col("key").alias("known"), F.col("day").alias("day_before"), F.col("version").alias("version_before"))
-        better = F.col("version") > F.col("version_before") if feed.keep == "last" else F.col("version") < F.col("version_before")
-        path = fresh_folder(self.wh.spark, "changed-keys")
-        new.join(before, F.col("key").eqNullSafe(F.col("known")), "left").where(F.col("day_before").isNull() | better).write.parquet(path)
-        changed = self.wh.spark.read.schema(f"{INDEX_SCHEMA}, known string, day_before string").parquet(path)
-        days = [r.day for r in changed.select(F.explode(F.array("day", "day_before")).alias("day")).where("day is not null").distinct().collect()]
+        found, path = self.changes(batch, known), fresh_folder(self.wh.spark, "changed-rows")
+        seen = Observation(f"days_{uuid.uuid4().hex[:8]}")
+        found.observe(seen, F.concat_ws(",", F.collect_set("day"), F.collect_set("day_before")).alias("days")).write.parquet(path)
+        days = sorted(set(seen.get.get("days", "").split(",")) - {""})
         if not days:
             return []
-        own = F.col(feed.key).eqNullSafe(F.col("key"))
-        keys = changed.select("key")
-        self.rows.replace(self.rows.read(days).join(keys, own, "left_anti").unionByName(winners.join(keys, own, "left_semi")), days)
+        changed = self.wh.spark.read.schema(found.schema).parquet(path)
+        keys = changed.select(F.col(feed.key).alias("changed_key"))
+        others = self.rows.read(days).join(keys, F.col(feed.key).eqNullSafe(F.col("changed_key")), "left_anti")
+        self.rows.replace(others.unionByName(changed.select(*feed.schema.names)), days)
         revise(self.rows.read(days), days)
-        others = known.join(changed.select(F.col("key").alias("gone")), F.col("key").eqNullSafe(F.col("gone")), "left_anti")
-        self.index.replace(others.unionByName(changed.select("key", "day", "version")), parts)
+        entries = changed.select(F.col(feed.key).alias("key"), "day", F.col(feed.order_col).alias("version"))
+        self.index.replace(known.join(keys, F.col("key").eqNullSafe(F.col("changed_key")), "left_anti").unionByName(entries), parts)
         return days

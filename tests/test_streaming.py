@@ -188,6 +188,25 @@ def test_a_batch_reads_and_writes_only_the_days_it_changes(spark, scratch_dir, m
     assert counts == {(d, 9): 10 + (d == 5) - (d == 1) for d in range(1, 10)} | {(3, 4): 1}
 
 
+def test_versions_are_chosen_and_looked_up_in_one_shuffle(spark, scratch_dir):
+    """NULL keys, empty ones and repeated rows meet their entries in the index, and rows aren't shuffled again for it."""
+    wh = Warehouse(spark, scratch_dir + "/wh", prefix=f"t{uuid.uuid4().hex[:8]}_")
+    state = by_day.RowsByDay(wh, schemas.WEB_EVENTS, "event_timestamp")
+    rows = [_event(None, 2, 13), _event(None, 3, 12), _event("", 2, 11), _event("new", 4, 11), _event("new", 4, 11), _event("old", 5, 11)]
+    batch = spark.createDataFrame([*rows, (*_event("no time", 1, 11)[:5], None, *_event("no time", 1, 11)[6:])], schemas.WEB_EVENTS.schema)
+    arrival = schemas.WEB_EVENTS.schema.names.index("ingestion_ts")
+    known = spark.createDataFrame([(None, "2026-08-01", _event(None, 1, 10)[arrival]), ("old", "2026-08-01", _event("old", 1, 12)[arrival])], by_day.INDEX_SCHEMA)
+    changes = state.changes(batch, known)
+    assert sorted((str(r.event_id), r.day, str(r.day_before)) for r in changes.collect()) == [
+        ("", "2026-08-02", "None"), ("None", "2026-08-02", "2026-08-01"), ("new", "2026-08-04", "None"), ("no time", "none", "None")]
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = state.changes(batch, known)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert plan.count("Exchange hashpartitioning") == 2  # the batch and the index
+
+
 def test_a_stop_inside_a_batch_is_made_good(spark, scratch_dir, monkeypatch):
     """Stopped after its rows are stored and before the index is, a batch gives the same figures when applied again."""
     wh = Warehouse(spark, f"{scratch_dir}/stops", prefix=f"z{uuid.uuid4().hex[:6]}_")
